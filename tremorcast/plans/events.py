@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tremorcast.operators import events as ev
 from tremorcast.plans import sql
@@ -142,7 +143,10 @@ def ingest_events(events: DataFrame, codes: DataFrame, clean_path: str, quaranti
         clean.repartitionByRange(n, "event_year", "event_month", "event_id")
         .write.mode("overwrite").partitionBy("event_year", "event_month").parquet(clean_path)
     )
-    schema = SCHEMAS["quake_events"].add("event_year", "int").add("event_month", "int")
+    schema = T.StructType(
+        SCHEMAS["quake_events"].fields
+        + [T.StructField("event_year", T.IntegerType()), T.StructField("event_month", T.IntegerType())]
+    )
     return spark.read.schema(schema).parquet(clean_path)
 
 
