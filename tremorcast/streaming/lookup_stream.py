@@ -14,12 +14,13 @@ idempotently per batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.operators import cells as C
 from tremorcast.operators import lookup as L
 from tremorcast.operators import requests as R
+from tremorcast.plans import sql
 from tremorcast.sources.storage import job_dir, list_versions, write_version
 from tremorcast.sources.tables import read_table
 from tremorcast.streaming.sources import table_stream
@@ -73,18 +74,34 @@ def hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> Da
     that arrived within an hour after the window closed."""
     fields = R.with_request_fields(requests, codes)
     classified = R.classify_against_keys(fields, C.pivot_cells(cells).select("rowkey"))
-    window_end = F.date_trunc("hour", F.col("requested_at")) + F.expr("INTERVAL 1 HOUR")
-    on_time = classified.where(F.col("received_at") < window_end + F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
+    sent = _micros(F.col("requested_at"))
+    window_end = sent - F.pmod(sent, F.lit(HOUR_US)) + F.lit(HOUR_US)
+    on_time = classified.where(_micros(F.col("received_at")) < window_end + F.lit(HOUR_US))
+    # Watermarks need instants: read the wall-clock time as UTC, which
+    # keeps hour boundaries independent of the session time zone.
+    timed = on_time.withColumn("_sent", F.timestamp_micros(sent))
     counted = (
-        on_time.withWatermark("requested_at", ALLOWED_LATENESS)
-        .groupBy(F.window("requested_at", "1 hour"), F.col("status_text"))
+        timed.withWatermark("_sent", ALLOWED_LATENESS)
+        .groupBy(F.window("_sent", "1 hour"), F.col("status_text"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
+    start = F.timestamp_add(
+        "MICROSECOND", F.unix_micros(F.col("window.start")), F.lit(_EPOCH).cast("timestamp_ntz")
+    )
     return counted.select(
-        F.col("window.start").alias("window_start"), F.col("status_text").alias("status"), "requests"
+        start.alias("window_start"), F.col("status_text").alias("status"), "requests"
     )
 
 
+_EPOCH = "1970-01-01 00:00:00"
+HOUR_US = 3_600_000_000
+
+
+def _micros(c: Column) -> Column:
+    """Microseconds of a wall-clock time since 1970-01-01 00:00."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+
+
 class CountTableWriter:
     """``foreachBatch`` handler merging updated window counts by key."""
 
@@ -133,3 +150,13 @@ def request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return current_counts(spark, root)
+
+
+
+
+REQUEST_COUNTS_HOURLY_SQL = f"""
+SELECT date_trunc('hour', requested_at) AS window_start, status_text AS status, count(*) AS requests
+FROM ({sql.CLASSIFIED_REQUESTS})
+WHERE received_at < date_trunc('hour', requested_at) + INTERVAL 2 HOUR
+GROUP BY 1, 2
+"""

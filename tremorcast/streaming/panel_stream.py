@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tremorcast.functions.text import normalize_region_code
 from tremorcast.operators import events as ev
+from tremorcast.plans import sql
 from tremorcast.sources.storage import job_dir, list_versions, write_version
 from tremorcast.sources.tables import SCHEMAS
 from tremorcast.streaming.sources import table_stream
@@ -120,3 +121,11 @@ def stream_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     query = run_panel_stream(table_stream(spark, data_dir, "quake_events"), root)
     query.awaitTermination()
     return current_panel(spark, root)
+
+
+_ACCEPTED_EVENTS = f"""
+SELECT * FROM quake_events
+WHERE ingested_at < date_trunc('month', event_time) + INTERVAL 1 MONTH + INTERVAL {REVISION_DAYS} DAY
+"""
+
+STREAM_MONTHLY_PANEL_SQL = sql.STATE_PANEL.replace("FROM quake_events", f"FROM ({_ACCEPTED_EVENTS})")
