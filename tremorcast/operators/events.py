@@ -24,22 +24,26 @@ EVENT_COLUMNS = (
 )
 
 
-def latest_event_revisions(events: DataFrame) -> DataFrame:
-    """One row per event: the revision with the greatest ``updated_at``.
+def latest_event_revisions(events: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+    """One row per event: the revision with the greatest ``updated_at``,
+    carrying ``columns``.
 
     Rows equal in ``event_id`` and ``updated_at`` are copies, so the
     maximum of a struct led by ``updated_at`` picks a well-defined row.
+    Callers pass only the columns they use: the struct would otherwise
+    keep every column in the scan and the shuffle.
     """
-    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "updated_at")]
+    rest = [c for c in columns if c not in ("event_id", "updated_at")]
     latest = events.groupBy("event_id").agg(F.max(F.struct("updated_at", *rest)).alias("_r"))
     return latest.select(
-        *[F.col("event_id") if c == "event_id" else F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS]
+        *[F.col("event_id") if c == "event_id" else F.col(f"_r.{c}").alias(c) for c in columns]
     )
 
 
-def live_events(events: DataFrame) -> DataFrame:
-    """Latest revisions of events that are not deleted."""
-    return latest_event_revisions(events).where(F.col("status") != "deleted")
+def live_events(events: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+    """Latest revisions of events that are not deleted, with ``columns``."""
+    cols = tuple(dict.fromkeys(("event_id", "updated_at", "status", *columns)))
+    return latest_event_revisions(events, cols).where(F.col("status") != "deleted")
 
 
 def _finite_mag(c: Column) -> Column:
@@ -66,7 +70,7 @@ def monthly_panel(events: DataFrame, threshold: float = LABEL_MAGNITUDE) -> Data
     The reported state is trimmed and ASCII-upper-cased; events without a
     state are left out. Months without events have no row.
     """
-    live = live_events(events).select(
+    live = live_events(events, ("state", "event_time", "mag")).select(
         normalize_region_code(F.col("state")).alias("state"),
         F.year("event_time").alias("year"),
         F.month("event_time").alias("month"),
@@ -86,7 +90,7 @@ def zone_monthly_panel(
     Aggregating before the join keeps the hot zone out of the join: the
     zone dimension meets one row per zone and month, not one per event.
     """
-    live = live_events(events).where(F.col("zone_id").isNotNull()).select(
+    live = live_events(events, ("zone_id", "event_time", "mag")).where(F.col("zone_id").isNotNull()).select(
         "zone_id", F.year("event_time").alias("year"), F.month("event_time").alias("month"), "mag"
     )
     panel = live.groupBy("zone_id", "year", "month").agg(*_panel_measures())
@@ -203,7 +207,7 @@ def late_event_arrivals(events: DataFrame) -> DataFrame:
 def event_zone_state_mismatch(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Live events whose normalised reported state is missing or differs
     from the state of their (known) zone."""
-    live = live_events(events).select(
+    live = live_events(events, ("zone_id", "state")).select(
         "event_id", "zone_id", ascii_upper(trim_space(F.col("state"))).alias("event_state")
     )
     z = zones.select("zone_id", F.col("state").alias("zone_state"))
@@ -226,7 +230,7 @@ def approx_magnitude_quantiles(events: DataFrame, accuracy: int = 10_000) -> Dat
     ``percentile_approx`` is a mergeable sketch, so each task summarises
     its own rows and only the sketches are shuffled.
     """
-    live = live_events(events).select(
+    live = live_events(events, ("state", "mag")).select(
         normalize_region_code(F.col("state")).alias("state"), "mag"
     ).where(F.col("state").isNotNull() & F.col("mag").isNotNull() & ~F.isnan("mag"))
     q = F.percentile_approx("mag", [0.5, 0.9], accuracy)

@@ -9,11 +9,10 @@ Two front ends answer the same search form differently:
   bound as 32-bit integers (all white space removed first); no state list.
 
 Whether a key exists is decided by the key alone: a key exists when any
-store cell carries it. Request keys are reduced to their distinct values
-before they meet the store's keys, and the small table of found keys is
-joined back to the requests -- adaptive execution turns that join into a
-broadcast when the found-key table is small, and splits skewed partitions
-when one key (a popular state and month) dominates the requests.
+store cell carries it. Requests are joined to the store's distinct keys;
+adaptive execution turns that join into a broadcast when the key table
+turns out small, and splits skewed partitions when one key (a popular
+state and month) dominates the requests.
 """
 
 from __future__ import annotations
@@ -117,23 +116,19 @@ def check_bounds(normalized_text: DataFrame) -> DataFrame:
     )
 
 
-def found_keys(fields: DataFrame, store_keys: DataFrame) -> DataFrame:
-    """Distinct request keys (either profile) that the store holds."""
-    asked = fields.select(F.col("key_text").alias("key")).union(
-        fields.select(F.col("key_typed").alias("key"))
-    ).where(F.col("key").isNotNull()).distinct()
-    return asked.join(store_keys.select(F.col("rowkey").alias("key")), "key", "left_semi")
-
-
 def classify(fields: DataFrame, store_keys: DataFrame) -> DataFrame:
     """Add ``hit_text``, ``hit_typed``, ``status_text`` and ``status_typed``.
 
-    ``fields`` comes from :func:`with_request_fields` with ``codes``.
+    ``fields`` comes from :func:`with_request_fields` with ``codes``;
+    ``store_keys`` holds the store's row keys. Each request meets the
+    store's distinct keys once per profile; the store side is unique per
+    key, so a popular key only makes the request side of its partition
+    large, which adaptive execution splits.
     """
-    found = found_keys(fields, store_keys)
-    f_text = found.select(F.col("key").alias("key_text"), F.lit(True).alias("hit_text"))
-    f_typed = found.select(F.col("key").alias("key_typed"), F.lit(True).alias("hit_typed"))
-    df = fields.join(f_text, "key_text", "left").join(f_typed, "key_typed", "left")
+    keys = store_keys.select("rowkey").distinct()
+    k_text = keys.select(F.col("rowkey").alias("key_text"), F.lit(True).alias("hit_text"))
+    k_typed = keys.select(F.col("rowkey").alias("key_typed"), F.lit(True).alias("hit_typed"))
+    df = fields.join(k_text, "key_text", "left").join(k_typed, "key_typed", "left")
     df = df.withColumn("hit_text", F.coalesce("hit_text", F.lit(False))).withColumn(
         "hit_typed", F.coalesce("hit_typed", F.lit(False))
     )
@@ -209,16 +204,3 @@ def approx_distinct_keys(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("key_text", rsd).cast("double").alias("approx_keys"),
     )
-
-
-def classify_against_keys(fields: DataFrame, store_keys: DataFrame) -> DataFrame:
-    """Like :func:`classify`, joining each request directly to the store's
-    distinct keys (a stream-static join when ``fields`` is a stream)."""
-    keys = store_keys.select("rowkey").distinct()
-    k_text = keys.select(F.col("rowkey").alias("key_text"), F.lit(True).alias("hit_text"))
-    k_typed = keys.select(F.col("rowkey").alias("key_typed"), F.lit(True).alias("hit_typed"))
-    df = fields.join(k_text, "key_text", "left").join(k_typed, "key_typed", "left")
-    df = df.withColumn("hit_text", F.coalesce("hit_text", F.lit(False))).withColumn(
-        "hit_typed", F.coalesce("hit_typed", F.lit(False))
-    )
-    return _with_status(df)
