@@ -39,6 +39,13 @@ CASES = {
     "merge_event_batches": (events.merge_event_batches, events.MERGE_EVENT_BATCHES_SQL),
     "pivot_cells": (cell_plans.pivot_cells, cell_plans.PIVOT_CELLS_SQL),
     "serving_keys_malformed": (cell_plans.serving_keys_malformed, cell_plans.SERVING_KEYS_MALFORMED_SQL),
+    "decode_cells_fixed": (cell_plans.decode_cells_fixed, cell_plans.DECODE_CELLS_FIXED_SQL),
+    "decode_cells_sniffed": (cell_plans.decode_cells_sniffed, cell_plans.DECODE_CELLS_SNIFFED_SQL),
+    "cell_encoding_profile": (cell_plans.cell_encoding_profile, cell_plans.CELL_ENCODING_PROFILE_SQL),
+    "serving_row_by_key": (cell_plans.serving_row_by_key, cell_plans.SERVING_ROW_BY_KEY_SQL),
+    "serving_vs_history_diff": (cell_plans.serving_vs_history_diff, cell_plans.SERVING_VS_HISTORY_DIFF_SQL),
+    "assemble_records": (requests.assemble_records, requests.ASSEMBLE_RECORDS_SQL),
+    "lookup_report_text": (requests.lookup_report_text, requests.LOOKUP_REPORT_TEXT_SQL),
     "normalize_requests_text": (requests.normalize_requests_text, requests.NORMALIZE_REQUESTS_TEXT_SQL),
     "normalize_requests_typed": (requests.normalize_requests_typed, requests.NORMALIZE_REQUESTS_TYPED_SQL),
     "check_required": (requests.check_required, requests.CHECK_REQUIRED_SQL),

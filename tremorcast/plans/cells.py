@@ -4,8 +4,13 @@ point lookup and display formatting."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tremorcast.functions.keys import export_key
 from tremorcast.operators import cells as C
+from tremorcast.operators.serving import compare_with_history
+from tremorcast.plans import sql
+from tremorcast.plans.history import cleaned_history
 from tremorcast.operators.lookup import risk_report as risk_report_rows
 from tremorcast.sources.tables import read_table
 
@@ -22,32 +27,46 @@ def pivot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivoted_cells(spark, data_dir)
 
 
-_LATEST = """
-SELECT rowkey,
-  arg_max(value, seq) FILTER (WHERE "column" = 's:quake_count') AS quake_count_raw,
-  arg_max(value, seq) FILTER (WHERE "column" = 's:max_mag') AS max_mag_raw,
-  arg_max(value, seq) FILTER (WHERE "column" = 's:label_quake_ge_4') AS label_raw,
-  arg_max(value, seq) FILTER (WHERE "column" = 's:pred_prob_ge_4') AS prob_raw
-FROM serving_cells GROUP BY rowkey
-"""
-
-PIVOT_CELLS_SQL = _LATEST
+PIVOT_CELLS_SQL = sql.LATEST_CELLS
 
 def decode_cells_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows typed with one fixed encoding per measure."""
     return C.decode_fixed(pivoted_cells(spark, data_dir))
 
 
+DECODE_CELLS_FIXED_SQL = sql.FIXED_DECODED
+
+
 def decode_cells_sniffed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows typed by guessing each value's encoding from its length."""
     return C.decode_sniffed(pivoted_cells(spark, data_dir))
 
 
+DECODE_CELLS_SNIFFED_SQL = sql.SNIFFED_DECODED
+
+
 def cell_encoding_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells and distinct row keys per column name and value encoding."""
     return C.cell_encoding_profile(read_table(spark, data_dir, "serving_cells"))
 
 
+CELL_ENCODING_PROFILE_SQL = f"""
+SELECT "column", encoding, count(*) AS cells, count(DISTINCT rowkey) AS rowkeys
+FROM (
+  SELECT "column", rowkey,
+    CASE WHEN octet_length(value) = 0 THEN 'empty'
+         WHEN regexp_full_match(hex(value), '([0-7][0-9A-F])*')
+              AND regexp_matches(regexp_replace(try(decode(value)), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '{sql.DEC}')
+           THEN 'numeric_text'
+         WHEN octet_length(value) = 4 THEN 'binary4'
+         WHEN octet_length(value) = 8 THEN 'binary8'
+         ELSE 'other_text' END AS encoding
+  FROM serving_cells
+)
+GROUP BY 1, 2
+"""
+
+
 def serving_keys_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row keys no valid request can reach, with their cell counts."""
     return C.malformed_keys(read_table(spark, data_dir, "serving_cells"))
@@ -70,6 +89,36 @@ def serving_row_by_key(spark: SparkSession, data_dir: str, key: str = DEFAULT_LO
     return C.decode_fixed(C.pivot_cells(cells))
 
 
+SERVING_ROW_BY_KEY_SQL = f"SELECT * FROM ({sql.FIXED_DECODED}) WHERE rowkey = '{DEFAULT_LOOKUP_KEY}'"
+
+
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store row formatted under both front ends' display rules."""
     return risk_report_rows(pivoted_cells(spark, data_dir))
+
+
+def serving_vs_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys on only one side of cleaned history and the store, or whose
+    history rows never carry the store's count and label."""
+    clean = cleaned_history(spark, data_dir)
+    keyed = clean.select(
+        export_key(F.col("state"), F.col("year"), F.col("month")).alias("rowkey"),
+        "quake_count", "label_quake_ge_4",
+    )
+    return compare_with_history(keyed, C.decode_fixed(pivoted_cells(spark, data_dir)))
+
+
+SERVING_VS_HISTORY_DIFF_SQL = f"""
+WITH h AS (SELECT {sql.export_key('state', 'year', 'month')} AS rowkey, quake_count, label_quake_ge_4
+           FROM ({sql.CLEAN_HISTORY})),
+s AS ({sql.FIXED_DECODED}),
+hk AS (SELECT DISTINCT rowkey FROM h),
+m AS (SELECT DISTINCT h.rowkey FROM h JOIN s ON h.rowkey = s.rowkey AND h.quake_count = s.quake_count
+      AND h.label_quake_ge_4 = s.label_quake_ge_4)
+SELECT coalesce(hk.rowkey, s.rowkey) AS rowkey,
+       CASE WHEN s.rowkey IS NULL THEN 'only_history' WHEN hk.rowkey IS NULL THEN 'only_serving'
+            ELSE 'differs' END AS kind
+FROM hk FULL OUTER JOIN s ON hk.rowkey = s.rowkey
+LEFT JOIN m ON m.rowkey = coalesce(hk.rowkey, s.rowkey)
+WHERE s.rowkey IS NULL OR hk.rowkey IS NULL OR m.rowkey IS NULL
+"""

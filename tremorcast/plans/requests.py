@@ -173,12 +173,37 @@ def assemble_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.typed_records(classified, C.decode_sniffed(pivoted))
 
 
+ASSEMBLE_RECORDS_SQL = f"""
+SELECT request_id, status_typed AS status,
+  CASE WHEN ok THEN state_typed END AS state, CASE WHEN ok THEN year_typed END AS year,
+  CASE WHEN ok THEN month_typed END AS month, CASE WHEN ok THEN d.quake_count END AS quake_count,
+  CASE WHEN ok THEN d.max_mag END AS max_mag, CASE WHEN ok THEN d.label_quake_ge_4 END AS label_quake_ge_4,
+  CASE WHEN ok THEN d.pred_prob_ge_4 END AS pred_prob_ge_4
+FROM (SELECT *, status_typed = 'ok' AS ok FROM ({sql.CLASSIFIED_REQUESTS})) r
+LEFT JOIN ({sql.SNIFFED_DECODED}) d ON r.key_typed = d.rowkey
+"""
+
+
 def lookup_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered as the text front end answers it."""
     classified, pivoted = classified_requests(spark, data_dir)
     return L.report_text(classified, C.decode_fixed(pivoted))
 
 
+LOOKUP_REPORT_TEXT_SQL = f"""
+SELECT request_id, status_text AS status, state_text AS state, year_text AS year, month_text AS month,
+  CASE WHEN status_text IN ('not_found', 'ok') THEN key_text END AS rowkey,
+  CASE WHEN ok THEN d.quake_count END AS quake_count,
+  {sql.two_decimals_half_away("CASE WHEN ok THEN d.max_mag END")} AS max_mag,
+  CASE WHEN ok AND d.label_quake_ge_4 IS NOT NULL THEN CASE WHEN d.label_quake_ge_4 = 1 THEN 'Yes' ELSE 'No' END END
+    AS quake_occurred,
+  CASE WHEN ok AND d.pred_prob_ge_4 IS NOT NULL
+       THEN {sql.two_decimals_half_away("d.pred_prob_ge_4 * 100")} || ' %' END AS pred_prob_percent
+FROM (SELECT *, status_text = 'ok' AS ok FROM ({sql.CLASSIFIED_REQUESTS})) r
+LEFT JOIN ({sql.FIXED_DECODED}) d ON r.key_text = d.rowkey
+"""
+
+
 def lookup_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered as the typed front end answers it."""
     classified, pivoted = classified_requests(spark, data_dir)

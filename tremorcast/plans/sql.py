@@ -132,3 +132,133 @@ SELECT *,
        WHEN key_typed NOT IN (SELECT rowkey FROM serving_cells) THEN 'not_found' ELSE 'ok' END AS status_typed
 FROM ({REQUEST_FIELDS})
 """
+
+# Store cells -------------------------------------------------------------
+
+LATEST_CELLS = """
+SELECT rowkey,
+  arg_max(value, seq) FILTER (WHERE "column" = 's:quake_count') AS quake_count_raw,
+  arg_max(value, seq) FILTER (WHERE "column" = 's:max_mag') AS max_mag_raw,
+  arg_max(value, seq) FILTER (WHERE "column" = 's:label_quake_ge_4') AS label_raw,
+  arg_max(value, seq) FILTER (WHERE "column" = 's:pred_prob_ge_4') AS prob_raw
+FROM serving_cells GROUP BY rowkey
+"""
+
+# A Java double literal: sign, NaN, Infinity, or decimal with an optional type suffix.
+JAVA_DOUBLE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+
+
+def signed64(raw: str) -> str:
+    u = f"('0x' || substr(hex({raw}), 1, 16))::UBIGINT"
+    return (
+        f"CAST(CASE WHEN {u} >= 9223372036854775808 THEN CAST({u} AS HUGEINT) - 18446744073709551616 "
+        f"ELSE CAST({u} AS HUGEINT) END AS BIGINT)"
+    )
+
+
+def signed32(raw: str) -> str:
+    u = f"('0x' || substr(hex({raw}), 1, 8))::UBIGINT"
+    return f"CAST(CASE WHEN {u} >= 2147483648 THEN CAST({u} AS BIGINT) - 4294967296 ELSE CAST({u} AS BIGINT) END AS INTEGER)"
+
+
+def ieee64(raw: str) -> str:
+    u = f"('0x' || substr(hex({raw}), 1, 16))::UBIGINT"
+    e = f"(({u} >> 52) & 2047)"
+    m = f"({u} & 4503599627370495)"
+    mag = (
+        f"CASE WHEN {e} = 0 THEN CAST({m} AS DOUBLE) * pow(2.0, -1074) "
+        f"WHEN {e} = 2047 THEN CASE WHEN {m} = 0 THEN 'inf'::DOUBLE ELSE 'nan'::DOUBLE END "
+        f"ELSE CAST({m} + 4503599627370496 AS DOUBLE) * pow(2.0, CAST({e} AS INTEGER) - 1075) END"
+    )
+    return f"(CASE WHEN ({u} >> 63) = 1 THEN -({mag}) ELSE ({mag}) END)"
+
+
+def fixed_number(raw: str) -> str:
+    t = trim_ws(f"try(decode({raw}))")
+    return (
+        f"CASE WHEN {raw} IS NULL THEN 0.0 WHEN {t} = '' THEN 0.0 "
+        f"WHEN regexp_matches({t}, '{DEC}') THEN CAST({t} AS DOUBLE) END"
+    )
+
+
+def _java_trim(raw: str) -> str:
+    return f"regexp_replace(try(decode({raw})), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _java_double(raw: str) -> str:
+    t = _java_trim(raw)
+    return f"CASE WHEN regexp_matches({t}, '{JAVA_DOUBLE}') THEN CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END"
+
+
+def sniff_long(raw: str) -> str:
+    t = _java_trim(raw)
+    d = _java_double(raw)
+    trunc = (
+        f"CASE WHEN isnan({d}) THEN 0 WHEN {d} >= 9.223372036854775807e18 THEN 9223372036854775807 "
+        f"WHEN {d} <= -9.223372036854775808e18 THEN -9223372036854775808 ELSE CAST(trunc({d}) AS BIGINT) END"
+    )
+    return (
+        f"CASE WHEN {raw} IS NULL THEN 0 WHEN octet_length({raw}) = 8 THEN {signed64(raw)} "
+        f"WHEN {t} = '' THEN 0 "
+        f"WHEN regexp_matches({t}, '^[+-]?[0-9]+$') AND TRY_CAST({t} AS BIGINT) IS NOT NULL THEN TRY_CAST({t} AS BIGINT) "
+        f"WHEN {d} IS NOT NULL THEN {trunc} ELSE 0 END"
+    )
+
+
+def sniff_int(raw: str) -> str:
+    t = _java_trim(raw)
+    d = _java_double(raw)
+    trunc = (
+        f"CASE WHEN isnan({d}) THEN 0 WHEN {d} >= 2147483648.0 THEN 2147483647 "
+        f"WHEN {d} <= -2147483648.0 THEN -2147483648 ELSE CAST(trunc({d}) AS INTEGER) END"
+    )
+    return (
+        f"CAST(CASE WHEN {raw} IS NULL THEN 0 WHEN octet_length({raw}) = 4 THEN {signed32(raw)} "
+        f"WHEN {t} = '' THEN 0 "
+        f"WHEN regexp_matches({t}, '^[+-]?[0-9]+$') AND TRY_CAST({t} AS INTEGER) IS NOT NULL THEN TRY_CAST({t} AS INTEGER) "
+        f"WHEN {d} IS NOT NULL THEN {trunc} ELSE 0 END AS INTEGER)"
+    )
+
+
+def sniff_double(raw: str) -> str:
+    return (
+        f"CASE WHEN {raw} IS NULL THEN 0.0 WHEN octet_length({raw}) = 8 THEN {ieee64(raw)} "
+        f"ELSE coalesce({_java_double(raw)}, 0.0) END"
+    )
+
+
+_LABEL_D = fixed_number("label_raw")
+
+FIXED_DECODED = f"""
+SELECT rowkey, quake_count, max_mag, label_quake_ge_4, pred_prob_ge_4,
+       (quake_count IS NULL OR max_mag IS NULL OR label_quake_ge_4 IS NULL OR pred_prob_ge_4 IS NULL) AS decode_error
+FROM (
+  SELECT rowkey,
+    CASE WHEN quake_count_raw IS NULL THEN 0
+         WHEN octet_length(quake_count_raw) >= 8 THEN {signed64('quake_count_raw')} END AS quake_count,
+    {fixed_number('max_mag_raw')} AS max_mag,
+    CASE WHEN ({_LABEL_D}) = floor({_LABEL_D}) AND ({_LABEL_D}) BETWEEN -2147483648 AND 2147483647
+         THEN CAST({_LABEL_D} AS INTEGER) END AS label_quake_ge_4,
+    {fixed_number('prob_raw')} AS pred_prob_ge_4
+  FROM ({LATEST_CELLS})
+)
+"""
+
+SNIFFED_DECODED = f"""
+SELECT rowkey,
+  {sniff_long('quake_count_raw')} AS quake_count,
+  {sniff_double('max_mag_raw')} AS max_mag,
+  {sniff_int('label_raw')} AS label_quake_ge_4,
+  {sniff_double('prob_raw')} AS pred_prob_ge_4
+FROM ({LATEST_CELLS})
+"""
+
+
+def two_decimals_half_away(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN {x} = 'inf'::DOUBLE THEN 'Infinity' WHEN {x} = '-inf'::DOUBLE THEN '-Infinity' "
+        f"WHEN {x} = 0 THEN '0.00' "
+        f"WHEN (abs({x}) * 8) % 2 = 1 THEN printf('%.2f', {x} + sign({x}) * 0.001) "
+        f"ELSE printf('%.2f', {x}) END"
+    )
