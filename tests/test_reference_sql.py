@@ -34,6 +34,7 @@ CASES = {
     "zone_monthly_panel": (events.zone_monthly_panel, events.ZONE_MONTHLY_PANEL_SQL),
     "busiest_zone_months": (events.busiest_zone_months, events.BUSIEST_ZONE_MONTHS_SQL),
     "late_event_arrivals": (events.late_event_arrivals, events.LATE_EVENT_ARRIVALS_SQL),
+    "zone_label_rate": (events.zone_label_rate, events.ZONE_LABEL_RATE_SQL),
     "event_zone_state_mismatch": (events.event_zone_state_mismatch, events.EVENT_ZONE_STATE_MISMATCH_SQL),
     "ingest_quake_events": (events.ingest_quake_events, events.INGEST_QUAKE_EVENTS_SQL),
     "merge_event_batches": (events.merge_event_batches, events.MERGE_EVENT_BATCHES_SQL),

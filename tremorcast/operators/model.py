@@ -16,7 +16,6 @@ seeded ``randomSplit``, whose result depends on partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -215,4 +214,4 @@ class ForecastRun:
     train_rows: int
     test_rows: int
     test_auc: float | None
-    dropped_entities: Sequence[str]
+    dropped_entities: int

@@ -208,3 +208,20 @@ def merge_daily_batches(events: DataFrame, table_dir: str, days_per_merge: int |
 
 
 MERGE_EVENT_BATCHES_SQL = sql.LATEST_REVISIONS
+
+
+def zone_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base rate per seismic zone: months with events, months reaching
+    magnitude 4.0, and their ratio -- the yardstick for the zone forecast."""
+    panel = zone_monthly_panel(spark, data_dir)
+    return panel.groupBy("zone_id", "state").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count(F.when(F.col("label_quake_ge_4") == 1, 1)).alias("positives"),
+    ).withColumn("rate", F.col("positives") / F.col("months"))
+
+
+ZONE_LABEL_RATE_SQL = f"""
+SELECT zone_id, state, count(*) AS months, count(*) FILTER (WHERE label_quake_ge_4 = 1) AS positives,
+       count(*) FILTER (WHERE label_quake_ge_4 = 1) / count(*) AS rate
+FROM ({sql.ZONE_PANEL}) GROUP BY zone_id, state
+"""

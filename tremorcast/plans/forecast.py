@@ -70,9 +70,14 @@ def run_forecast(
         scored = model.score(fitted, extended).select(*cols, "pred_prob_ge_4")
         scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
         result = panel.sparkSession.read.schema(scored.schema).parquet(f"{out_dir}/scored")
-        seen = set(fitted.stages[0].labelsArray[0])
-        all_entities = [str(r[0]) for r in panel.select(entity).distinct().collect()]
-        dropped = sorted(e for e in all_entities if e not in seen)
+        labels = panel.sparkSession.createDataFrame(
+            [(v,) for v in fitted.stages[0].labelsArray[0]], "_label string"
+        )
+        unseen = panel.select(F.col(entity).cast("string").alias("_label")).distinct().join(
+            labels, "_label", "left_anti"
+        )
+        unseen.withColumnRenamed("_label", entity).write.mode("overwrite").parquet(f"{out_dir}/dropped_entities")
+        dropped = panel.sparkSession.read.parquet(f"{out_dir}/dropped_entities").count()
         run = ForecastRun(
             scored=result, model=fitted, history_rows=int(counts), future_rows=int(future_rows),
             train_rows=int(train_rows), test_rows=int(test_rows),
@@ -89,7 +94,7 @@ def _write_metrics(spark: SparkSession, out_dir: str, run: ForecastRun, settings
         "history_rows": run.history_rows, "future_rows": run.future_rows,
         "total_rows": run.history_rows + run.future_rows,
         "train_rows": run.train_rows, "test_rows": run.test_rows, "test_auc": run.test_auc,
-        "dropped_entities": len(run.dropped_entities), "settings": asdict(settings),
+        "dropped_entities": run.dropped_entities, "settings": asdict(settings),
     }
     print("forecast metrics:", json.dumps(record, sort_keys=True))
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "metrics string").coalesce(1) \
@@ -213,3 +218,17 @@ def refresh_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = serving.encode_cells(table, serving.run_seq())
     path = write_new_version(cells, f"{out}/cells", ("rowkey", "column"))
     return spark.read.schema(cells.schema).parquet(path)
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of the fitted model on held-out rows: test rows grouped
+    into equal-width bins of predicted probability, with the mean forecast
+    and the observed share of positive months in each bin."""
+    fitted, _, test = _hash_fit(spark, data_dir)
+    scored = model.score(fitted, test)
+    b = F.least(F.floor(F.col("pred_prob_ge_4") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("pred_prob_ge_4").alias("mean_predicted"),
+        F.avg((F.col("label_quake_ge_4") == 1).cast("double")).alias("observed_rate"),
+    )
