@@ -79,3 +79,32 @@ def test_reports_echo_request_fields(spark):
     records = {r.request_id: r for r in L.typed_records(classified, C.decode_sniffed(pivoted)).collect()}
     assert records[0].state == "CA" and records[0].quake_count == 5
     assert records[2].status == "not_found" and records[2].state is None
+
+
+def test_profile_dispatch_and_serving_table_as_store(spark):
+    import pytest
+
+    classified, pivoted, _ = classify_rows(spark, [("ca", "2015", "3")])
+    serving = C.decode_fixed(pivoted).drop("decode_error")
+    text = L.lookup_report(classified, serving, "text").first()
+    assert (text.status, text.quake_count, text.max_mag) == ("ok", 5, "4.50")
+    with pytest.raises(ValueError):
+        R.normalize_requests(classified, "other")
+    typed = R.normalize_requests(classified.select("request_id", "state", "year", "month"), "typed").first()
+    assert typed.state == "CA" and typed.year == 2015
+
+
+def test_scan_and_write_by_name_or_path(spark, scratch_dir):
+    from tremorcast.operators.scored import write_scored
+    from tremorcast.sources.tables import scan_panel
+
+    rows = spark.createDataFrame(
+        [("CA", 2020, 1, 2, "4.5", 1)],
+        "state string, year int, month int, quake_count bigint, max_mag string, label_quake_ge_4 int",
+    )
+    rows.write.mode("overwrite").parquet(f"{scratch_dir}/h")
+    assert scan_panel(spark, f"{scratch_dir}/h").first().max_mag == "4.5"
+    scored = rows.selectExpr("state", "year", "month", "quake_count", "4.5d AS max_mag", "label_quake_ge_4",
+                             "0.25d AS pred_prob_ge_4")
+    back = write_scored(scored, f"{scratch_dir}/scored")
+    assert back.first().pred_prob_ge_4 == 0.25

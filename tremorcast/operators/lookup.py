@@ -22,6 +22,19 @@ from tremorcast.operators.cells import fixed_measures, sniffed_measures
 MEASURES = ("quake_count", "max_mag", "label_quake_ge_4", "pred_prob_ge_4")
 
 
+def lookup_report(classified: DataFrame, store: DataFrame, profile: str) -> DataFrame:
+    """Every request answered under ``profile`` ('text' or 'typed').
+
+    ``store`` holds one row per key with the four typed measures: a
+    decoded cell dump or a published serving table.
+    """
+    if profile == "text":
+        return report_text(classified, store)
+    if profile == "typed":
+        return report_typed(classified, store)
+    raise ValueError(f"unknown profile {profile!r}; expected 'text' or 'typed'")
+
+
 def occurred(label: Column) -> Column:
     """'Yes' for label 1, 'No' for any other label, null for null."""
     return F.when(label.isNull(), None).when(label == 1, "Yes").otherwise("No")

@@ -64,6 +64,18 @@ def _typed_fields() -> list:
     ]
 
 
+PROFILES = ("text", "typed")
+
+
+def normalize_requests(requests: DataFrame, profile: str) -> DataFrame:
+    """Request fields as the ``profile`` front end reads them."""
+    if profile == "text":
+        return normalize_text(requests)
+    if profile == "typed":
+        return normalize_typed(requests)
+    raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
+
+
 def with_request_fields(requests: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Both profiles' fields, keys and completeness flags on each request.
 

@@ -56,14 +56,20 @@ def top_risk_months(future: DataFrame, n: int = 5, entity: str = "state") -> Dat
     return ranked.where(F.col("rank") <= n).select(entity, "rank", "year", "month", "pred_prob_ge_4")
 
 
-def write_scored(scored: DataFrame, path: str) -> DataFrame:
-    """Replace the scored table at ``path`` and return it as read back.
+def write_scored(scored: DataFrame, target: str) -> DataFrame:
+    """Replace the scored table at ``target`` (a path or a catalog table
+    name) and return it as read back.
 
-    The input must not be read from ``path`` itself; a rerun with the same
-    input leaves an identical table.
+    The input must not be read from ``target`` itself; a rerun with the
+    same input leaves an identical table.
     """
-    project_scored(scored).write.mode("overwrite").parquet(path)
-    return scored.sparkSession.read.schema(SCORED_SCHEMA).parquet(path)
+    from tremorcast.sources.tables import _is_path, write_table
+
+    write_table(project_scored(scored), target)
+    spark = scored.sparkSession
+    if _is_path(target):
+        return spark.read.schema(SCORED_SCHEMA).parquet(target)
+    return spark.table(target)
 
 
 def preview_holdout(predictions: DataFrame, n: int = 20) -> DataFrame:

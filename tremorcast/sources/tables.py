@@ -65,3 +65,30 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def _is_path(source: str) -> bool:
+    return "/" in source or "\\" in source or ":" in source
+
+
+def scan_panel(spark: SparkSession, source: str, name: str = "state_month_history") -> DataFrame:
+    """Read a whole panel-shaped table by catalog name or by path.
+
+    A path is read as Parquet with the fixed schema of ``name``; a catalog
+    table is read as stored and cast to that schema, so downstream jobs
+    always see the same column types.
+    """
+    schema = SCHEMAS[name]
+    if _is_path(source):
+        return spark.read.schema(schema).parquet(source)
+    table = spark.table(source)
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_table(df: DataFrame, target: str, mode: str = "overwrite") -> None:
+    """Write ``df`` to a path (Parquet) or to a catalog table by name."""
+    writer = df.write.mode(mode)
+    if _is_path(target):
+        writer.parquet(target)
+    else:
+        writer.format("parquet").saveAsTable(target)
