@@ -4,31 +4,42 @@ A row is accepted while its month is still open for revisions: until 30
 days after the first instant of the month following its event month. Later
 rows are counted as too late and dropped.
 
-Each micro-batch is merged with ``foreachBatch`` into two versioned tables
-under the job folder: the keyed event table (latest accepted revision per
-event) and the panel. Version ``b + 1`` is always computed from the newest
-version at or below ``b``, so re-running a batch after a stop rewrites the
-same version and never doubles or loses rows; the stream's checkpoint
-records which batches are done. Only the panel months that the batch's
-events touch (before and after revision) are recomputed.
+Each micro-batch is merged with ``foreachBatch`` into two tables under the
+job folder:
+
+* ``events`` -- the latest accepted revision of every event, partitioned by
+  event month (``em`` = year * 100 + month);
+* ``panel``  -- the state-month panel, small (states x months), kept as
+  numbered versions.
+
+A batch touches the months of its own rows plus the months where earlier
+revisions of its events were stored (a revision may move an event to
+another month). Only those month partitions of the event table are read,
+merged and overwritten (dynamic partition overwrite), and only their panel
+rows are recomputed, so a batch costs in proportion to the months it
+touches, not to the whole history. Keeping the newest revision is
+idempotent, so replaying a batch after a stop -- even one stopped half-way
+through a write -- converges to the same tables; panel version ``b + 1`` is
+always built from the newest version at or below ``b``; the stream
+checkpoint records which batches are done, and late-row counts are written
+per batch id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tremorcast.functions.text import normalize_region_code
 from tremorcast.operators import events as ev
 from tremorcast.plans import sql
-from tremorcast.sources.storage import job_dir, list_versions, write_version
+from tremorcast.sources.storage import job_dir, list_versions, path_exists, write_version
 from tremorcast.sources.tables import SCHEMAS
 from tremorcast.streaming.sources import table_stream
 
 PANEL_SCHEMA = (
     "state string, year int, month int, quake_count bigint, max_mag double, label_quake_ge_4 int"
 )
-KEYS = ["state", "year", "month"]
 REVISION_DAYS = 30
 
 
@@ -38,17 +49,8 @@ def accepted(events: DataFrame, days: int = REVISION_DAYS) -> F.Column:
     return F.col("ingested_at") < deadline.cast("timestamp_ntz")
 
 
-def _version_at_or_below(spark: SparkSession, table_dir: str, limit: int) -> int | None:
-    versions = [v for v in list_versions(spark, table_dir) if v <= limit]
-    return versions[-1] if versions else None
-
-
-def _panel_keys(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("status") != "deleted").select(
-        normalize_region_code(F.col("state")).alias("state"),
-        F.year("event_time").alias("year"),
-        F.month("event_time").alias("month"),
-    ).where(F.col("state").isNotNull())
+def event_month(c: str = "event_time") -> F.Column:
+    return (F.year(c) * 100 + F.month(c)).alias("em")
 
 
 class PanelStreamWriter:
@@ -59,11 +61,11 @@ class PanelStreamWriter:
         self.panel_dir = f"{root}/panel"
         self.late_dir = f"{root}/late"
 
-    def _read(self, spark: SparkSession, table_dir: str, schema, limit: int) -> DataFrame:
-        v = _version_at_or_below(spark, table_dir, limit)
-        if v is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{table_dir}/v={v}")
+    def _stored_events(self, spark: SparkSession) -> DataFrame | None:
+        if not path_exists(spark, self.events_dir):
+            return None
+        schema = T.StructType(SCHEMAS["quake_events"].fields + [T.StructField("em", T.IntegerType())])
+        return spark.read.schema(schema).parquet(self.events_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -72,22 +74,34 @@ class PanelStreamWriter:
         late.select(F.lit(batch_id).cast("long").alias("batch_id"), "late_rows").write.mode(
             "overwrite"
         ).parquet(f"{self.late_dir}/batch={batch_id}")
-        rows = batch.where(F.col("_ok")).drop("_ok")
-
-        prev_events = self._read(spark, self.events_dir, SCHEMAS["quake_events"], batch_id)
-        merged = ev.latest_event_revisions(prev_events.unionByName(rows))
-        write_version(merged, self.events_dir, batch_id + 1)
-        events_now = spark.read.schema(SCHEMAS["quake_events"]).parquet(f"{self.events_dir}/v={batch_id + 1}")
-
-        touched = rows.select("event_id").distinct()
-        before = prev_events.join(touched, "event_id", "left_semi")
-        after = events_now.join(touched, "event_id", "left_semi")
-        affected = _panel_keys(before).union(_panel_keys(after)).distinct()
-
-        recomputed = ev.monthly_panel(events_now).join(affected, KEYS, "left_semi")
-        prev_panel = self._read(spark, self.panel_dir, PANEL_SCHEMA, batch_id)
-        panel = prev_panel.join(affected, KEYS, "left_anti").unionByName(recomputed)
-        write_version(panel, self.panel_dir, batch_id + 1)
+
+        fresh = ev.latest_event_revisions(batch.where(F.col("_ok")).drop("_ok"))
+        stored = self._stored_events(spark)
+        months = fresh.select(event_month())
+        if stored is not None:
+            earlier = stored.select("event_id", "em").join(fresh.select("event_id"), "event_id", "left_semi")
+            months = months.union(earlier.select("em"))
+        # At most one value per calendar month: a small, bounded list.
+        touched = sorted(r["em"] for r in months.distinct().collect())
+        if not touched:
+            return
+        merged = fresh
+        if stored is not None:
+            merged = ev.latest_event_revisions(
+                stored.where(F.col("em").isin(touched)).drop("em").unionByName(fresh)
+            )
+        merged = merged.withColumn("em", event_month()).checkpoint(eager=True)
+        (
+            merged.repartition("em").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("em").parquet(self.events_dir)
+        )
+        recomputed = ev.monthly_panel(merged.drop("em"))
+        earlier_panel = [v for v in list_versions(spark, self.panel_dir) if v <= batch_id]
+        if earlier_panel:
+            previous = spark.read.schema(PANEL_SCHEMA).parquet(f"{self.panel_dir}/v={earlier_panel[-1]}")
+            kept = previous.where(~(F.col("year") * 100 + F.col("month")).isin(touched))
+            recomputed = kept.unionByName(recomputed)
+        write_version(recomputed.coalesce(1), self.panel_dir, batch_id + 1)
 
 
 def run_panel_stream(source: DataFrame, root: str, available_now: bool = True):
