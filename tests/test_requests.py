@@ -108,3 +108,22 @@ def test_scan_and_write_by_name_or_path(spark, scratch_dir):
                              "0.25d AS pred_prob_ge_4")
     back = write_scored(scored, f"{scratch_dir}/scored")
     assert back.first().pred_prob_ge_4 == 0.25
+
+
+def test_lookup_join_splits_hot_keys_without_losing_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tremorcast.operators.joins import hot_keys, lookup_join
+
+    # One key holds most rows; others are rare; some keys are null or unknown.
+    left = spark.createDataFrame(
+        [(i, "HOT") for i in range(300)] + [(1000 + i, f"K{i % 7}") for i in range(40)] + [(2000, None), (2001, "NONE")],
+        "id bigint, k string",
+    )
+    right = spark.createDataFrame([("HOT", 1), ("K0", 2), ("K3", 3)], "rk string, v int")
+    assert hot_keys(left, "k") == ["HOT"]
+    got = lookup_join(left, right, "k", "rk").select("id", "v")
+    plain = left.join(right, left.k == right.rk, "left").select("id", "v")
+    assert sorted(got.collect()) == sorted(plain.collect())
+    assert got.count() == left.count()
+    assert got.where(F.col("v") == 1).count() == 300

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tremorcast.config import LABEL_MAGNITUDE
 from tremorcast.functions.text import ascii_upper, normalize_region_code, trim_space
+from tremorcast.operators.joins import lookup_join
 
 EVENT_COLUMNS = (
     "event_id", "source_code", "state", "zone_id", "event_time", "updated_at", "ingested_at",
@@ -210,8 +211,9 @@ def event_zone_state_mismatch(events: DataFrame, zones: DataFrame) -> DataFrame:
     live = live_events(events, ("zone_id", "state")).select(
         "event_id", "zone_id", ascii_upper(trim_space(F.col("state"))).alias("event_state")
     )
-    z = zones.select("zone_id", F.col("state").alias("zone_state"))
-    joined = live.join(z, "zone_id", "inner")
+    z = zones.select(F.col("zone_id").alias("_zone"), F.col("state").alias("zone_state"))
+    # The swarm zone can hold a large share of events: split it off.
+    joined = lookup_join(live, z, "zone_id", "_zone").where(F.col("_zone").isNotNull())
     bad = (
         F.col("event_state").isNull() | (F.col("event_state") == "")
         | (F.col("event_state") != F.col("zone_state"))

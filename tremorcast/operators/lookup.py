@@ -18,20 +18,22 @@ from tremorcast.functions.numbers import (
     format_two_decimals_half_away, format_two_decimals_half_even, with_double_text,
 )
 from tremorcast.operators.cells import fixed_measures, sniffed_measures
+from tremorcast.operators.joins import lookup_join
+from tremorcast.operators.requests import status_text, status_typed
 
 MEASURES = ("quake_count", "max_mag", "label_quake_ge_4", "pred_prob_ge_4")
 
 
-def lookup_report(classified: DataFrame, store: DataFrame, profile: str) -> DataFrame:
+def lookup_report(fields: DataFrame, store: DataFrame, profile: str) -> DataFrame:
     """Every request answered under ``profile`` ('text' or 'typed').
 
     ``store`` holds one row per key with the four typed measures: a
     decoded cell dump or a published serving table.
     """
     if profile == "text":
-        return report_text(classified, store)
+        return report_text(fields, store)
     if profile == "typed":
-        return report_typed(classified, store)
+        return report_typed(fields, store)
     raise ValueError(f"unknown profile {profile!r}; expected 'text' or 'typed'")
 
 
@@ -51,18 +53,32 @@ def typed_percent(prob: Column) -> Column:
     return F.concat(format_two_decimals_half_even(prob * 100), F.lit(" %"))
 
 
-def _with_store_row(classified: DataFrame, decoded: DataFrame, key_col: str, status_col: str) -> DataFrame:
-    store = decoded.select(F.col("rowkey").alias("_store_key"), *[F.col(m).alias(f"_s_{m}") for m in MEASURES])
-    joined = classified.join(store, classified[key_col] == store["_store_key"], "left")
+def _with_store_row(fields: DataFrame, store: DataFrame, profile: str, split_hot: bool) -> DataFrame:
+    """Fetch each request's store row by its profile key and set the
+    profile's hit flag and status; measures are kept only for 'ok' rows.
+
+    One lookup join both decides whether the key exists and fetches its
+    row; the store has one row per key.
+    """
+    key_col = f"key_{profile}"
+    status_col = f"status_{profile}"
+    renamed = store.select(F.col("rowkey").alias("_store_key"), *[F.col(m).alias(f"_s_{m}") for m in MEASURES])
+    joined = lookup_join(fields, renamed, key_col, "_store_key", split_hot)
+    joined = joined.withColumn(f"hit_{profile}", F.col("_store_key").isNotNull())
+    joined = joined.withColumn(status_col, status_text() if profile == "text" else status_typed())
     ok = F.col(status_col) == "ok"
     for m in MEASURES:
         joined = joined.withColumn(m, F.when(ok, F.col(f"_s_{m}")))
     return joined.drop("_store_key", *[f"_s_{m}" for m in MEASURES])
 
 
-def report_text(classified: DataFrame, decoded_fixed: DataFrame) -> DataFrame:
-    """Every request as the text front end answers it."""
-    df = _with_store_row(classified, decoded_fixed, "key_text", "status_text")
+def report_text(fields: DataFrame, decoded_fixed: DataFrame, split_hot: bool = True) -> DataFrame:
+    """Every request as the text front end answers it.
+
+    ``fields`` comes from :func:`with_request_fields` with the state codes;
+    ``decoded_fixed`` has one typed row per store key.
+    """
+    df = _with_store_row(fields, decoded_fixed, "text", split_hot)
     mag, pct = text_display(F.col("max_mag"), F.col("pred_prob_ge_4"))
     reaches = F.col("status_text").isin("not_found", "ok")
     return df.select(
@@ -79,9 +95,9 @@ def report_text(classified: DataFrame, decoded_fixed: DataFrame) -> DataFrame:
     )
 
 
-def report_typed(classified: DataFrame, decoded_sniffed: DataFrame) -> DataFrame:
+def report_typed(fields: DataFrame, decoded_sniffed: DataFrame, split_hot: bool = True) -> DataFrame:
     """Every request as the typed front end answers it."""
-    df = _with_store_row(classified, decoded_sniffed, "key_typed", "status_typed")
+    df = _with_store_row(fields, decoded_sniffed, "typed", split_hot)
     df = with_double_text(df, "max_mag", "_mag_text", "java")
     reaches = F.col("status_typed").isin("not_found", "ok")
     return df.select(
@@ -98,10 +114,10 @@ def report_typed(classified: DataFrame, decoded_sniffed: DataFrame) -> DataFrame
     )
 
 
-def typed_records(classified: DataFrame, decoded_sniffed: DataFrame) -> DataFrame:
+def typed_records(fields: DataFrame, decoded_sniffed: DataFrame, split_hot: bool = True) -> DataFrame:
     """The seven-field typed record for each request; key fields echo the
     request, and every field is null unless the request was answered."""
-    df = _with_store_row(classified, decoded_sniffed, "key_typed", "status_typed")
+    df = _with_store_row(fields, decoded_sniffed, "typed", split_hot)
     ok = F.col("status_typed") == "ok"
     return df.select(
         "request_id",

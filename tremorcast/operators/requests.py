@@ -17,13 +17,14 @@ state and month) dominates the requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorcast.config import TEXT_YEAR_BOUNDS, TYPED_YEAR_BOUNDS
 from tremorcast.functions.keys import text_key, typed_key
 from tremorcast.functions.numbers import DECIMAL_TEXT, parse_int_text
 from tremorcast.functions.text import strip_all_space, trim_space
+from tremorcast.operators.joins import hot_keys, lookup_join
 
 
 def normalize_text(requests: DataFrame) -> DataFrame:
@@ -128,38 +129,46 @@ def check_bounds(normalized_text: DataFrame) -> DataFrame:
     )
 
 
-def classify(fields: DataFrame, store_keys: DataFrame) -> DataFrame:
+def classify(fields: DataFrame, store_keys: DataFrame, split_hot: bool = True) -> DataFrame:
     """Add ``hit_text``, ``hit_typed``, ``status_text`` and ``status_typed``.
 
     ``fields`` comes from :func:`with_request_fields` with ``codes``;
     ``store_keys`` holds the store's row keys. Each request meets the
-    store's distinct keys once per profile; the store side is unique per
-    key, so a popular key only makes the request side of its partition
-    large, which adaptive execution splits.
+    store's distinct keys once per profile, through :func:`lookup_join`, so
+    a key that dominates the requests is answered from a bounded broadcast.
     """
     keys = store_keys.select("rowkey").distinct()
-    k_text = keys.select(F.col("rowkey").alias("key_text"), F.lit(True).alias("hit_text"))
-    k_typed = keys.select(F.col("rowkey").alias("key_typed"), F.lit(True).alias("hit_typed"))
-    df = fields.join(k_text, "key_text", "left").join(k_typed, "key_typed", "left")
-    df = df.withColumn("hit_text", F.coalesce("hit_text", F.lit(False))).withColumn(
-        "hit_typed", F.coalesce("hit_typed", F.lit(False))
-    )
+    k_text = keys.select(F.col("rowkey").alias("_text_key"))
+    k_typed = keys.select(F.col("rowkey").alias("_typed_key"))
+    hot_text = hot_keys(fields, "key_text") if split_hot else []
+    hot_typed = hot_keys(fields, "key_typed") if split_hot else []
+    df = lookup_join(fields, k_text, "key_text", "_text_key", split_hot, hot=hot_text)
+    df = lookup_join(df, k_typed, "key_typed", "_typed_key", split_hot, hot=hot_typed)
+    df = df.withColumn("hit_text", F.col("_text_key").isNotNull()).withColumn(
+        "hit_typed", F.col("_typed_key").isNotNull()
+    ).drop("_text_key", "_typed_key")
     return _with_status(df)
 
 
-def _with_status(df: DataFrame) -> DataFrame:
-    status_text = (
+def status_text() -> Column:
+    return (
         F.when(F.col("incomplete_text"), "incomplete")
         .when(~F.col("in_domain"), "invalid_state")
         .when(~F.col("hit_text"), "not_found")
         .otherwise("ok")
     )
-    status_typed = (
+
+
+def status_typed() -> Column:
+    return (
         F.when(F.col("incomplete_typed"), "incomplete")
         .when(~F.col("hit_typed"), "not_found")
         .otherwise("ok")
     )
-    return df.withColumn("status_text", status_text).withColumn("status_typed", status_typed)
+
+
+def _with_status(df: DataFrame) -> DataFrame:
+    return df.withColumn("status_text", status_text()).withColumn("status_typed", status_typed())
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:

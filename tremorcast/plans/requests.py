@@ -167,10 +167,15 @@ def approx_distinct_request_keys(spark: SparkSession, data_dir: str) -> DataFram
     return R.approx_distinct_keys(classified)
 
 
+def _fields_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    fields = R.with_request_fields(_requests(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+    return fields, C.pivot_cells(read_table(spark, data_dir, "serving_cells"))
+
+
 def assemble_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed result record of each request."""
-    classified, pivoted = classified_requests(spark, data_dir)
-    return L.typed_records(classified, C.decode_sniffed(pivoted))
+    fields, pivoted = _fields_and_store(spark, data_dir)
+    return L.typed_records(fields, C.decode_sniffed(pivoted))
 
 
 ASSEMBLE_RECORDS_SQL = f"""
@@ -186,8 +191,8 @@ LEFT JOIN ({sql.SNIFFED_DECODED}) d ON r.key_typed = d.rowkey
 
 def lookup_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered as the text front end answers it."""
-    classified, pivoted = classified_requests(spark, data_dir)
-    return L.report_text(classified, C.decode_fixed(pivoted))
+    fields, pivoted = _fields_and_store(spark, data_dir)
+    return L.report_text(fields, C.decode_fixed(pivoted))
 
 
 LOOKUP_REPORT_TEXT_SQL = f"""
@@ -206,5 +211,5 @@ LEFT JOIN ({sql.FIXED_DECODED}) d ON r.key_text = d.rowkey
 
 def lookup_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered as the typed front end answers it."""
-    classified, pivoted = classified_requests(spark, data_dir)
-    return L.report_typed(classified, C.decode_sniffed(pivoted))
+    fields, pivoted = _fields_and_store(spark, data_dir)
+    return L.report_typed(fields, C.decode_sniffed(pivoted))

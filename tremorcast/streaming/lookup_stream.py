@@ -31,10 +31,8 @@ ALLOWED_LATENESS = "1 hour"
 
 def answer_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> DataFrame:
     """Text-profile answers for a stream (or table) of requests."""
-    pivoted = C.pivot_cells(cells)
     fields = R.with_request_fields(requests, codes)
-    classified = R.classify(fields, pivoted.select("rowkey"))
-    return L.report_text(classified, C.decode_fixed(pivoted))
+    return L.report_text(fields, C.decode_fixed(C.pivot_cells(cells)), split_hot=not requests.isStreaming)
 
 
 def run_lookup_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame, root: str,
@@ -73,7 +71,7 @@ def hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> Da
     """Per hour of ``requested_at`` and text-profile status: request rows
     that arrived within an hour after the window closed."""
     fields = R.with_request_fields(requests, codes)
-    classified = R.classify(fields, C.pivot_cells(cells).select("rowkey"))
+    classified = R.classify(fields, C.pivot_cells(cells).select("rowkey"), split_hot=not requests.isStreaming)
     sent = _micros(F.col("requested_at"))
     window_end = sent - F.pmod(sent, F.lit(HOUR_US)) + F.lit(HOUR_US)
     on_time = classified.where(_micros(F.col("received_at")) < window_end + F.lit(HOUR_US))
