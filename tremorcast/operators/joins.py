@@ -31,13 +31,19 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 64, hot_share: float =
     most ``max_hot_keys`` of them."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.col("_n").desc(), F.col("_k")).limit(max_hot_keys).collect()
-    if not top:
-        return []
-    total = df.count()
-    limit = hot_share * total / max(parts, 1)
-    return [r["_k"] for r in top if r["_n"] > limit]
+    counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    # One query for the top keys and the row total, sharing the shuffle.
+    top = (
+        counts.where(F.col("_k").isNotNull()).orderBy(F.col("_n").desc(), F.col("_k")).limit(max_hot_keys)
+        .withColumn("_total", F.lit(False))
+    )
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(None).cast(counts.schema["_k"].dataType).alias("_k"), "_n", F.lit(True).alias("_total")
+    )
+    rows = top.unionByName(total).collect()
+    n = sum(r["_n"] or 0 for r in rows if r["_total"])
+    limit = hot_share * n / max(parts, 1)
+    return [r["_k"] for r in rows if not r["_total"] and r["_n"] > limit]
 
 
 def lookup_join(

@@ -18,6 +18,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_NAME = "tremorcast"
+# Bumped whenever the layout of written tables or stream state changes, so
+# a new release never resumes from state written by an older one.
+_LAYOUT = "layout-1"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,7 +44,7 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for one job's output, separate for each input folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_root(spark), _ROOT_NAME, digest, *parts])
+    return "/".join([shared_root(spark), _ROOT_NAME, _LAYOUT, digest, *parts])
 
 
 def _fs(spark: SparkSession, path: str):
