@@ -60,6 +60,7 @@ CASES = {
     "top_requested_keys": (requests.top_requested_keys, requests.TOP_REQUESTED_KEYS_SQL),
     "stream_monthly_panel": (panel_stream.stream_monthly_panel, panel_stream.STREAM_MONTHLY_PANEL_SQL),
     "request_counts_hourly": (lookup_stream.request_counts_hourly, lookup_stream.REQUEST_COUNTS_HOURLY_SQL),
+    "stream_lookup_reports": (lookup_stream.stream_lookup_reports, lookup_stream.STREAM_LOOKUP_REPORTS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]

@@ -21,18 +21,36 @@ from tremorcast.operators import cells as C
 from tremorcast.operators import lookup as L
 from tremorcast.operators import requests as R
 from tremorcast.plans import sql
+from tremorcast.plans.requests import LOOKUP_REPORT_TEXT_SQL
 from tremorcast.sources.storage import job_dir, list_versions, write_version
 from tremorcast.sources.tables import read_table
 from tremorcast.streaming.sources import table_stream
 
 COUNT_SCHEMA = "window_start timestamp_ntz, status string, requests bigint"
+ANSWER_SCHEMA = (
+    "request_id bigint, status string, state string, year string, month string, rowkey string, "
+    "quake_count bigint, max_mag string, quake_occurred string, pred_prob_percent string"
+)
 ALLOWED_LATENESS = "1 hour"
 
 
+def _static(df: DataFrame, streaming: bool) -> DataFrame:
+    """The static side of a stream-static join, computed once.
+
+    A stream re-runs the static side's plan on every micro-batch; pivoting
+    and decoding the whole cell dump each time would dominate. It is
+    checkpointed once when the stream starts (into the shared checkpoint
+    folder) and every micro-batch reads the materialised rows.
+    """
+    return df.checkpoint(eager=True) if streaming else df
+
+
 def answer_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> DataFrame:
     """Text-profile answers for a stream (or table) of requests."""
+    streaming = requests.isStreaming
     fields = R.with_request_fields(requests, codes)
-    return L.report_text(fields, C.decode_fixed(C.pivot_cells(cells)), split_hot=not requests.isStreaming)
+    store = _static(C.decode_fixed(C.pivot_cells(cells)), streaming)
+    return L.report_text(fields, store, split_hot=not streaming)
 
 
 def run_lookup_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame, root: str,
@@ -59,19 +77,16 @@ def stream_lookup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         root,
     )
     query.awaitTermination()
-    schema = answer_stream(
-        read_table(spark, data_dir, "lookup_requests"),
-        read_table(spark, data_dir, "serving_cells"),
-        read_table(spark, data_dir, "state_codes"),
-    ).schema
-    return spark.read.schema(schema).parquet(f"{root}/answers")
+    return spark.read.schema(ANSWER_SCHEMA).parquet(f"{root}/answers")
 
 
 def hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> DataFrame:
     """Per hour of ``requested_at`` and text-profile status: request rows
     that arrived within an hour after the window closed."""
+    streaming = requests.isStreaming
     fields = R.with_request_fields(requests, codes)
-    classified = R.classify(fields, C.pivot_cells(cells).select("rowkey"), split_hot=not requests.isStreaming)
+    keys = _static(cells.select("rowkey").distinct(), streaming)
+    classified = R.classify(fields, keys, split_hot=not streaming)
     sent = _micros(F.col("requested_at"))
     window_end = sent - F.pmod(sent, F.lit(HOUR_US)) + F.lit(HOUR_US)
     on_time = classified.where(_micros(F.col("received_at")) < window_end + F.lit(HOUR_US))
@@ -158,3 +173,7 @@ FROM ({sql.CLASSIFIED_REQUESTS})
 WHERE received_at < date_trunc('hour', requested_at) + INTERVAL 2 HOUR
 GROUP BY 1, 2
 """
+
+
+# Answers of the stream equal the batch text-profile report.
+STREAM_LOOKUP_REPORTS_SQL = LOOKUP_REPORT_TEXT_SQL
