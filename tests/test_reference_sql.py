@@ -47,6 +47,8 @@ CASES = {
     "serving_vs_history_diff": (cell_plans.serving_vs_history_diff, cell_plans.SERVING_VS_HISTORY_DIFF_SQL),
     "assemble_records": (requests.assemble_records, requests.ASSEMBLE_RECORDS_SQL),
     "lookup_report_text": (requests.lookup_report_text, requests.LOOKUP_REPORT_TEXT_SQL),
+    "lookup_report_typed": (requests.lookup_report_typed, requests.LOOKUP_REPORT_TYPED_SQL),
+    "risk_report": (cell_plans.risk_report, cell_plans.RISK_REPORT_SQL),
     "normalize_requests_text": (requests.normalize_requests_text, requests.NORMALIZE_REQUESTS_TEXT_SQL),
     "normalize_requests_typed": (requests.normalize_requests_typed, requests.NORMALIZE_REQUESTS_TYPED_SQL),
     "check_required": (requests.check_required, requests.CHECK_REQUIRED_SQL),

@@ -97,6 +97,20 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_report_rows(pivoted_cells(spark, data_dir))
 
 
+RISK_REPORT_SQL = f"""
+SELECT f.rowkey,
+  {sql.two_decimals_half_away("f.max_mag")} AS max_mag_text,
+  CASE WHEN f.label_quake_ge_4 IS NOT NULL THEN CASE WHEN f.label_quake_ge_4 = 1 THEN 'Yes' ELSE 'No' END END
+    AS quake_occurred_text,
+  CASE WHEN f.pred_prob_ge_4 IS NOT NULL THEN {sql.two_decimals_half_away("f.pred_prob_ge_4 * 100")} || ' %' END
+    AS pred_prob_percent_text,
+  {sql.java_double_text("s.max_mag")} AS max_mag_typed,
+  CASE WHEN s.label_quake_ge_4 = 1 THEN 'Yes' ELSE 'No' END AS quake_occurred_typed,
+  {sql.two_decimals_half_even("s.pred_prob_ge_4 * 100")} || ' %' AS pred_prob_percent_typed
+FROM ({sql.FIXED_DECODED}) f JOIN ({sql.SNIFFED_DECODED}) s ON f.rowkey = s.rowkey
+"""
+
+
 def serving_vs_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys on only one side of cleaned history and the store, or whose
     history rows never carry the store's count and label."""

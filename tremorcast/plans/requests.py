@@ -213,3 +213,15 @@ def lookup_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered as the typed front end answers it."""
     fields, pivoted = _fields_and_store(spark, data_dir)
     return L.report_typed(fields, C.decode_sniffed(pivoted))
+
+
+LOOKUP_REPORT_TYPED_SQL = f"""
+SELECT request_id, status_typed AS status, state_typed AS state, year_typed AS year, month_typed AS month,
+  CASE WHEN status_typed IN ('not_found', 'ok') THEN key_typed END AS rowkey,
+  CASE WHEN ok THEN d.quake_count END AS quake_count,
+  {sql.java_double_text("CASE WHEN ok THEN d.max_mag END")} AS max_mag,
+  CASE WHEN ok THEN CASE WHEN d.label_quake_ge_4 = 1 THEN 'Yes' ELSE 'No' END END AS quake_occurred,
+  CASE WHEN ok THEN {sql.two_decimals_half_even("d.pred_prob_ge_4 * 100")} || ' %' END AS pred_prob_percent
+FROM (SELECT *, status_typed = 'ok' AS ok FROM ({sql.CLASSIFIED_REQUESTS})) r
+LEFT JOIN ({sql.SNIFFED_DECODED}) d ON r.key_typed = d.rowkey
+"""

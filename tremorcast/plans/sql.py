@@ -262,3 +262,47 @@ def two_decimals_half_away(x: str) -> str:
         f"WHEN (abs({x}) * 8) % 2 = 1 THEN printf('%.2f', {x} + sign({x}) * 0.001) "
         f"ELSE printf('%.2f', {x}) END"
     )
+
+
+def java_double_text(x: str) -> str:
+    """Java's printing of a double with shortest round-trip digits."""
+    s = f"CAST({x} AS VARCHAR)"
+    a = f"ltrim({s}, '-')"
+    sign = f"CASE WHEN starts_with({s}, '-') THEN '-' ELSE '' END"
+    mant = f"split_part({a}, 'e', 1)"
+    ip = f"split_part({a}, '.', 1)"
+    fp = f"split_part({a}, '.', 2)"
+    raw_digits = (
+        f"CASE WHEN contains({a}, 'e') THEN replace({mant}, '.', '') "
+        f"WHEN {ip} <> '0' THEN {ip} || {fp} ELSE ltrim({fp}, '0') END"
+    )
+    digits = f"coalesce(nullif(rtrim({raw_digits}, '0'), ''), '0')"
+    exp = (
+        f"CAST(CASE WHEN contains({a}, 'e') THEN CAST(split_part({a}, 'e', 2) AS INTEGER) "
+        f"WHEN {ip} <> '0' THEN length({ip}) - 1 "
+        f"ELSE -(length({fp}) - length(ltrim({fp}, '0')) + 1) END AS INTEGER)"
+    )
+    plain = (
+        f"CASE WHEN ({exp}) >= 0 THEN rpad(substr({digits}, 1, ({exp}) + 1), ({exp}) + 1, '0') || '.' || "
+        f"coalesce(nullif(substr({digits}, ({exp}) + 2), ''), '0') "
+        f"ELSE '0.' || repeat('0', -({exp}) - 1) || {digits} END"
+    )
+    sci = (
+        f"substr({digits}, 1, 1) || '.' || coalesce(nullif(substr({digits}, 2), ''), '0') || 'E' || "
+        f"CAST({exp} AS VARCHAR)"
+    )
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN {x} = 'inf'::DOUBLE THEN 'Infinity' WHEN {x} = '-inf'::DOUBLE THEN '-Infinity' "
+        f"WHEN {x} = 0 THEN {sign} || '0.0' "
+        f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN {sign} || ({plain}) "
+        f"ELSE {sign} || ({sci}) END"
+    )
+
+
+def two_decimals_half_even(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN {x} = 'inf'::DOUBLE THEN '∞' WHEN {x} = '-inf'::DOUBLE THEN '-∞' "
+        f"ELSE printf('%.2f', {x}) END"
+    )
