@@ -22,11 +22,13 @@ from tremorcast.operators import lookup as L
 from tremorcast.operators import requests as R
 from tremorcast.plans import sql
 from tremorcast.plans.requests import LOOKUP_REPORT_TEXT_SQL
-from tremorcast.sources.storage import job_dir, list_versions, write_version
+from tremorcast.sources.storage import job_dir, list_versions, path_exists, write_version
 from tremorcast.sources.tables import read_table
 from tremorcast.streaming.sources import table_stream
 
 COUNT_SCHEMA = "window_start timestamp_ntz, status string, requests bigint"
+STATE_SCHEMA = COUNT_SCHEMA + ", last_arrival timestamp_ntz"
+CLOSED_SCHEMA = COUNT_SCHEMA + ", batch_id bigint"
 ANSWER_SCHEMA = (
     "request_id bigint, status string, state string, year string, month string, rowkey string, "
     "quake_count bigint, max_mag string, quake_occurred string, pred_prob_percent string"
@@ -96,13 +98,13 @@ def hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> Da
     counted = (
         timed.withWatermark("_sent", ALLOWED_LATENESS)
         .groupBy(F.window("_sent", "1 hour"), F.col("status_text"))
-        .agg(F.count(F.lit(1)).alias("requests"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.max("received_at").alias("last_arrival"))
     )
     start = F.timestamp_add(
         "MICROSECOND", F.unix_micros(F.col("window.start")), F.lit(_EPOCH).cast("timestamp_ntz")
     )
     return counted.select(
-        start.alias("window_start"), F.col("status_text").alias("status"), "requests"
+        start.alias("window_start"), F.col("status_text").alias("status"), "requests", "last_arrival"
     )
 
 
@@ -116,28 +118,48 @@ def _micros(c: Column) -> Column:
 
 
 class CountTableWriter:
-    """``foreachBatch`` handler merging updated window counts by key."""
+    """``foreachBatch`` handler for the hourly counts.
 
-    def __init__(self, table_dir: str):
-        self.table_dir = table_dir
+    Updated window counts are merged by key into a versioned table (version
+    ``b + 1`` built from the newest version at or below ``b``, so a replayed
+    batch rewrites the same version). Windows whose close time -- end plus
+    the allowed lateness -- has been passed by the latest arrival seen are
+    appended once to an emitted-windows log, written per batch id.
+    """
+
+    def __init__(self, root: str):
+        self.table_dir = f"{root}/counts"
+        self.closed_dir = f"{root}/closed"
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         earlier = [v for v in list_versions(spark, self.table_dir) if v <= batch_id]
         prev = (
-            spark.read.schema(COUNT_SCHEMA).parquet(f"{self.table_dir}/v={earlier[-1]}")
-            if earlier else spark.createDataFrame([], COUNT_SCHEMA)
+            spark.read.schema(STATE_SCHEMA).parquet(f"{self.table_dir}/v={earlier[-1]}")
+            if earlier else spark.createDataFrame([], STATE_SCHEMA)
         )
         keys = ["window_start", "status"]
         merged = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
         write_version(merged, self.table_dir, batch_id + 1)
+        merged = spark.read.schema(STATE_SCHEMA).parquet(f"{self.table_dir}/v={batch_id + 1}")
+        high_water = merged.agg(F.max("last_arrival")).first()[0]
+        if high_water is None:
+            return
+        closes = F.col("window_start") + F.expr("INTERVAL 2 HOURS")
+        closed = merged.where(closes <= F.lit(high_water.isoformat()).cast("timestamp_ntz"))
+        if path_exists(spark, self.closed_dir):
+            emitted = spark.read.schema(CLOSED_SCHEMA).parquet(self.closed_dir).where(F.col("batch_id") < batch_id)
+            closed = closed.join(emitted.select(*keys), keys, "left_anti")
+        closed.select(*keys, "requests", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
+            "overwrite"
+        ).parquet(f"{self.closed_dir}/batch={batch_id}")
 
 
 def run_hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame, root: str,
                       available_now: bool = True):
     writer = (
         hourly_counts(requests, cells, codes).writeStream.outputMode("update")
-        .foreachBatch(CountTableWriter(f"{root}/counts"))
+        .foreachBatch(CountTableWriter(root))
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     if available_now:
@@ -149,7 +171,16 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     versions = list_versions(spark, f"{root}/counts")
     if not versions:
         return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts/v={versions[-1]}")
+    stored = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/counts/v={versions[-1]}")
+    return stored.select("window_start", "status", "requests")
+
+
+def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Windows in the order they closed: each appears once, with the
+    micro-batch that emitted it."""
+    if not path_exists(spark, f"{root}/closed"):
+        return spark.createDataFrame([], CLOSED_SCHEMA)
+    return spark.read.schema(CLOSED_SCHEMA).parquet(f"{root}/closed")
 
 
 def request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
