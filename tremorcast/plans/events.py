@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from tremorcast.operators import events as ev
 from tremorcast.plans import sql
-from tremorcast.sources.storage import job_dir, list_versions, write_version
+from tremorcast.operators.keyed_events import merge_rows, read_events
+from tremorcast.sources.storage import job_dir, path_exists
 from tremorcast.sources.tables import SCHEMAS, read_table
 
 
@@ -171,40 +172,38 @@ def merge_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_daily_batches(events: DataFrame, table_dir: str, days_per_merge: int | None = None) -> DataFrame:
-    """Apply the feed's ingestion days in order to the keyed table in
-    ``table_dir``; a stored row is replaced only by a newer revision.
-
-    Each committed version ``v=YYYYMMDD`` holds the table after merging
-    every day up to that one, so a rerun after a stop resumes with the
-    first day not yet merged. Merging keeps, per event, the revision with
-    the greatest ``updated_at``; that rule is associative, so consecutive
-    days can be merged together (``days_per_merge``, default all pending
-    days) with the same result as merging them one by one. Each batch is
-    selected with a range filter on ``ingested_at`` that reaches the scan.
+    """Apply the feed's ingestion days in order to the keyed event table
+    in ``table_dir`` (see :mod:`tremorcast.operators.keyed_events`); a
+    stored row is replaced only by a newer revision.
+
+    After each merge a marker ``progress/day=YYYYMMDD`` records the last
+    merged day, so a rerun after a stop resumes with the first day not yet
+    merged. Keeping the newest revision is associative, so consecutive days
+    can be merged together (``days_per_merge``, default all pending days)
+    with the same result as merging them one by one. Each batch is selected
+    with a range filter on ``ingested_at`` that reaches the scan.
     """
     spark = events.sparkSession
     days = [
         r["d"] for r in events.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
     ]
-    done = list_versions(spark, table_dir)
-    last_done = done[-1] if done else None
-    pending = [d for d in days if last_done is None or _day_number(d) > last_done]
-    step = days_per_merge or max(len(pending), 1)
-    schema = SCHEMAS["quake_events"]
-    current = (
-        spark.read.schema(schema).parquet(f"{table_dir}/v={last_done}")
-        if last_done is not None else spark.createDataFrame([], schema)
+    progress = f"{table_dir}/progress"
+    done = (
+        spark.read.schema("n int").parquet(progress).agg(F.max("n")).first()[0]
+        if path_exists(spark, progress) else None
     )
+    pending = [d for d in days if done is None or _day_number(d) > done]
+    step = days_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
         lo = F.lit(chunk[0].isoformat()).cast("timestamp_ntz")
         hi = F.lit((chunk[-1] + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
         batch = events.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
-        merged = ev.latest_event_revisions(current.unionByName(batch))
-        version = _day_number(chunk[-1])
-        write_version(merged, table_dir, version)
-        current = spark.read.schema(schema).parquet(f"{table_dir}/v={version}")
-    return current
+        merge_rows(batch, f"{table_dir}/table")
+        spark.createDataFrame([(_day_number(chunk[-1]),)], "n int").write.mode("overwrite").parquet(
+            f"{progress}/day={_day_number(chunk[-1])}"
+        )
+    return read_events(spark, f"{table_dir}/table")
 
 
 MERGE_EVENT_BATCHES_SQL = sql.LATEST_REVISIONS

@@ -29,12 +29,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tremorcast.operators import events as ev
+from tremorcast.operators.keyed_events import merge_rows
 from tremorcast.plans import sql
-from tremorcast.sources.storage import job_dir, list_versions, path_exists, write_version
-from tremorcast.sources.tables import SCHEMAS
+from tremorcast.sources.storage import job_dir, list_versions, write_version
 from tremorcast.streaming.sources import table_stream
 
 PANEL_SCHEMA = (
@@ -49,10 +48,6 @@ def accepted(events: DataFrame, days: int = REVISION_DAYS) -> F.Column:
     return F.col("ingested_at") < deadline.cast("timestamp_ntz")
 
 
-def event_month(c: str = "event_time") -> F.Column:
-    return (F.year(c) * 100 + F.month(c)).alias("em")
-
-
 class PanelStreamWriter:
     """``foreachBatch`` handler that keeps the event and panel tables."""
 
@@ -61,12 +56,6 @@ class PanelStreamWriter:
         self.panel_dir = f"{root}/panel"
         self.late_dir = f"{root}/late"
 
-    def _stored_events(self, spark: SparkSession) -> DataFrame | None:
-        if not path_exists(spark, self.events_dir):
-            return None
-        schema = T.StructType(SCHEMAS["quake_events"].fields + [T.StructField("em", T.IntegerType())])
-        return spark.read.schema(schema).parquet(self.events_dir)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.withColumn("_ok", accepted(batch)).checkpoint(eager=True)
@@ -75,26 +64,9 @@ class PanelStreamWriter:
             "overwrite"
         ).parquet(f"{self.late_dir}/batch={batch_id}")
 
-        fresh = ev.latest_event_revisions(batch.where(F.col("_ok")).drop("_ok"))
-        stored = self._stored_events(spark)
-        months = fresh.select(event_month())
-        if stored is not None:
-            earlier = stored.select("event_id", "em").join(fresh.select("event_id"), "event_id", "left_semi")
-            months = months.union(earlier.select("em"))
-        # At most one value per calendar month: a small, bounded list.
-        touched = sorted(r["em"] for r in months.distinct().collect())
+        merged, touched = merge_rows(batch.where(F.col("_ok")).drop("_ok"), self.events_dir)
         if not touched:
             return
-        merged = fresh
-        if stored is not None:
-            merged = ev.latest_event_revisions(
-                stored.where(F.col("em").isin(touched)).drop("em").unionByName(fresh)
-            )
-        merged = merged.withColumn("em", event_month()).checkpoint(eager=True)
-        (
-            merged.repartition("em").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("em").parquet(self.events_dir)
-        )
         recomputed = ev.monthly_panel(merged.drop("em"))
         earlier_panel = [v for v in list_versions(spark, self.panel_dir) if v <= batch_id]
         if earlier_panel:
