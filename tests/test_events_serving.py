@@ -99,6 +99,8 @@ def test_zone_mismatch(spark):
     zones = spark.createDataFrame([(1, "CA", "z", 0.0, 0.0, 1.0)], SCHEMAS["seismic_zones"])
     got = {r.event_id: (r.event_state, r.zone_state) for r in ev.event_zone_state_mismatch(sample_feed(spark), zones).collect()}
     assert got == {3: ("NV", "CA"), 5: (None, "CA")}
+    blank = feed(spark, [event(8, "  ", 0, 0, 1, 1.0)])
+    assert [r.event_state for r in ev.event_zone_state_mismatch(blank, zones).collect()] == [""]
 
 
 ROWS = "rowkey string, quake_count bigint, max_mag double, label_quake_ge_4 int, pred_prob_ge_4 double"

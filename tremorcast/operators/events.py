@@ -221,11 +221,7 @@ def event_zone_state_mismatch(events: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("event_state").isNull() | (F.col("event_state") == "")
         | (F.col("event_state") != F.col("zone_state"))
     )
-    return joined.where(bad).select(
-        "event_id", "zone_id",
-        F.when(F.col("event_state") != "", F.col("event_state")).alias("event_state"),
-        "zone_state",
-    )
+    return joined.where(bad).select("event_id", "zone_id", "event_state", "zone_state")
 
 
 def approx_magnitude_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
