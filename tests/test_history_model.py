@@ -172,3 +172,21 @@ def test_index_and_one_hot(spark):
     assert got == [("CA", 3, 0), ("NV", 3, 1), ("AZ", 1, 2)]
     vecs = {r.state: r.state_vec for r in model.one_hot_entities(idx).collect()}
     assert vecs == {"CA": [1.0, 0.0], "NV": [0.0, 1.0], "AZ": [0.0, 0.0]}
+
+
+def test_forecast_job_fails_clearly_and_reports_counts(spark, scratch_dir):
+    from tremorcast.plans.forecast import run_forecast
+
+    with pytest.raises(history.EmptyHistoryError):
+        run_forecast(spark.createDataFrame([], PANEL), f"{scratch_dir}/empty")
+    one = spark.createDataFrame([("CA", 2000 + i, 1, 1, 1.0, i % 2) for i in range(30)], PANEL)
+    with pytest.raises(model.TooFewEntitiesError):
+        run_forecast(one, f"{scratch_dir}/one")
+    clean = synthetic_panel(spark).where("year >= 2015")
+    run = run_forecast(clean, f"{scratch_dir}/ok", horizon=2020)
+    assert run.history_rows == clean.count() and run.train_rows + run.test_rows == run.history_rows
+    assert run.future_rows == 4 * 12 * 1
+    assert run.scored.count() == run.history_rows + run.future_rows
+    assert 0.0 <= run.test_auc <= 1.0
+    p = [r.pred_prob_ge_4 for r in run.scored.collect()]
+    assert all(0.0 <= x <= 1.0 for x in p)

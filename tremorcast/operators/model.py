@@ -132,10 +132,12 @@ def check_trainable(train: DataFrame, entity: str = "state") -> None:
 
 
 def fit_forecast_model(
-    train: DataFrame, entity: str = "state", settings: ModelSettings = ModelSettings()
+    train: DataFrame, entity: str = "state", settings: ModelSettings = ModelSettings(), check: bool = True
 ) -> PipelineModel:
-    """Fit the forecast pipeline on training rows of cleaned history."""
-    check_trainable(train, entity)
+    """Fit the forecast pipeline on training rows of cleaned history
+    (``check=False`` when the caller has already counted its entities)."""
+    if check:
+        check_trainable(train, entity)
     data = train.withColumn("label", binary_label(F.col("label_quake_ge_4")))
     return forecast_pipeline(entity, settings).fit(data)
 

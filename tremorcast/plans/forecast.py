@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tremorcast.config import HORIZON_YEAR, ModelSettings, SplitSettings
 from tremorcast.operators import events as ev
 from tremorcast.operators import future, history, model, serving
+from tremorcast.operators.history import EmptyHistoryError
 from tremorcast.operators.model import ForecastRun
 from tremorcast.plans.history import cleaned_history
 from tremorcast.sources.storage import job_dir, write_new_version
@@ -41,27 +42,44 @@ def run_forecast(
     """Fit, evaluate, save and score; write the scored table and a metrics
     record under ``out_dir``.
 
-    ``panel`` is cleaned history (no nulls in the model columns). It is
-    persisted before the first action so the split, the fit and the scoring
-    all see the same rows. Fails clearly on empty history or a single
-    entity.
+    ``panel`` is cleaned history (no nulls in the model columns). Each row
+    is tagged for training -- a seeded random share (``split_method=
+    "random"``: ``rand(seed) < share``) or the reproducible hash split
+    (``"hash"``) -- and the tagged panel is persisted before the first
+    action, so the split, the fit and the scoring all see the same rows.
+    One aggregate pass yields the last year, the row counts and the entity
+    counts. Fails clearly on empty history or fewer than two training
+    entities.
     """
-    panel = panel.persist()
+    share = split.train_percent / 100.0
+    if split_method == "random":
+        tagged = panel.withColumn("_train", F.rand(split.seed) < F.lit(share))
+    else:
+        tagged = model.hash_split(panel, entity, split).withColumn(
+            "_train", F.col("split") == "train"
+        ).drop("rowkey", "split")
+    tagged = tagged.persist()
     try:
-        max_year = history.last_history_year(panel)
-        grid = future.future_grid(panel, max_year, horizon, entity)
-        extended = future.extend_panel(panel, grid)
-        if split_method == "random":
-            train, test = model.random_split(panel, split)
-        else:
-            tagged = model.hash_split(panel, entity, split)
-            train = tagged.where(F.col("split") == "train").drop("rowkey", "split")
-            test = tagged.where(F.col("split") == "test").drop("rowkey", "split")
-        fitted = model.fit_forecast_model(train, entity, settings)
-        counts = panel.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        train_rows = train.count()
-        test_rows = test.count()
-        future_rows = grid.count()
+        stats = tagged.agg(
+            F.max("year").alias("max_year"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("_train"), 1)).alias("train_rows"),
+            F.countDistinct(entity).alias("entities"),
+            F.countDistinct(F.when(F.col("_train"), F.col(entity))).alias("train_entities"),
+        ).first()
+        if stats["rows"] == 0 or stats["train_rows"] == 0:
+            raise EmptyHistoryError("no training rows: cleaned history is empty")
+        if stats["train_entities"] < 2:
+            raise model.TooFewEntitiesError(
+                f"training rows hold a single {entity}; the one-hot encoding would be empty"
+            )
+        max_year = int(stats["max_year"])
+        clean = tagged.drop("_train")
+        train = tagged.where(F.col("_train")).drop("_train")
+        test = tagged.where(~F.col("_train")).drop("_train")
+        grid = future.future_grid(clean, max_year, horizon, entity)
+        extended = future.extend_panel(clean, grid)
+        fitted = model.fit_forecast_model(train, entity, settings, check=False)
         auc_row = model.exact_auc(model.score(fitted, test), "margin", "label_quake_ge_4").first()
         fitted.write().overwrite().save(f"{out_dir}/model")
         cols = [entity, "year", "month", "quake_count", "max_mag", "label_quake_ge_4"]
@@ -70,23 +88,16 @@ def run_forecast(
         scored = model.score(fitted, extended).select(*cols, "pred_prob_ge_4")
         scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
         result = panel.sparkSession.read.schema(scored.schema).parquet(f"{out_dir}/scored")
-        labels = panel.sparkSession.createDataFrame(
-            [(v,) for v in fitted.stages[0].labelsArray[0]], "_label string"
-        )
-        unseen = panel.select(F.col(entity).cast("string").alias("_label")).distinct().join(
-            labels, "_label", "left_anti"
-        )
-        unseen.withColumnRenamed("_label", entity).write.mode("overwrite").parquet(f"{out_dir}/dropped_entities")
-        dropped = panel.sparkSession.read.parquet(f"{out_dir}/dropped_entities").count()
         run = ForecastRun(
-            scored=result, model=fitted, history_rows=int(counts), future_rows=int(future_rows),
-            train_rows=int(train_rows), test_rows=int(test_rows),
-            test_auc=auc_row["auc"], dropped_entities=dropped,
+            scored=result, model=fitted, history_rows=int(stats["rows"]),
+            future_rows=int(stats["entities"]) * max(0, horizon - max_year) * 12,
+            train_rows=int(stats["train_rows"]), test_rows=int(stats["rows"] - stats["train_rows"]),
+            test_auc=auc_row["auc"], dropped_entities=int(stats["entities"] - stats["train_entities"]),
         )
         _write_metrics(panel.sparkSession, out_dir, run, settings)
         return run
     finally:
-        panel.unpersist()
+        tagged.unpersist()
 
 
 def _write_metrics(spark: SparkSession, out_dir: str, run: ForecastRun, settings: ModelSettings) -> None:
