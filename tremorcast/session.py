@@ -27,9 +27,8 @@ def builder(app_name: str = "tremorcast", checkpoint_dir: str | None = None, **c
     """A session builder with the recommended settings.
 
     ``checkpoint_dir`` must be a folder every executor can reach (HDFS,
-    object storage); it is used only when the cluster names none.
-    ``conf`` overrides any setting (dots written as underscores are not
-    translated; pass full keys through ``**{"spark.x": "y"}``).
+    object storage). ``conf`` adds or overrides settings by full key, for
+    example ``**{"spark.sql.shuffle.partitions": "4000"}``.
     """
     b = SparkSession.builder.appName(app_name)
     for k, v in {**RECOMMENDED, **conf}.items():
