@@ -131,19 +131,25 @@ def ingest_events(events: DataFrame, codes: DataFrame, clean_path: str, quaranti
     """Write valid rows to ``clean_path`` (partitioned by event year and
     month) and invalid rows with their reason to ``quarantine_path``.
 
-    The validated rows are checkpointed once so both writes see the same
-    rows. The clean write is range-partitioned on (year, month, event_id):
-    a busy month is split across several tasks instead of landing in one.
+    The validated rows are persisted so both writes reuse one
+    de-duplication; recomputing a lost block gives the same rows, because
+    rows sharing an event id and revision time are identical copies. The
+    clean write is range-partitioned on (year, month, event_id): a busy
+    month is split across several tasks instead of landing in one, and each
+    task writes a few month folders.
     """
     spark = events.sparkSession
-    validated = ev.validate_events(events, codes).checkpoint(eager=True)
-    ev.quarantined_events(validated).write.mode("overwrite").parquet(quarantine_path)
-    clean = ev.clean_events(validated)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        clean.repartitionByRange(n, "event_year", "event_month", "event_id")
-        .write.mode("overwrite").partitionBy("event_year", "event_month").parquet(clean_path)
-    )
+    validated = ev.validate_events(events, codes).persist()
+    try:
+        ev.quarantined_events(validated).write.mode("overwrite").parquet(quarantine_path)
+        clean = ev.clean_events(validated)
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (
+            clean.repartitionByRange(n, "event_year", "event_month", "event_id")
+            .write.mode("overwrite").partitionBy("event_year", "event_month").parquet(clean_path)
+        )
+    finally:
+        validated.unpersist()
     schema = T.StructType(
         SCHEMAS["quake_events"].fields
         + [T.StructField("event_year", T.IntegerType()), T.StructField("event_month", T.IntegerType())]
