@@ -28,6 +28,7 @@ CASES = {
     "one_hot_states": (history.one_hot_states, history.ONE_HOT_STATES_SQL),
     "assemble_features": (history.assemble_features, history.ASSEMBLE_FEATURES_SQL),
     "history_vs_events_reconcile": (history.history_vs_events_reconcile, history.HISTORY_VS_EVENTS_RECONCILE_SQL),
+    "history_quality_report": (history.history_quality_report, history.HISTORY_QUALITY_REPORT_SQL),
     "latest_event_revisions": (events.latest_event_revisions, events.LATEST_EVENT_REVISIONS_SQL),
     "monthly_panel": (events.monthly_panel, events.MONTHLY_PANEL_SQL),
     "dense_monthly_panel": (events.dense_monthly_panel, events.DENSE_MONTHLY_PANEL_SQL),

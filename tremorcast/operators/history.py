@@ -108,3 +108,41 @@ def reconcile_with_events(clean: DataFrame, event_panel: DataFrame) -> DataFrame
         F.coalesce("history_rows", F.lit(0).cast("long")).alias("history_rows"),
         "events_count",
     )
+
+
+def quality_report(raw: DataFrame) -> DataFrame:
+    """Counts of the data problems the forecast's cleaning deals with, one
+    row per issue: missing values per column, magnitude text that does not
+    read as a number, non-finite magnitudes, rows cleaning drops, exact
+    repeated rows and rows of keys repeated with different values.
+
+    One aggregate pass over the rows plus one per grouping (full rows,
+    keys); all map-side combined.
+    """
+    loaded = raw.withColumn("_mag", parse_decimal_or_special(F.col("max_mag")))
+    finite = ~F.isnan("_mag") & (F.abs(F.col("_mag")) != float("inf"))
+    complete = F.col("_mag").isNotNull()
+    for c in PANEL_COLUMNS:
+        if c != "max_mag":
+            complete = complete & F.col(c).isNotNull()
+    counts = loaded.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in PANEL_COLUMNS if c != "max_mag"],
+        F.count(F.when(F.col("max_mag").isNull(), 1)).alias("null_max_mag"),
+        F.count(F.when(F.col("max_mag").isNotNull() & F.col("_mag").isNull(), 1)).alias("unreadable_max_mag"),
+        F.count(F.when(F.col("_mag").isNotNull() & ~finite, 1)).alias("non_finite_max_mag"),
+        F.count(F.when(~(complete & finite), 1)).alias("dropped_by_cleaning"),
+    )
+    full = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = full.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("exact_repeat_rows"))
+    keys = full.groupBy("state", "year", "month").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")
+    )
+    conflicts = keys.agg(
+        F.coalesce(F.sum(F.when(F.col("_variants") > 1, F.col("_rows"))), F.lit(0)).alias("conflicting_key_rows")
+    )
+    def as_rows(one_row: DataFrame) -> DataFrame:
+        cells = [F.struct(F.lit(n).alias("issue"), F.col(n).cast("long").alias("rows")) for n in one_row.columns]
+        return one_row.select(F.explode(F.array(*cells)).alias("r")).select("r.issue", "r.rows")
+
+    return as_rows(counts).unionByName(as_rows(repeats)).unionByName(as_rows(conflicts))

@@ -257,3 +257,36 @@ LEFT JOIN matched m ON m.state = coalesce(hk.state, ev.state) AND m.year = coale
      AND m.month = coalesce(hk.month, ev.month)
 WHERE ev.state IS NULL OR hk.state IS NULL OR m.state IS NULL
 """
+
+
+def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data problems in the stored history, one row per issue."""
+    return history.quality_report(read_table(spark, data_dir, "state_month_history"))
+
+
+HISTORY_QUALITY_REPORT_SQL = f"""
+WITH l AS (SELECT l.*, s.max_mag AS text FROM ({sql.LOADED_HISTORY}) l POSITIONAL JOIN state_month_history s),
+c AS (
+  SELECT count(*) AS rows,
+    count(*) FILTER (WHERE state IS NULL) AS null_state,
+    count(*) FILTER (WHERE year IS NULL) AS null_year,
+    count(*) FILTER (WHERE month IS NULL) AS null_month,
+    count(*) FILTER (WHERE quake_count IS NULL) AS null_quake_count,
+    count(*) FILTER (WHERE label_quake_ge_4 IS NULL) AS null_label_quake_ge_4,
+    count(*) FILTER (WHERE text IS NULL) AS null_max_mag,
+    count(*) FILTER (WHERE text IS NOT NULL AND max_mag IS NULL) AS unreadable_max_mag,
+    count(*) FILTER (WHERE max_mag IS NOT NULL AND (isnan(max_mag) OR isinf(max_mag))) AS non_finite_max_mag,
+    count(*) - (SELECT count(*) FROM ({sql.CLEAN_HISTORY})) AS dropped_by_cleaning
+  FROM l
+),
+f AS (SELECT state, year, month, count(*) AS n FROM state_month_history
+      GROUP BY state, year, month, quake_count, max_mag, label_quake_ge_4),
+r AS (SELECT coalesce(sum(n - 1), 0) AS exact_repeat_rows FROM f),
+k AS (SELECT coalesce(sum(rows) FILTER (WHERE variants > 1), 0) AS conflicting_key_rows
+      FROM (SELECT sum(n) AS rows, count(*) AS variants FROM f GROUP BY state, year, month))
+SELECT issue, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT * FROM c, r, k
+) UNPIVOT (rows FOR issue IN (rows, null_state, null_year, null_month, null_quake_count,
+                              null_label_quake_ge_4, null_max_mag, unreadable_max_mag, non_finite_max_mag,
+                              dropped_by_cleaning, exact_repeat_rows, conflicting_key_rows))
+"""
