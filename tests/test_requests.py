@@ -127,3 +127,29 @@ def test_lookup_join_splits_hot_keys_without_losing_rows(spark):
     assert sorted(got.collect()) == sorted(plain.collect())
     assert got.count() == left.count()
     assert got.where(F.col("v") == 1).count() == 300
+
+
+def test_bounds_as_an_outcome(spark):
+    reqs = [("ca", "2015", "3"), ("CA", "2041", "3"), ("CA", "2015", "13"), ("AK", "2999", "3"), ("", "1", "1")]
+    requests = spark.createDataFrame([(i, s, y, m, None, None) for i, (s, y, m) in enumerate(reqs)], REQ)
+    codes = spark.createDataFrame(CODES, "code string, kind string, lower48 boolean")
+    cells = spark.createDataFrame([("CA#2015#03", "s:max_mag", b"1", 1)], "rowkey string, column string, value binary, seq bigint")
+    fields = R.with_request_fields(requests, codes)
+    plain = {r.request_id: (r.status_text, r.status_typed) for r in R.classify(fields, cells).collect()}
+    bounded = {r.request_id: (r.status_text, r.status_typed) for r in R.classify(fields, cells, bounds=True).collect()}
+    assert plain[1] == ("not_found", "not_found") and plain[2] == ("not_found", "not_found")
+    assert bounded == {0: ("ok", "ok"), 1: ("out_of_range", "not_found"), 2: ("out_of_range", "out_of_range"),
+                       3: ("invalid_state", "out_of_range"), 4: ("incomplete", "not_found")}
+
+
+def test_publish_serving_modes(spark, scratch_dir):
+    import pytest
+
+    from tremorcast.operators.serving import publish_serving
+
+    rows = spark.createDataFrame([("A", 1, 1.0, 0, 0.1)],
+                                 "rowkey string, quake_count bigint, max_mag double, label_quake_ge_4 int, pred_prob_ge_4 double")
+    assert publish_serving(rows, f"{scratch_dir}/r").count() == 1
+    assert publish_serving(rows, f"{scratch_dir}/u", "upsert").first().from_new is True
+    with pytest.raises(ValueError):
+        publish_serving(rows, f"{scratch_dir}/x", "append")

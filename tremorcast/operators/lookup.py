@@ -58,14 +58,17 @@ def _with_store_row(fields: DataFrame, store: DataFrame, profile: str, split_hot
     profile's hit flag and status; measures are kept only for 'ok' rows.
 
     One lookup join both decides whether the key exists and fetches its
-    row; the store has one row per key.
+    row; the store has one row per key. Fields carrying bounds flags (see
+    :func:`tremorcast.operators.requests.with_bounds`) also get
+    'out_of_range'.
     """
     key_col = f"key_{profile}"
     status_col = f"status_{profile}"
     renamed = store.select(F.col("rowkey").alias("_store_key"), *[F.col(m).alias(f"_s_{m}") for m in MEASURES])
     joined = lookup_join(fields, renamed, key_col, "_store_key", split_hot)
     joined = joined.withColumn(f"hit_{profile}", F.col("_store_key").isNotNull())
-    joined = joined.withColumn(status_col, status_text() if profile == "text" else status_typed())
+    cols = joined.columns
+    joined = joined.withColumn(status_col, status_text(cols) if profile == "text" else status_typed(cols))
     ok = F.col(status_col) == "ok"
     for m in MEASURES:
         joined = joined.withColumn(m, F.when(ok, F.col(f"_s_{m}")))

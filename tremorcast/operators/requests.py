@@ -105,37 +105,53 @@ def with_request_fields(requests: DataFrame, codes: DataFrame | None = None) ->
     return df
 
 
-def check_bounds(normalized_text: DataFrame) -> DataFrame:
-    """Flags for what the search forms would refuse, on text-profile
-    values; null when any field is empty."""
+def bounds_flags(state: Column, year: Column, month: Column) -> tuple[Column, Column]:
+    """Whether normalised text fields are out of the search forms' bounds,
+    for the text form (years 1900-2040) and the typed form (1900-2100);
+    null when any field is empty. Year and month must read as decimal
+    numbers with whole values; the state may have at most two characters
+    (Unicode code points)."""
     def whole(c):
         d = F.when(c.rlike(DECIMAL_TEXT), c.cast("double"))
         return F.when(d == F.floor(d), d)
 
-    year = whole(F.col("year"))
-    month = whole(F.col("month"))
-    long_state = F.length("state") > 2
-    bad_month = month.isNull() | (month < 1) | (month > 12)
+    y = whole(year)
+    m = whole(month)
+    long_state = F.length(state) > 2
+    bad_month = m.isNull() | (m < 1) | (m > 12)
 
     def out_of_range(bounds):
         lo, hi = bounds
-        return long_state | bad_month | year.isNull() | (year < lo) | (year > hi)
+        return long_state | bad_month | y.isNull() | (y < lo) | (y > hi)
+
+    empty = (state == "") | (year == "") | (month == "")
+    return (
+        F.when(~empty, out_of_range(TEXT_YEAR_BOUNDS)),
+        F.when(~empty, out_of_range(TYPED_YEAR_BOUNDS)),
+    )
 
-    empty = (F.col("state") == "") | (F.col("year") == "") | (F.col("month") == "")
+
+def check_bounds(normalized_text: DataFrame) -> DataFrame:
+    """Flags for what the search forms would refuse, on text-profile
+    values; null when any field is empty."""
+    text, typed = bounds_flags(F.col("state"), F.col("year"), F.col("month"))
     return normalized_text.select(
-        "request_id",
-        F.when(~empty, out_of_range(TEXT_YEAR_BOUNDS)).alias("out_of_range_text"),
-        F.when(~empty, out_of_range(TYPED_YEAR_BOUNDS)).alias("out_of_range_typed"),
+        "request_id", text.alias("out_of_range_text"), typed.alias("out_of_range_typed")
     )
 
 
-def classify(fields: DataFrame, store_keys: DataFrame, split_hot: bool = True) -> DataFrame:
+def classify(
+    fields: DataFrame, store_keys: DataFrame, split_hot: bool = True, bounds: bool = False
+) -> DataFrame:
     """Add ``hit_text``, ``hit_typed``, ``status_text`` and ``status_typed``.
 
     ``fields`` comes from :func:`with_request_fields` with ``codes``;
     ``store_keys`` holds the store's row keys. Each request meets the
     store's distinct keys once per profile, through :func:`lookup_join`, so
     a key that dominates the requests is answered from a bounded broadcast.
+    With ``bounds`` the search forms' limits are enforced too: a request
+    they would refuse gets status 'out_of_range' (after the completeness
+    and state checks, before the store lookup).
     """
     keys = store_keys.select("rowkey").distinct()
     k_text = keys.select(F.col("rowkey").alias("_text_key"))
@@ -147,28 +163,47 @@ def classify(fields: DataFrame, store_keys: DataFrame, split_hot: bool = True) -
     df = df.withColumn("hit_text", F.col("_text_key").isNotNull()).withColumn(
         "hit_typed", F.col("_typed_key").isNotNull()
     ).drop("_text_key", "_typed_key")
-    return _with_status(df)
+    return _with_status(with_bounds(df) if bounds else df)
+
+
+def with_bounds(fields: DataFrame) -> DataFrame:
+    """Add ``out_of_range_text`` and ``out_of_range_typed`` (from the
+    text-profile fields); :func:`status_text` and :func:`status_typed` then
+    report 'out_of_range'."""
+    text, typed = bounds_flags(F.col("state_text"), F.col("year_text"), F.col("month_text"))
+    return fields.withColumn("out_of_range_text", text).withColumn("out_of_range_typed", typed)
+
+
+def _flag(df_columns, name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(False)) if name in df_columns else F.lit(False)
 
 
-def status_text() -> Column:
+def status_text(columns=()) -> Column:
+    """First matching outcome of the text profile; 'out_of_range' only
+    when the bounds flags are among ``columns``."""
     return (
         F.when(F.col("incomplete_text"), "incomplete")
         .when(~F.col("in_domain"), "invalid_state")
+        .when(_flag(columns, "out_of_range_text"), "out_of_range")
         .when(~F.col("hit_text"), "not_found")
         .otherwise("ok")
     )
 
 
-def status_typed() -> Column:
+def status_typed(columns=()) -> Column:
+    """First matching outcome of the typed profile; 'out_of_range' only
+    when the bounds flags are among ``columns``."""
     return (
         F.when(F.col("incomplete_typed"), "incomplete")
+        .when(_flag(columns, "out_of_range_typed"), "out_of_range")
         .when(~F.col("hit_typed"), "not_found")
         .otherwise("ok")
     )
 
 
 def _with_status(df: DataFrame) -> DataFrame:
-    return df.withColumn("status_text", status_text()).withColumn("status_typed", status_typed())
+    cols = df.columns
+    return df.withColumn("status_text", status_text(cols)).withColumn("status_typed", status_typed(cols))
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:

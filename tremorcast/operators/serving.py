@@ -160,3 +160,23 @@ def compare_with_history(clean_keyed: DataFrame, decoded: DataFrame) -> DataFram
         .when(F.col("_matched").isNull(), "differs")
     )
     return both.select("rowkey", kind.alias("kind")).where(F.col("kind").isNotNull())
+
+
+def publish_serving(
+    rows: DataFrame, target: str, mode: str = "replace", existing: DataFrame | None = None
+) -> DataFrame:
+    """Publish keyed rows to the serving table at ``target``.
+
+    ``mode="replace"`` checks the keys and replaces the table;
+    ``mode="upsert"`` merges into ``existing`` (new keys replace matching
+    keys, other keys stay; repeated new keys are left out) and writes the
+    result as a new version under ``target``. Returns the table as read
+    back.
+    """
+    if mode == "replace":
+        return publish(rows, target)
+    if mode == "upsert":
+        if existing is None:
+            existing = rows.sparkSession.createDataFrame([], SERVING_SCHEMA)
+        return upsert_new_version(existing, rows, target)
+    raise ValueError(f"unknown mode {mode!r}; expected 'replace' or 'upsert'")
