@@ -25,25 +25,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 64, hot_share: float = 0.25) -> list:
-    """Keys of ``df[key]`` holding more than ``hot_share`` of a fair
-    partition's rows (rows / shuffle partitions), most frequent first, at
-    most ``max_hot_keys`` of them."""
+def hot_keys_by_column(
+    df: DataFrame, keys: list[str], max_hot_keys: int = 64, hot_share: float = 0.25
+) -> dict[str, list]:
+    """For each column in ``keys``: its values holding more than
+    ``hot_share`` of a fair partition's rows (rows / shuffle partitions),
+    most frequent first, at most ``max_hot_keys`` of them.
+
+    All columns are counted in one query: the rows are unpivoted into
+    (column, value) pairs, counted with a map-side combine, and the top
+    values of each column and the row total share that one shuffle. Only
+    the few top values reach the driver.
+    """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    # One query for the top keys and the row total, sharing the shuffle.
-    top = (
-        counts.where(F.col("_k").isNotNull()).orderBy(F.col("_n").desc(), F.col("_k")).limit(max_hot_keys)
-        .withColumn("_total", F.lit(False))
+    pairs = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(k).alias("_c"), F.col(k).cast("string").alias("_k")) for k in keys
+        ])).alias("_p")
+    ).select("_p._c", "_p._k")
+    counts = pairs.groupBy("_c", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    parts_of_query = [
+        counts.where((F.col("_c") == k) & F.col("_k").isNotNull())
+        .orderBy(F.col("_n").desc(), F.col("_k")).limit(max_hot_keys)
+        for k in keys
+    ]
+    total = counts.where(F.col("_c") == keys[0]).agg(F.sum("_n").alias("_n")).select(
+        F.lit(None).cast("string").alias("_c"), F.lit(None).cast("string").alias("_k"), "_n"
     )
-    total = counts.agg(F.sum("_n").alias("_n")).select(
-        F.lit(None).cast(counts.schema["_k"].dataType).alias("_k"), "_n", F.lit(True).alias("_total")
-    )
-    rows = top.unionByName(total).collect()
-    n = sum(r["_n"] or 0 for r in rows if r["_total"])
+    query = parts_of_query[0]
+    for q in parts_of_query[1:]:
+        query = query.unionByName(q)
+    rows = query.unionByName(total).collect()
+    n = sum(r["_n"] or 0 for r in rows if r["_c"] is None)
     limit = hot_share * n / max(parts, 1)
-    return [r["_k"] for r in rows if not r["_total"] and r["_n"] > limit]
+    types = {k: df.schema[k].dataType for k in keys}
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        if r["_c"] is not None and r["_n"] > limit:
+            out[r["_c"]].append(r["_k"])
+    # Values were compared as text; hand them back in the column's type.
+    for k in keys:
+        if types[k].typeName() != "string":
+            out[k] = [type_cast(v, types[k]) for v in out[k]]
+    return out
+
+
+def type_cast(value: str, dtype):
+    name = dtype.typeName()
+    if name in ("long", "integer", "short", "byte"):
+        return int(value)
+    if name in ("double", "float"):
+        return float(value)
+    return value
+
+
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 64, hot_share: float = 0.25) -> list:
+    """Hot values of one column (see :func:`hot_keys_by_column`)."""
+    return hot_keys_by_column(df, [key], max_hot_keys, hot_share)[key]
 
 
 def lookup_join(

@@ -24,7 +24,7 @@ from tremorcast.config import TEXT_YEAR_BOUNDS, TYPED_YEAR_BOUNDS
 from tremorcast.functions.keys import text_key, typed_key
 from tremorcast.functions.numbers import DECIMAL_TEXT, parse_int_text
 from tremorcast.functions.text import strip_all_space, trim_space
-from tremorcast.operators.joins import hot_keys, lookup_join
+from tremorcast.operators.joins import hot_keys_by_column, lookup_join
 
 
 def normalize_text(requests: DataFrame) -> DataFrame:
@@ -156,8 +156,9 @@ def classify(
     keys = store_keys.select("rowkey").distinct()
     k_text = keys.select(F.col("rowkey").alias("_text_key"))
     k_typed = keys.select(F.col("rowkey").alias("_typed_key"))
-    hot_text = hot_keys(fields, "key_text") if split_hot else []
-    hot_typed = hot_keys(fields, "key_typed") if split_hot else []
+    hot = hot_keys_by_column(fields, ["key_text", "key_typed"]) if split_hot else {}
+    hot_text = hot.get("key_text", [])
+    hot_typed = hot.get("key_typed", [])
     df = lookup_join(fields, k_text, "key_text", "_text_key", split_hot, hot=hot_text)
     df = lookup_join(df, k_typed, "key_typed", "_typed_key", split_hot, hot=hot_typed)
     df = df.withColumn("hit_text", F.col("_text_key").isNotNull()).withColumn(
