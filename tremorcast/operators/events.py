@@ -121,6 +121,9 @@ def dense_monthly_panel(panel: DataFrame) -> DataFrame:
     states' partitions, and no cartesian product is planned. Missing months
     get count 0, magnitude null and label 0.
     """
+    # The panel is small (entities x months): fix it once, so the span and
+    # the fill read the same rows without recomputing the revisions.
+    panel = panel.checkpoint(eager=True)
     span = month_span(panel)
     schema = "state string, year int, month int, quake_count bigint, max_mag double, label_quake_ge_4 int"
     if span is None:

@@ -79,6 +79,9 @@ def reconcile_with_events(clean: DataFrame, event_panel: DataFrame) -> DataFrame
     with the key carries the event panel's count and label.
     """
     keys = ["state", "year", "month"]
+    # The event panel is small (states x months): fix it once, so its last
+    # month and the comparison read the same rows without recomputing it.
+    event_panel = event_panel.checkpoint(eager=True)
     last = event_panel.agg(F.max(F.col("year") * 12 + F.col("month") - 1).alias("m")).first()["m"]
     if last is None:
         last = 2000 * 12 - 1
