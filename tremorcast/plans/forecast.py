@@ -13,6 +13,7 @@ model reach the driver; every table stays distributed.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -80,13 +81,21 @@ def run_forecast(
         grid = future.future_grid(clean, max_year, horizon, entity)
         extended = future.extend_panel(clean, grid)
         fitted = model.fit_forecast_model(train, entity, settings, check=False)
-        auc_row = model.exact_auc(model.score(fitted, test), "margin", "label_quake_ge_4").first()
-        fitted.write().overwrite().save(f"{out_dir}/model")
         cols = [entity, "year", "month", "quake_count", "max_mag", "label_quake_ge_4"]
         if keep_is_future:
             cols.append("is_future")
         scored = model.score(fitted, extended).select(*cols, "pred_prob_ge_4")
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+        # Evaluation, model save and the scored-table write are independent
+        # Spark jobs; submitting them together lets them share the cluster.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            auc_job = pool.submit(
+                lambda: model.exact_auc(model.score(fitted, test), "margin", "label_quake_ge_4").first()
+            )
+            save_job = pool.submit(lambda: fitted.write().overwrite().save(f"{out_dir}/model"))
+            write_job = pool.submit(lambda: scored.write.mode("overwrite").parquet(f"{out_dir}/scored"))
+            auc_row = auc_job.result()
+            save_job.result()
+            write_job.result()
         result = panel.sparkSession.read.schema(scored.schema).parquet(f"{out_dir}/scored")
         run = ForecastRun(
             scored=result, model=fitted, history_rows=int(stats["rows"]),
