@@ -10,14 +10,16 @@ from tremorcast.sources.tables import SCHEMAS
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of its files.
 
-    Files appearing later in the folder are picked up as new input; each
-    micro-batch takes at most ``files_per_trigger`` files, oldest first.
+    The table is the file (or folder of files) ``<name>.parquet``; the
+    path is given as a glob that matches exactly that name, which the file
+    source accepts for a single file. Each micro-batch takes at most
+    ``files_per_trigger`` files, oldest first.
     """
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
-        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+        .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
     )
 
 
