@@ -30,3 +30,16 @@ def test_walk_forward_backtest_folds(spark, data_root):
         assert r.train_rows > 0 and r.test_rows > 0
         assert r.auc is None or 0.0 <= r.auc <= 1.0
         assert r.log_loss > 0
+
+
+def test_zone_model_auc_counts_the_test_split(spark, data_root):
+    from tremorcast.operators import model
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    row = forecast.zone_model_test_auc(spark, data_dir).first()
+    tagged = model.hash_split(forecast.zone_panel(spark, data_dir).drop("state"), "zone_id")
+    trained = tagged.where(F.col("split") == "train").select("zone_id").distinct()
+    test = tagged.where(F.col("split") == "test").join(trained, "zone_id", "left_semi")
+    assert row.test_rows == test.count()
+    assert row.positives + row.negatives <= row.test_rows
+    assert row.auc is None or 0.0 <= row.auc <= 1.0

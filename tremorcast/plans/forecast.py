@@ -252,3 +252,14 @@ def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) ->
         F.avg("pred_prob_ge_4").alias("mean_predicted"),
         F.avg((F.col("label_quake_ge_4") == 1).cast("double")).alias("observed_rate"),
     )
+
+
+def zone_model_test_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact held-out AUC of the zone forecast model on the hash split,
+    comparable with the state model's ``model_test_auc``."""
+    panel = zone_panel(spark, data_dir).drop("state")
+    tagged = model.hash_split(panel, "zone_id")
+    train = tagged.where(F.col("split") == "train")
+    test = tagged.where(F.col("split") == "test")
+    fitted = model.fit_forecast_model(train, "zone_id")
+    return model.exact_auc(model.score(fitted, test), "margin", "label_quake_ge_4")
