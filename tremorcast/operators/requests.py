@@ -167,6 +167,22 @@ def classify(
     return _with_status(with_bounds(df) if bounds else df)
 
 
+def classify_profile(
+    fields: DataFrame, store_keys: DataFrame, profile: str, split_hot: bool = True, bounds: bool = False
+) -> DataFrame:
+    """Like :func:`classify` for one profile only ('text' or 'typed'):
+    adds ``hit_<profile>`` and ``status_<profile>`` with a single lookup
+    join, for jobs that need one front end's outcome."""
+    key = f"key_{profile}"
+    keys = store_keys.select(F.col("rowkey").alias("_store_key")).distinct()
+    df = lookup_join(fields, keys, key, "_store_key", split_hot)
+    df = df.withColumn(f"hit_{profile}", F.col("_store_key").isNotNull()).drop("_store_key")
+    if bounds:
+        df = with_bounds(df)
+    status = status_text(df.columns) if profile == "text" else status_typed(df.columns)
+    return df.withColumn(f"status_{profile}", status)
+
+
 def with_bounds(fields: DataFrame) -> DataFrame:
     """Add ``out_of_range_text`` and ``out_of_range_typed`` (from the
     text-profile fields); :func:`status_text` and :func:`status_typed` then

@@ -25,6 +25,12 @@ def classified_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return R.classify(fields, pivoted.select("rowkey")), pivoted
 
 
+def text_classified_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with the text profile's fields, key and status (one join)."""
+    fields = R.with_request_fields(_requests(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+    return R.classify_profile(fields, read_table(spark, data_dir, "serving_cells"), "text")
+
+
 def normalize_requests_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-profile request fields."""
     return R.normalize_text(_requests(spark, data_dir))
@@ -124,8 +130,7 @@ SELECT 'typed', status_typed, count(*) FROM ({sql.CLASSIFIED_REQUESTS}) GROUP BY
 
 def lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-profile requests that reach the store, with key and hit flag."""
-    classified, _ = classified_requests(spark, data_dir)
-    return R.lookup_batch(classified)
+    return R.lookup_batch(text_classified_requests(spark, data_dir))
 
 
 _BATCH = f"""
@@ -138,8 +143,7 @@ LOOKUP_BATCH_SQL = f"SELECT request_id, rowkey, hit FROM ({_BATCH})"
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid keys the store lacks, with demand and first request time."""
-    classified, _ = classified_requests(spark, data_dir)
-    return R.unanswered_keys(classified)
+    return R.unanswered_keys(text_classified_requests(spark, data_dir))
 
 
 UNANSWERED_REQUESTS_SQL = f"""
@@ -150,8 +154,7 @@ FROM ({_BATCH}) WHERE NOT hit GROUP BY rowkey
 
 def top_requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most requested valid keys."""
-    classified, _ = classified_requests(spark, data_dir)
-    return R.top_requested_keys(classified, 20)
+    return R.top_requested_keys(text_classified_requests(spark, data_dir), 20)
 
 
 TOP_REQUESTED_KEYS_SQL = f"""
@@ -163,8 +166,7 @@ ORDER BY requests DESC, rowkey LIMIT 20
 
 def approx_distinct_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested state: requests and an estimate of distinct keys."""
-    classified, _ = classified_requests(spark, data_dir)
-    return R.approx_distinct_keys(classified)
+    return R.approx_distinct_keys(text_classified_requests(spark, data_dir))
 
 
 def _fields_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
