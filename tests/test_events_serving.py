@@ -106,10 +106,13 @@ def test_zone_mismatch(spark):
 ROWS = "rowkey string, quake_count bigint, max_mag double, label_quake_ge_4 int, pred_prob_ge_4 double"
 
 
-def test_publish_rejects_bad_keys(spark, scratch_dir):
+def test_publish_keeps_one_row_per_key(spark, scratch_dir):
     dup = spark.createDataFrame([("A", 1, 1.0, 0, 0.1), ("A", 2, 1.0, 0, 0.1)], ROWS)
-    with pytest.raises(S.PublishError):
-        S.publish(dup, f"{scratch_dir}/s1")
+    copies = spark.createDataFrame([("B", 5, None, 0, 0.1)] * 3 + [("A", 1, 9.0, 1, 0.9)], ROWS)
+    published = S.publish(dup.unionByName(copies), f"{scratch_dir}/s1")
+    assert sorted(map(tuple, published.collect())) == [("A", 2, 1.0, 0, 0.1), ("B", 5, None, 0, 0.1)]
+    rejected = spark.read.parquet(f"{scratch_dir}/s1-rejected/v=1").collect()
+    assert sorted(map(tuple, rejected)) == [("A", 1, 1.0, 0, 0.1), ("A", 1, 9.0, 1, 0.9)]
     null = spark.createDataFrame([(None, 1, 1.0, 0, 0.1)], ROWS)
     with pytest.raises(S.PublishError):
         S.publish(null, f"{scratch_dir}/s2")

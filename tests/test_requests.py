@@ -110,25 +110,41 @@ def test_scan_and_write_by_name_or_path(spark, scratch_dir):
     assert back.first().pred_prob_ge_4 == 0.25
 
 
-def test_lookup_join_splits_hot_keys_without_losing_rows(spark):
+def test_lookup_join_keeps_every_row_and_spreads_those_without_a_key(spark):
     from pyspark.sql import functions as F
 
-    from tremorcast.operators.joins import hot_keys, lookup_join
+    from tremorcast.operators.joins import lookup_join
 
-    # One key holds most rows; others are rare; some keys are null or unknown.
     left = spark.createDataFrame(
-        [(i, "HOT") for i in range(300)] + [(1000 + i, f"K{i % 7}") for i in range(40)] + [(2000, None), (2001, "NONE")],
+        [(i, "HOT") for i in range(300)] + [(1000 + i, f"K{i % 7}") for i in range(40)] + [(2000 + i, None) for i in range(50)],
         "id bigint, k string",
     )
-    right = spark.createDataFrame([("HOT", 1), ("K0", 2), ("K3", 3)], "rk string, v int")
-    assert hot_keys(left, "k") == ["HOT"]
-    got = lookup_join(left, right, "k", "rk").select("id", "v")
+    right = spark.createDataFrame([("HOT", 1), ("K0", 2), ("K3", 3), ("no key 2001", 4)], "rk string, v int")
+    got = lookup_join(left, right, "k", "rk", "id").select("id", "v")
     plain = left.join(right, left.k == right.rk, "left").select("id", "v")
-    assert sorted(got.collect()) == sorted(plain.collect())
-    assert got.count() == left.count()
+    assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str)
     assert got.where(F.col("v") == 1).count() == 300
 
 
+def test_odd_bytes_after_a_number_are_not_a_number(spark):
+    from tremorcast.functions.numbers import parse_decimal, parse_decimal_or_special, parse_int_text
+    from tremorcast.operators.cells import malformed_keys
+
+    texts = ["4.5", "4.5\u0085", "4.5\n", "-nan", "nan", "7", "7\u0085", "7\n", "inf"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            got = frame.select(parse_decimal(frame.t), parse_decimal_or_special(frame.t), parse_int_text(frame.t)).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+        assert [r[0] for r in got] == [4.5, None, 4.5, None, None, 7.0, None, 7.0, None]
+        assert [str(r[1]) for r in got] == ["4.5", "None", "4.5", "None", "nan", "7.0", "None", "7.0", "inf"]
+        assert [r[2] for r in got] == [None] * 5 + [7, None, None, None]
+    keys = spark.createDataFrame([("CA#2015#03",), ("CA#2015#03\n",)], "rowkey string")
+    assert [r.rowkey for r in malformed_keys(keys).collect()] == ["CA#2015#03\n"]
+
+
 def test_bounds_as_an_outcome(spark):
     reqs = [("ca", "2015", "3"), ("CA", "2041", "3"), ("CA", "2015", "13"), ("AK", "2999", "3"), ("", "1", "1")]
     requests = spark.createDataFrame([(i, s, y, m, None, None) for i, (s, y, m) in enumerate(reqs)], REQ)

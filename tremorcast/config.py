@@ -10,13 +10,6 @@ HORIZON_YEAR = 2040
 # Magnitude at or above which a month counts as a positive label.
 LABEL_MAGNITUDE = 4.0
 
-# The 48 contiguous US states accepted by the text lookup front end.
-LOWER48_STATES = (
-    "AL", "AZ", "AR", "CA", "CO", "CT", "DE", "FL", "GA", "ID", "IL", "IN", "IA", "KS", "KY", "LA",
-    "ME", "MD", "MA", "MI", "MN", "MS", "MO", "MT", "NE", "NV", "NH", "NJ", "NM", "NY", "NC", "ND",
-    "OH", "OK", "OR", "PA", "RI", "SC", "SD", "TN", "TX", "UT", "VT", "VA", "WA", "WV", "WI", "WY",
-)
-
 # Store cell names: column family "s" with one qualifier per measure.
 CELL_COUNT = "s:quake_count"
 CELL_MAG = "s:max_mag"

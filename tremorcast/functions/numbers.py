@@ -16,13 +16,13 @@ from tremorcast.functions.text import trim_space
 
 # Optional sign, digits with an optional point (or a point and digits),
 # optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # NaN and infinity spellings accepted when reading history magnitudes.
-NAN_INF_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
+NAN_INF_TEXT = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # Optional sign and decimal digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # What Java's Double.parseDouble accepts, hexadecimal forms aside.
-JAVA_DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+JAVA_DOUBLE_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
 
 LONG_MAX = 9223372036854775807
 LONG_MIN = -9223372036854775808
@@ -35,13 +35,13 @@ TWO_POW_31 = 2147483648.0
 def parse_decimal(text: Column) -> Column:
     """Trimmed decimal text as the nearest double; null for anything else."""
     t = trim_space(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def parse_decimal_or_special(text: Column) -> Column:
     """Like :func:`parse_decimal`, also reading NaN and infinity spellings."""
     t = trim_space(text)
-    return F.when(t.rlike(DECIMAL_TEXT) | t.rlike(NAN_INF_TEXT), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_TEXT) | t.rlike(NAN_INF_TEXT), t.try_cast("double"))
 
 
 def parse_int_text(text: Column) -> Column:

@@ -21,7 +21,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def trim_space(c: Column) -> Column:
     """Remove leading and trailing white space of every kind."""
-    return F.regexp_replace(c, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
 
 
 def strip_all_space(c: Column) -> Column:

@@ -33,7 +33,7 @@ RAW_COLUMNS = {
 
 # Keys a valid request can reach: two capital letters, a four-digit year
 # and a month from 01 to 12.
-WELL_FORMED_KEY = r"^[A-Z]{2}#[0-9]{4}#(0[1-9]|1[0-2])$"
+WELL_FORMED_KEY = r"^[A-Z]{2}#[0-9]{4}#(0[1-9]|1[0-2])\z"
 
 
 def pivot_cells(cells: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def decode_fixed(pivoted: DataFrame) -> DataFrame:
 
 def _java_trim(text: Column) -> Column:
     """Java's ``String.trim``: strip characters up to U+0020."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def _java_double(text: Column) -> Column:
@@ -169,8 +169,8 @@ def decode_sniffed(pivoted: DataFrame) -> DataFrame:
 def cell_encoding(value: Column) -> Column:
     """'empty', 'numeric_text', 'binary4', 'binary8' or 'other_text'."""
     text = latin1_text(value)
-    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    numeric = text.rlike(r"^[\x00-\x7F]*$") & trimmed.rlike(DECIMAL_TEXT)
+    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    numeric = text.rlike(r"^[\x00-\x7F]*\z") & trimmed.rlike(DECIMAL_TEXT)
     n = F.length(value)
     return (
         F.when(n == 0, "empty")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tremorcast.config import LABEL_MAGNITUDE
 from tremorcast.functions.text import ascii_upper, normalize_region_code, trim_space
-from tremorcast.operators.joins import hot_keys, lookup_join
 
 EVENT_COLUMNS = (
     "event_id", "source_code", "state", "zone_id", "event_time", "updated_at", "ingested_at",
@@ -215,11 +214,7 @@ def event_zone_state_mismatch(events: DataFrame, zones: DataFrame) -> DataFrame:
         "event_id", "zone_id", ascii_upper(trim_space(F.col("state"))).alias("event_state")
     )
     z = zones.select(F.col("zone_id").alias("_zone"), F.col("state").alias("zone_state"))
-    # The swarm zone can hold a large share of events: split it off. Hot
-    # zones are found on the raw feed's zone column, a cheap pruned scan,
-    # rather than by recomputing the latest revisions.
-    hot = hot_keys(events.select("zone_id"), "zone_id")
-    joined = lookup_join(live, z, "zone_id", "_zone", hot=hot).where(F.col("_zone").isNotNull())
+    joined = live.join(z, live["zone_id"] == z["_zone"])
     bad = (
         F.col("event_state").isNull() | (F.col("event_state") == "")
         | (F.col("event_state") != F.col("zone_state"))

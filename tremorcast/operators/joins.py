@@ -1,22 +1,9 @@
-"""Lookup joins that stay balanced when a few keys dominate.
+"""Left joins of large tables to a table with one row per key.
 
-A lookup join attaches to each row of a large table the one matching row
-of a table that is unique per key (a store row per row key, a zone per zone
-id). When one key holds a large share of the large side -- a popular state
-and month, a swarm zone -- a plain shuffle join sends all of its rows to one
-task. ``lookup_join`` splits those keys off first:
-
-1. count rows per key on the large side (map-side combined) and take the
-   ``max_hot_keys`` most frequent keys whose share exceeds ``hot_share`` of
-   a fair partition;
-2. the lookup rows of those keys -- at most ``max_hot_keys`` rows, because
-   the lookup side is unique per key -- are broadcast and joined to the hot
-   rows without a shuffle;
-3. all other rows take the ordinary shuffle join.
-
-The two parts are unioned; every row of the large side appears exactly
-once. The broadcast side is bounded by ``max_hot_keys`` rows, whatever the
-data size.
+One plain join reads either side once. Keys that dominate the large side,
+such as a popular state and month, are left to adaptive execution, which
+splits their partition over several tasks when the shuffle shows its size.
+Rows without a key would all meet in one partition, so they can be spread.
 """
 
 from __future__ import annotations
@@ -25,92 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys_by_column(
-    df: DataFrame, keys: list[str], max_hot_keys: int = 64, hot_share: float = 0.25
-) -> dict[str, list]:
-    """For each column in ``keys``: its values holding more than
-    ``hot_share`` of a fair partition's rows (rows / shuffle partitions),
-    most frequent first, at most ``max_hot_keys`` of them.
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str | None = None) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``.
 
-    All columns are counted in one query: the rows are unpivoted into
-    (column, value) pairs, counted with a map-side combine, and the top
-    values of each column and the row total share that one shuffle. Only
-    the few top values reach the driver.
+    With ``spread_by``, rows whose (text) key is null join on a value made
+    of that column instead, which spreads them over all partitions; they
+    still match nothing.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(k).alias("_c"), F.col(k).cast("string").alias("_k")) for k in keys
-        ])).alias("_p")
-    ).select("_p._c", "_p._k")
-    counts = pairs.groupBy("_c", "_k").agg(F.count(F.lit(1)).alias("_n"))
-    parts_of_query = [
-        counts.where((F.col("_c") == k) & F.col("_k").isNotNull())
-        .orderBy(F.col("_n").desc(), F.col("_k")).limit(max_hot_keys)
-        for k in keys
-    ]
-    total = counts.where(F.col("_c") == keys[0]).agg(F.sum("_n").alias("_n")).select(
-        F.lit(None).cast("string").alias("_c"), F.lit(None).cast("string").alias("_k"), "_n"
-    )
-    query = parts_of_query[0]
-    for q in parts_of_query[1:]:
-        query = query.unionByName(q)
-    rows = query.unionByName(total).collect()
-    n = sum(r["_n"] or 0 for r in rows if r["_c"] is None)
-    limit = hot_share * n / max(parts, 1)
-    types = {k: df.schema[k].dataType for k in keys}
-    out: dict[str, list] = {k: [] for k in keys}
-    for r in rows:
-        if r["_c"] is not None and r["_n"] > limit:
-            out[r["_c"]].append(r["_k"])
-    # Values were compared as text; hand them back in the column's type.
-    for k in keys:
-        if types[k].typeName() != "string":
-            out[k] = [type_cast(v, types[k]) for v in out[k]]
-    return out
-
-
-def type_cast(value: str, dtype):
-    name = dtype.typeName()
-    if name in ("long", "integer", "short", "byte"):
-        return int(value)
-    if name in ("double", "float"):
-        return float(value)
-    return value
-
-
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 64, hot_share: float = 0.25) -> list:
-    """Hot values of one column (see :func:`hot_keys_by_column`)."""
-    return hot_keys_by_column(df, [key], max_hot_keys, hot_share)[key]
-
-
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    split_hot: bool = True,
-    max_hot_keys: int = 64,
-    hot_share: float = 0.25,
-    hot: list | None = None,
-) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``, where
-    ``right`` has at most one row per key; hot keys of ``left`` are joined
-    through a bounded broadcast. ``hot`` may give the hot keys when they
-    were found on an earlier form of ``left``; ``split_hot=False`` (for
-    streams) plans an ordinary join."""
-    cond = left[left_key] == right[right_key]
-    if not split_hot:
-        return left.join(right, cond, "left")
-    if hot is None:
-        hot = hot_keys(left, left_key, max_hot_keys, hot_share)
-    if not hot:
-        return left.join(right, cond, "left")
-    is_hot = F.col(left_key).isin(hot)
-    hot_left = left.where(is_hot)
-    cold_left = left.where(~is_hot | F.col(left_key).isNull())
-    hot_right = right.where(F.col(right_key).isin(hot))
-    hot_part = hot_left.join(F.broadcast(hot_right), hot_left[left_key] == hot_right[right_key], "left")
-    cold_part = cold_left.join(right, cold_left[left_key] == right[right_key], "left")
-    return hot_part.unionByName(cold_part)
+    if spread_by is None:
+        return left.join(right, left[left_key] == right[right_key], "left")
+    value = F.coalesce(left[left_key], F.concat(F.lit("no key "), left[spread_by].cast("string")))
+    return left.join(right, (value == right[right_key]) & left[left_key].isNotNull(), "left")

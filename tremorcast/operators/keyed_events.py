@@ -33,7 +33,8 @@ def read_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The stored table with its ``em`` column, or None before the first merge."""
     if not path_exists(spark, table_dir):
         return None
-    return spark.read.schema(STATE_SCHEMA).parquet(table_dir)
+    # A month that lost its last event holds one row without an id.
+    return spark.read.schema(STATE_SCHEMA).parquet(table_dir).where(F.col("event_id").isNotNull())
 
 
 def read_events(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -68,8 +69,13 @@ def merge_rows(rows: DataFrame, table_dir: str) -> tuple[DataFrame, list[int]]:
         )
     # Materialise before overwriting the partitions that were just read.
     merged = merged.withColumn("em", event_month()).checkpoint(eager=True)
+    # Overwriting replaces only months that have rows, so emptied ones get a row without an id.
+    months = spark.createDataFrame([(m,) for m in touched], "em int")
+    emptied = months.join(merged, "em", "left_anti")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        merged.repartition("em").write.mode("overwrite")
+        merged.unionByName(emptied, allowMissingColumns=True)
+        .repartitionByRange(n, "em", "event_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("em").parquet(table_dir)
     )
     return merged, touched

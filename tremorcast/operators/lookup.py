@@ -53,7 +53,7 @@ def typed_percent(prob: Column) -> Column:
     return F.concat(format_two_decimals_half_even(prob * 100), F.lit(" %"))
 
 
-def _with_store_row(fields: DataFrame, store: DataFrame, profile: str, split_hot: bool) -> DataFrame:
+def _with_store_row(fields: DataFrame, store: DataFrame, profile: str) -> DataFrame:
     """Fetch each request's store row by its profile key and set the
     profile's hit flag and status; measures are kept only for 'ok' rows.
 
@@ -65,7 +65,7 @@ def _with_store_row(fields: DataFrame, store: DataFrame, profile: str, split_hot
     key_col = f"key_{profile}"
     status_col = f"status_{profile}"
     renamed = store.select(F.col("rowkey").alias("_store_key"), *[F.col(m).alias(f"_s_{m}") for m in MEASURES])
-    joined = lookup_join(fields, renamed, key_col, "_store_key", split_hot)
+    joined = lookup_join(fields, renamed, key_col, "_store_key", "request_id")
     joined = joined.withColumn(f"hit_{profile}", F.col("_store_key").isNotNull())
     cols = joined.columns
     joined = joined.withColumn(status_col, status_text(cols) if profile == "text" else status_typed(cols))
@@ -75,13 +75,13 @@ def _with_store_row(fields: DataFrame, store: DataFrame, profile: str, split_hot
     return joined.drop("_store_key", *[f"_s_{m}" for m in MEASURES])
 
 
-def report_text(fields: DataFrame, decoded_fixed: DataFrame, split_hot: bool = True) -> DataFrame:
+def report_text(fields: DataFrame, decoded_fixed: DataFrame) -> DataFrame:
     """Every request as the text front end answers it.
 
     ``fields`` comes from :func:`with_request_fields` with the state codes;
     ``decoded_fixed`` has one typed row per store key.
     """
-    df = _with_store_row(fields, decoded_fixed, "text", split_hot)
+    df = _with_store_row(fields, decoded_fixed, "text")
     mag, pct = text_display(F.col("max_mag"), F.col("pred_prob_ge_4"))
     reaches = F.col("status_text").isin("not_found", "ok")
     return df.select(
@@ -98,9 +98,9 @@ def report_text(fields: DataFrame, decoded_fixed: DataFrame, split_hot: bool = T
     )
 
 
-def report_typed(fields: DataFrame, decoded_sniffed: DataFrame, split_hot: bool = True) -> DataFrame:
+def report_typed(fields: DataFrame, decoded_sniffed: DataFrame) -> DataFrame:
     """Every request as the typed front end answers it."""
-    df = _with_store_row(fields, decoded_sniffed, "typed", split_hot)
+    df = _with_store_row(fields, decoded_sniffed, "typed")
     df = with_double_text(df, "max_mag", "_mag_text", "java")
     reaches = F.col("status_typed").isin("not_found", "ok")
     return df.select(
@@ -117,10 +117,10 @@ def report_typed(fields: DataFrame, decoded_sniffed: DataFrame, split_hot: bool
     )
 
 
-def typed_records(fields: DataFrame, decoded_sniffed: DataFrame, split_hot: bool = True) -> DataFrame:
+def typed_records(fields: DataFrame, decoded_sniffed: DataFrame) -> DataFrame:
     """The seven-field typed record for each request; key fields echo the
     request, and every field is null unless the request was answered."""
-    df = _with_store_row(fields, decoded_sniffed, "typed", split_hot)
+    df = _with_store_row(fields, decoded_sniffed, "typed")
     ok = F.col("status_typed") == "ok"
     return df.select(
         "request_id",

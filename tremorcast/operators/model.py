@@ -50,14 +50,6 @@ def hash_split(clean: DataFrame, entity: str = "state", split: SplitSettings = S
     )
 
 
-def random_split(clean: DataFrame, split: SplitSettings = SplitSettings()) -> tuple[DataFrame, DataFrame]:
-    """Spark's seeded random split; persist ``clean`` first so both parts
-    come from the same rows."""
-    share = split.train_percent / 100.0
-    train, test = clean.randomSplit([share, 1.0 - share], seed=split.seed)
-    return train, test
-
-
 def index_entities(train: DataFrame, entity: str = "state") -> DataFrame:
     """Entities of the training rows numbered 0..k-1 by descending row
     count, ties by ascending value (binary order)."""

@@ -24,7 +24,7 @@ from tremorcast.config import TEXT_YEAR_BOUNDS, TYPED_YEAR_BOUNDS
 from tremorcast.functions.keys import text_key, typed_key
 from tremorcast.functions.numbers import DECIMAL_TEXT, parse_int_text
 from tremorcast.functions.text import strip_all_space, trim_space
-from tremorcast.operators.joins import hot_keys_by_column, lookup_join
+from tremorcast.operators.joins import lookup_join
 
 
 def normalize_text(requests: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def normalize_requests(requests: DataFrame, profile: str) -> DataFrame:
 def with_request_fields(requests: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Both profiles' fields, keys and completeness flags on each request.
 
-    With ``codes`` (the state code list, a fixed-size dimension that is
-    broadcast) ``in_domain`` is added for the text profile.
+    With ``codes`` (the state code list) ``in_domain`` is added for the text profile.
     """
     df = requests.select("*", *_text_fields(requests), *_typed_fields())
     df = df.withColumn(
@@ -96,9 +95,7 @@ def with_request_fields(requests: DataFrame, codes: DataFrame | None = None) ->
         "key_typed", typed_key(F.col("state_typed"), F.col("year_typed"), F.col("month_typed"))
     )
     if codes is not None:
-        lower48 = F.broadcast(
-            codes.where(F.col("lower48")).select(F.col("code").alias("_domain_code")).distinct()
-        )
+        lower48 = codes.where(F.col("lower48")).select(F.col("code").alias("_domain_code")).distinct()
         df = df.join(lower48, F.col("state_text") == F.col("_domain_code"), "left").withColumn(
             "in_domain", F.col("_domain_code").isNotNull()
         ).drop("_domain_code")
@@ -112,7 +109,7 @@ def bounds_flags(state: Column, year: Column, month: Column) -> tuple[Column, Co
     numbers with whole values; the state may have at most two characters
     (Unicode code points)."""
     def whole(c):
-        d = F.when(c.rlike(DECIMAL_TEXT), c.cast("double"))
+        d = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
         return F.when(d == F.floor(d), d)
 
     y = whole(year)
@@ -141,14 +138,13 @@ def check_bounds(normalized_text: DataFrame) -> DataFrame:
 
 
 def classify(
-    fields: DataFrame, store_keys: DataFrame, split_hot: bool = True, bounds: bool = False
+    fields: DataFrame, store_keys: DataFrame, bounds: bool = False
 ) -> DataFrame:
     """Add ``hit_text``, ``hit_typed``, ``status_text`` and ``status_typed``.
 
     ``fields`` comes from :func:`with_request_fields` with ``codes``;
     ``store_keys`` holds the store's row keys. Each request meets the
-    store's distinct keys once per profile, through :func:`lookup_join`, so
-    a key that dominates the requests is answered from a bounded broadcast.
+    store's distinct keys once per profile, through :func:`lookup_join`.
     With ``bounds`` the search forms' limits are enforced too: a request
     they would refuse gets status 'out_of_range' (after the completeness
     and state checks, before the store lookup).
@@ -156,11 +152,8 @@ def classify(
     keys = store_keys.select("rowkey").distinct()
     k_text = keys.select(F.col("rowkey").alias("_text_key"))
     k_typed = keys.select(F.col("rowkey").alias("_typed_key"))
-    hot = hot_keys_by_column(fields, ["key_text", "key_typed"]) if split_hot else {}
-    hot_text = hot.get("key_text", [])
-    hot_typed = hot.get("key_typed", [])
-    df = lookup_join(fields, k_text, "key_text", "_text_key", split_hot, hot=hot_text)
-    df = lookup_join(df, k_typed, "key_typed", "_typed_key", split_hot, hot=hot_typed)
+    df = lookup_join(fields, k_text, "key_text", "_text_key", "request_id")
+    df = lookup_join(df, k_typed, "key_typed", "_typed_key", "request_id")
     df = df.withColumn("hit_text", F.col("_text_key").isNotNull()).withColumn(
         "hit_typed", F.col("_typed_key").isNotNull()
     ).drop("_text_key", "_typed_key")
@@ -168,14 +161,14 @@ def classify(
 
 
 def classify_profile(
-    fields: DataFrame, store_keys: DataFrame, profile: str, split_hot: bool = True, bounds: bool = False
+    fields: DataFrame, store_keys: DataFrame, profile: str, bounds: bool = False
 ) -> DataFrame:
     """Like :func:`classify` for one profile only ('text' or 'typed'):
     adds ``hit_<profile>`` and ``status_<profile>`` with a single lookup
     join, for jobs that need one front end's outcome."""
     key = f"key_{profile}"
     keys = store_keys.select(F.col("rowkey").alias("_store_key")).distinct()
-    df = lookup_join(fields, keys, key, "_store_key", split_hot)
+    df = lookup_join(fields, keys, key, "_store_key", "request_id")
     df = df.withColumn(f"hit_{profile}", F.col("_store_key").isNotNull()).drop("_store_key")
     if bounds:
         df = with_bounds(df)

@@ -1,7 +1,7 @@
 """Publishing scored rows to the keyed serving table and its cell dump.
 
 The serving table has one row per ``STATE#YEAR#MM`` key. Publishing refuses
-null or repeated keys, so a lookup join can never multiply rows. Tables are
+null keys and keeps one row per key, so a lookup join can never multiply rows. Tables are
 written range-partitioned and sorted by key, so a key lookup touches one
 file's row groups (Parquet min/max statistics prune the rest).
 """
@@ -32,7 +32,7 @@ SERVING_SCHEMA = T.StructType([
 
 
 class PublishError(ValueError):
-    """Raised when rows cannot be published under unique, non-null keys."""
+    """Raised when rows cannot be published because they lack a key."""
 
 
 def serving_rows(scored: DataFrame, entity: str = "state") -> DataFrame:
@@ -55,12 +55,18 @@ def key_violations(rows: DataFrame) -> DataFrame:
     )
 
 
-def check_publishable(rows: DataFrame) -> None:
-    """Raise :class:`PublishError` naming a few offending keys, if any."""
-    sample = key_violations(rows).limit(5).collect()
+def check_keys(rows: DataFrame) -> None:
+    """Raise :class:`PublishError` if a row has no key."""
+    sample = rows.where(F.col("rowkey").isNull()).limit(1).collect()
     if sample:
-        shown = ", ".join(f"{r['rowkey']!r} ({r['kind']}, {r['rows']} rows)" for r in sample)
-        raise PublishError(f"cannot publish: null or repeated row keys, e.g. {shown}")
+        raise PublishError(f"cannot publish a row without a key: {sample[0].asDict()}")
+
+
+def one_row_per_key(rows: DataFrame) -> DataFrame:
+    """Of the rows that share a key, the one with the greatest measures, in
+    table order; all its measures come from that row."""
+    best = F.max(F.struct(*SERVING_COLUMNS[1:])).alias("best")
+    return rows.groupBy("rowkey").agg(best).select("rowkey", "best.*")
 
 
 def _sorted_by_key(rows: DataFrame) -> DataFrame:
@@ -69,11 +75,19 @@ def _sorted_by_key(rows: DataFrame) -> DataFrame:
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the serving table at ``path`` after checking its keys, and
-    return the table as read back."""
-    check_publishable(rows)
-    _sorted_by_key(rows.select(*SERVING_COLUMNS)).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(SERVING_SCHEMA).parquet(path)
+    """Publish one row per key as a new version of the serving table at
+    ``path``, and return the table as read back.
+
+    Copies of a row collapse. Of differing rows with one key, the others go
+    to the table ``<path>-rejected``. A row without a key stops the job
+    before anything is written.
+    """
+    rows = rows.select(*SERVING_COLUMNS)
+    check_keys(rows)
+    chosen = one_row_per_key(rows)
+    write_new_version(rows.subtract(chosen), f"{path}-rejected")
+    written = write_new_version(_sorted_by_key(chosen), path)
+    return rows.sparkSession.read.schema(SERVING_SCHEMA).parquet(written)
 
 
 def drop_repeated_keys(rows: DataFrame) -> DataFrame:
@@ -167,7 +181,7 @@ def publish_serving(
 ) -> DataFrame:
     """Publish keyed rows to the serving table at ``target``.
 
-    ``mode="replace"`` checks the keys and replaces the table;
+    ``mode="replace"`` checks the keys and replaces the table by a new version;
     ``mode="upsert"`` merges into ``existing`` (new keys replace matching
     keys, other keys stay; repeated new keys are left out) and writes the
     result as a new version under ``target``. Returns the table as read

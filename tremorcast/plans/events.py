@@ -146,7 +146,8 @@ def ingest_events(events: DataFrame, codes: DataFrame, clean_path: str, quaranti
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
             clean.repartitionByRange(n, "event_year", "event_month", "event_id")
-            .write.mode("overwrite").partitionBy("event_year", "event_month").parquet(clean_path)
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("event_year", "event_month").parquet(clean_path)
         )
     finally:
         validated.unpersist()
@@ -183,8 +184,8 @@ def merge_daily_batches(events: DataFrame, table_dir: str, days_per_merge: int |
     stored row is replaced only by a newer revision.
 
     After each merge a marker ``progress/day=YYYYMMDD`` records the last
-    merged day, so a rerun after a stop resumes with the first day not yet
-    merged. Keeping the newest revision is associative, so consecutive days
+    merged day, so a rerun after a stop resumes there. The last merged day is
+    taken up again, as rows may have arrived since. Keeping the newest revision is associative, so consecutive days
     can be merged together (``days_per_merge``, default all pending days)
     with the same result as merging them one by one. Each batch is selected
     with a range filter on ``ingested_at`` that reaches the scan.
@@ -198,7 +199,7 @@ def merge_daily_batches(events: DataFrame, table_dir: str, days_per_merge: int |
         spark.read.schema("n int").parquet(progress).agg(F.max("n")).first()[0]
         if path_exists(spark, progress) else None
     )
-    pending = [d for d in days if done is None or _day_number(d) > done]
+    pending = [d for d in days if done is None or _day_number(d) >= done]
     step = days_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]

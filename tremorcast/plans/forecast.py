@@ -17,17 +17,20 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorcast.config import HORIZON_YEAR, ModelSettings, SplitSettings
 from tremorcast.operators import events as ev
 from tremorcast.operators import future, history, model, serving
+from tremorcast.operators.cells import decode_fixed, pivot_cells
 from tremorcast.operators.history import EmptyHistoryError
+from tremorcast.operators.lookup import report_text
 from tremorcast.operators.model import ForecastRun
+from tremorcast.operators.requests import with_request_fields
 from tremorcast.plans.history import cleaned_history
 from tremorcast.sources.storage import job_dir, write_new_version
-from tremorcast.sources.tables import read_table
+from tremorcast.sources.tables import read_table, scan_panel
 
 
 def run_forecast(
@@ -39,9 +42,11 @@ def run_forecast(
     settings: ModelSettings = ModelSettings(),
     split: SplitSettings = SplitSettings(),
     keep_is_future: bool = False,
+    scored_table: str | None = None,
 ) -> ForecastRun:
-    """Fit, evaluate, save and score; write the scored table and a metrics
-    record under ``out_dir``.
+    """Fit, evaluate, save and score; write a new version of the scored table
+    and a metrics record under ``out_dir``. With ``scored_table`` the
+    session's catalog also names that version, in place of any earlier one.
 
     ``panel`` is cleaned history (no nulls in the model columns). Each row
     is tagged for training -- a seeded random share (``split_method=
@@ -92,11 +97,16 @@ def run_forecast(
                 lambda: model.exact_auc(model.score(fitted, test), "margin", "label_quake_ge_4").first()
             )
             save_job = pool.submit(lambda: fitted.write().overwrite().save(f"{out_dir}/model"))
-            write_job = pool.submit(lambda: scored.write.mode("overwrite").parquet(f"{out_dir}/scored"))
+            write_job = pool.submit(lambda: write_new_version(scored, f"{out_dir}/scored"))
             auc_row = auc_job.result()
             save_job.result()
-            write_job.result()
-        result = panel.sparkSession.read.schema(scored.schema).parquet(f"{out_dir}/scored")
+            written = write_job.result()
+        spark = panel.sparkSession
+        result = spark.read.schema(scored.schema).parquet(written)
+        if scored_table:
+            spark.sql(f"DROP TABLE IF EXISTS {scored_table}")
+            spark.catalog.createTable(scored_table, written, "parquet", scored.schema)
+            result = spark.table(scored_table)
         run = ForecastRun(
             scored=result, model=fitted, history_rows=int(stats["rows"]),
             future_rows=int(stats["entities"]) * max(0, horizon - max_year) * 12,
@@ -186,60 +196,112 @@ def save_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Refit on history up to year Y and score year Y+1, for the last
-    ``folds`` years of history; one row per test year with its AUC and
-    log-loss against the fold's base rate.
+BACKTEST_THREADS = 8
 
-    Each fold is one distributed MLlib fit; the loop runs over a fixed,
-    small number of folds, never over data.
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit on history up to each year Y and score year Y+1; see :func:`backtest`."""
+    return backtest(cleaned_history(spark, data_dir))
+
+
+def backtest(clean: DataFrame, threads: int = BACKTEST_THREADS) -> DataFrame:
+    """One row per year after the first: the rows trained on, and the AUC and
+    log-loss on that year's rows against their rate of positives.
+
+    Every year costs one fit, so several are fitted at once from one
+    persisted panel; all years are then evaluated in one pass. A year that
+    cannot be fitted, as with a single entity before it, has null metrics.
     """
-    clean = cleaned_history(spark, data_dir).persist()
+    spark = clean.sparkSession
+    clean = clean.persist()
     try:
-        last = history.last_history_year(clean)
-        rows = []
-        for y in range(last - folds, last):
-            train = clean.where(F.col("year") <= y)
-            test = clean.where(F.col("year") == y + 1)
-            fitted = model.fit_forecast_model(train, "state")
-            scored = model.score(fitted, test)
-            auc = model.exact_auc(scored, "margin", "label_quake_ge_4").first()
-            p = F.greatest(F.least(F.col("pred_prob_ge_4"), F.lit(1 - 1e-15)), F.lit(1e-15))
-            yv = (F.col("label_quake_ge_4") == 1).cast("double")
-            loss = scored.agg(
-                F.avg(-(yv * F.log(p) + (1 - yv) * F.log(1 - p))).alias("log_loss"),
-                F.avg(yv).alias("rate"),
-            ).first()
-            rows.append((y + 1, int(train.count()), int(auc["test_rows"]), int(auc["positives"]),
-                         auc["auc"], loss["log_loss"], loss["rate"]))
-        return spark.createDataFrame(
-            rows,
-            "test_year int, train_rows bigint, test_rows bigint, positives bigint, auc double, "
-            "log_loss double, positive_rate double",
-        )
+        sizes = {r["year"]: r["n"] for r in clean.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
+        years = sorted(sizes)[1:]
+
+        def scored(year: int) -> DataFrame | None:
+            # A fold's rows before it, in few partitions: the fit visits them many times.
+            train = clean.where(F.col("year") < year).coalesce(2)
+            try:
+                fitted = model.fit_forecast_model(train, "state")
+            except (model.TooFewEntitiesError, EmptyHistoryError):
+                return None
+            found = model.score(fitted, clean.where(F.col("year") == year).coalesce(1))
+            return found.select("year", "margin", "pred_prob_ge_4", "label_quake_ge_4")
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            folds = [fold for fold in pool.map(scored, years) if fold is not None]
+        trained = [(y, sum(n for before, n in sizes.items() if before < y)) for y in years]
+        rows = spark.createDataFrame(trained, "test_year int, train_rows bigint")
+        found = spark.createDataFrame([], "year int, margin double, pred_prob_ge_4 double, label_quake_ge_4 int")
+        for fold in folds:
+            found = found.unionAll(fold)
+        return rows.join(_fold_metrics(found), "test_year", "left").checkpoint()
     finally:
         clean.unpersist()
 
 
+def _fold_metrics(scored: DataFrame) -> DataFrame:
+    """Exact AUC and log-loss per year. A year has at most twelve rows per
+    entity and copy, so ranking within it stays small."""
+    positive = (F.col("label_quake_ge_4") == 1).cast("double")
+    p = F.greatest(F.least(F.col("pred_prob_ge_4"), F.lit(1 - 1e-15)), F.lit(1e-15))
+    ties = scored.groupBy("year", "margin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(positive).alias("positives"),
+        F.sum(-(positive * F.log(p) + (1 - positive) * F.log(1 - p))).alias("loss"),
+    )
+    below = Window.partitionBy("year").orderBy("margin").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ties.withColumn("negatives", F.col("n") - F.col("positives")).withColumn(
+        "lower", F.coalesce(F.sum("negatives").over(below), F.lit(0.0))
+    )
+    won = F.sum(F.col("positives") * (F.col("lower") + F.col("negatives") / 2))
+    pairs = F.sum("positives") * F.sum("negatives")
+    return ranked.groupBy(F.col("year").alias("test_year")).agg(
+        F.sum("n").alias("test_rows"),
+        F.sum("positives").cast("long").alias("positives"),
+        F.when(pairs > 0, won / F.when(pairs > 0, pairs)).alias("auc"),
+        (F.sum("loss") / F.sum("n")).alias("log_loss"),
+        (F.sum("positives") / F.sum("n")).alias("positive_rate"),
+    )
+
+
 def refresh_serving_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: forecast states, publish keyed rows and write them as a
-    new version of the store's cells; returns the written cells.
+    """End to end: forecast states, publish one row per key and write them as
+    a new version of the store's cells; returns the written cells.
 
-    History may repeat a key with different values; those keys cannot be
-    published under one key, so they are left out of the store and listed
-    in a ``rejected_keys`` table beside it.
+    Where history repeats a key with different values, the rows that were
+    not published are listed in a table of rejected rows beside the store.
     """
     out = job_dir(spark, data_dir, "refresh")
-    run = run_forecast(cleaned_history(spark, data_dir), f"{out}/forecast", "state", split_method="random")
-    rows = serving.serving_rows(run.scored)
-    serving.key_violations(rows).write.mode("overwrite").parquet(f"{out}/rejected_keys")
-    publishable = serving.drop_repeated_keys(rows)
-    table = serving.publish(publishable, f"{out}/serving")
+    run = run_forecast(cleaned_history(spark, data_dir), f"{out}/forecast", "state", split_method="hash")
+    table = serving.publish(serving.serving_rows(run.scored), f"{out}/serving")
     cells = serving.encode_cells(table, serving.run_seq())
     path = write_new_version(cells, f"{out}/cells", ("rowkey", "column"))
     return spark.read.schema(cells.schema).parquet(path)
 
 
+def lookup_refreshed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast, publish a fresh store and answer every lookup request from
+    its cells, as the text front end does."""
+    store = decode_fixed(pivot_cells(refresh_serving_store(spark, data_dir)))
+    fields = with_request_fields(read_table(spark, data_dir, "lookup_requests"), read_table(spark, data_dir, "state_codes"))
+    return report_text(fields, store)
+
+
+def forecast_table(spark: SparkSession, history_table: str, scored_table: str) -> DataFrame:
+    """Forecast from a history table to a scored table, both named in the
+    session's catalog; returns the scored table.
+
+    A missing history table stops the job. The reproducible hash split
+    decides the training rows, so a second run gives the same table.
+    """
+    if not spark.catalog.tableExists(history_table):
+        raise ValueError(f"no table named {history_table} in the session's catalog")
+    clean = history.clean_history(history.load_history_panel(scan_panel(spark, history_table)))
+    out = job_dir(spark, f"table:{scored_table}", "forecast")
+    return run_forecast(clean, out, "state", split_method="hash", scored_table=scored_table).scored
+
+
 def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Reliability of the fitted model on held-out rows: test rows grouped
     into equal-width bins of predicted probability, with the mean forecast
@@ -257,7 +319,8 @@ def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) ->
 def zone_model_test_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact held-out AUC of the zone forecast model on the hash split,
     comparable with the state model's ``model_test_auc``."""
-    panel = zone_panel(spark, data_dir).drop("state")
+    # The fit reads its rows many times, so the panel is built from the feed once.
+    panel = zone_panel(spark, data_dir).drop("state").checkpoint()
     tagged = model.hash_split(panel, "zone_id")
     train = tagged.where(F.col("split") == "train")
     test = tagged.where(F.col("split") == "test")

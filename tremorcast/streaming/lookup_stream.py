@@ -33,7 +33,6 @@ ANSWER_SCHEMA = (
     "request_id bigint, status string, state string, year string, month string, rowkey string, "
     "quake_count bigint, max_mag string, quake_occurred string, pred_prob_percent string"
 )
-ALLOWED_LATENESS = "1 hour"
 
 
 def _static(df: DataFrame, streaming: bool) -> DataFrame:
@@ -52,7 +51,7 @@ def answer_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> Da
     streaming = requests.isStreaming
     fields = R.with_request_fields(requests, codes)
     store = _static(C.decode_fixed(C.pivot_cells(cells)), streaming)
-    return L.report_text(fields, store, split_hot=not streaming)
+    return L.report_text(fields, store)
 
 
 def run_lookup_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame, root: str,
@@ -84,27 +83,19 @@ def stream_lookup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame) -> DataFrame:
     """Per hour of ``requested_at`` and text-profile status: request rows
-    that arrived within an hour after the window closed."""
-    streaming = requests.isStreaming
+    that arrived within an hour after the window closed.
+
+    Only a row's own times decide whether it counts, so a sender with a
+    wrong clock affects no other request.
+    """
     fields = R.with_request_fields(requests, codes)
-    keys = _static(cells.select("rowkey").distinct(), streaming)
-    classified = R.classify(fields, keys, split_hot=not streaming)
+    classified = R.classify_profile(fields, cells.select("rowkey"), "text")
     sent = _micros(F.col("requested_at"))
     window_end = sent - F.pmod(sent, F.lit(HOUR_US)) + F.lit(HOUR_US)
     on_time = classified.where(_micros(F.col("received_at")) < window_end + F.lit(HOUR_US))
-    # Watermarks need instants: read the wall-clock time as UTC, which
-    # keeps hour boundaries independent of the session time zone.
-    timed = on_time.withColumn("_sent", F.timestamp_micros(sent))
-    counted = (
-        timed.withWatermark("_sent", ALLOWED_LATENESS)
-        .groupBy(F.window("_sent", "1 hour"), F.col("status_text"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.max("received_at").alias("last_arrival"))
-    )
-    start = F.timestamp_add(
-        "MICROSECOND", F.unix_micros(F.col("window.start")), F.lit(_EPOCH).cast("timestamp_ntz")
-    )
-    return counted.select(
-        start.alias("window_start"), F.col("status_text").alias("status"), "requests", "last_arrival"
+    start = F.timestamp_add("MICROSECOND", sent - F.pmod(sent, F.lit(HOUR_US)), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return on_time.groupBy(start.alias("window_start"), F.col("status_text").alias("status")).agg(
+        F.count(F.lit(1)).alias("requests"), F.max("received_at").alias("last_arrival")
     )
 
 
@@ -120,26 +111,30 @@ def _micros(c: Column) -> Column:
 class CountTableWriter:
     """``foreachBatch`` handler for the hourly counts.
 
-    Updated window counts are merged by key into a versioned table (version
+    Each micro-batch is counted on its own and added to a versioned table (version
     ``b + 1`` built from the newest version at or below ``b``, so a replayed
     batch rewrites the same version). Windows whose close time -- end plus
     the allowed lateness -- has been passed by the latest arrival seen are
     appended once to an emitted-windows log, written per batch id.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, cells: DataFrame, codes: DataFrame):
+        self.cells, self.codes = cells, codes
         self.table_dir = f"{root}/counts"
         self.closed_dir = f"{root}/closed"
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         earlier = [v for v in list_versions(spark, self.table_dir) if v <= batch_id]
         prev = (
             spark.read.schema(STATE_SCHEMA).parquet(f"{self.table_dir}/v={earlier[-1]}")
             if earlier else spark.createDataFrame([], STATE_SCHEMA)
         )
         keys = ["window_start", "status"]
-        merged = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        added = hourly_counts(batch, self.cells, self.codes)
+        merged = prev.unionByName(added).groupBy(*keys).agg(
+            F.sum("requests").alias("requests"), F.max("last_arrival").alias("last_arrival")
+        )
         write_version(merged, self.table_dir, batch_id + 1)
         merged = spark.read.schema(STATE_SCHEMA).parquet(f"{self.table_dir}/v={batch_id + 1}")
         high_water = merged.agg(F.max("last_arrival")).first()[0]
@@ -158,8 +153,7 @@ class CountTableWriter:
 def run_hourly_counts(requests: DataFrame, cells: DataFrame, codes: DataFrame, root: str,
                       available_now: bool = True):
     writer = (
-        hourly_counts(requests, cells, codes).writeStream.outputMode("update")
-        .foreachBatch(CountTableWriter(root))
+        requests.writeStream.foreachBatch(CountTableWriter(root, cells, codes))
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     if available_now:

@@ -73,7 +73,7 @@ class PanelStreamWriter:
             previous = spark.read.schema(PANEL_SCHEMA).parquet(f"{self.panel_dir}/v={earlier_panel[-1]}")
             kept = previous.where(~(F.col("year") * 100 + F.col("month")).isin(touched))
             recomputed = kept.unionByName(recomputed)
-        write_version(recomputed.coalesce(1), self.panel_dir, batch_id + 1)
+        write_version(recomputed, self.panel_dir, batch_id + 1)
 
 
 def run_panel_stream(source: DataFrame, root: str, available_now: bool = True):
