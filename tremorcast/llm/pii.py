@@ -118,9 +118,9 @@ def _with_spans(rows: DataFrame) -> DataFrame:
 def _contexts(found: DataFrame) -> DataFrame:
     """One row per word near a protected value: row_key, entity, context, term, start, end."""
     padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-    mentions = found.where(F.size("spans") > 0).select(
-        "row_key", "spans", padded.alias("padded"), F.explode("spans").alias("span")
-    )
+    # A filter on the spans themselves would find them a second time, so it follows the explosion.
+    mentions = found.select("row_key", "spans", padded.alias("padded"), F.explode_outer("spans").alias("span"))
+    mentions = mentions.where(F.col("span").isNotNull())
     # In the padded text, positions are one higher; windows keep one character beyond either side.
     first = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0))
     windows = F.array(
@@ -133,7 +133,7 @@ def _contexts(found: DataFrame) -> DataFrame:
     # A space closes the side towards the value, where no word can go on.
     part = F.when(F.col("side") == 0, F.concat("window.part", F.lit(" "))).otherwise(F.concat(F.lit(" "), "window.part"))
     sides = sides.select("row_key", "spans", "entity", part.alias("part"), (F.col("window.from") - 1).alias("offset"))
-    sides = sides.withColumn("words", F.regexp_extract_all("part", F.lit(_WORD), F.lit(0))).where(F.size("words") > 0)
+    sides = sides.withColumn("words", F.regexp_extract_all("part", F.lit(_WORD), F.lit(0)))
     sides = sides.withColumn("gaps", F.split("part", _WORD, -1))
     place = F.transform(
         "words",
@@ -147,7 +147,8 @@ def _contexts(found: DataFrame) -> DataFrame:
             F.length(word).alias("size"),
         ),
     )
-    words = sides.select("row_key", "spans", "entity", F.xxhash64("part").alias("context"), F.explode(place).alias("word"))
+    words = sides.select("row_key", "spans", "entity", F.xxhash64("part").alias("context"), F.explode_outer(place).alias("word"))
+    words = words.where(F.col("word").isNotNull())
     words = words.select(
         "row_key", "spans", "entity", "context", "word.term", "word.start", (F.col("word.start") + F.col("word.size")).alias("end")
     )
