@@ -18,7 +18,7 @@ from math import sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.llm.components import connected_components, local_components
@@ -96,6 +96,11 @@ def _tile_links(threshold: float):
     return run
 
 
+def _divided(vector: Column, by: Column) -> Column:
+    # The divisor stands in an array of its own, as inside the function it would be computed for every component.
+    return F.zip_with(vector, F.array_repeat(by, F.size(vector)), lambda x, divisor: x / divisor)
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
@@ -130,14 +135,14 @@ def near_duplicate_vectors(
     )
     rows = rows.withColumn("raw", F.when(usable, F.col("raw")))
     # Scaling by the largest component first keeps the length finite and above zero.
-    scaled = F.transform("raw", lambda x: x / largest)
+    scaled = _divided(F.col("raw"), largest)
     length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
     distinct = (
         rows.where(F.col("raw").isNotNull())
         .groupBy("label", "raw")
         .agg(F.min("vec_id").alias("rep_id"), F.count(F.lit(1)).alias("copies"))
         .select("label", "raw", "rep_id", "copies", scaled.alias("scaled"), length.alias("length"))
-        .select("label", "raw", "rep_id", "copies", F.transform("scaled", lambda x: x / F.col("length")).alias("vector"))
+        .select("label", "raw", "rep_id", "copies", _divided(F.col("scaled"), F.col("length")).alias("vector"))
         .checkpoint()
     )
     direction = F.array(*map(F.lit, _main_direction(distinct))) if not distinct.isEmpty() else F.array(F.lit(0.0))
