@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorcast.operators.joins import lookup_join
 from tremorcast.sources.storage import shared_root
 
 PREFIX_CHARS = 256
@@ -57,12 +58,13 @@ def exact_duplicates(
     refined = refined.checkpoint()
     copies = (
         refined.where("shared")
-        .groupBy("text_sha256")
+        .groupBy(F.col("text_sha256").alias("digest"))
         .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
     keep_id = F.coalesce("first_id", "doc_id")
-    return refined.join(copies, "text_sha256", "left").select(
+    # Texts without a digest would all meet in one task, so they are spread by their id.
+    return lookup_join(refined, copies, "text_sha256", "digest", "doc_id").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
