@@ -25,8 +25,9 @@ WIDTH = 8192
 # About this many labelled texts of each language are clustered.
 SAMPLE_TEXTS = 400
 CENTROIDS = 4
-# A text is rejected below this share of the lowest similarity in its language's sample.
-REJECT_BELOW = 0.5
+# A text is rejected below this share of the lowest similarity in its language's sample. Short texts of a
+# few words are far from every centroid, so the share is small.
+REJECT_BELOW = 0.2
 _BATCH = 256
 _SPACE = 32
 
