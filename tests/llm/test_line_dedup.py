@@ -32,11 +32,30 @@ def test_repeated_passages_stay_only_where_they_occur_first(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_most_of_short_passages_is_found_and_no_line_is_lost(spark):
+    rng = random.Random(3)
+    line = lambda: " ".join("".join(rng.choices("abcde", k=6)) for _ in range(9))
+    passages = [[line() for _ in range(12)] for _ in range(40)]
+    rows = []
+    for i in range(120):
+        body = [line(), *passages[i % 40], line(), *passages[(i * 7) % 40][2:], line()]
+        rows.append((i, "\n".join(body)))
+    result = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [x for r in result for x in r["text"].split("\n")]
+    before = [x for _, text in rows for x in text.split("\n")]
+    assert set(left) == set(before)
+    repeated = len(before) - len(set(before))
+    # Lines before a passage's first cut and after its last one stay.
+    assert len(before) - len(left) > 0.55 * repeated
+
+
 def test_chunks_lie_in_their_text_and_do_not_depend_on_its_position():
     rng = random.Random(1)
     lines = [f"line {rng.random()}" for _ in range(60)]
     text = "\n".join(lines)
     shifted = "new\nstart\n" + text
-    assert {c[0] for c in line_chunks(text)[1:]} <= {c[0] for c in line_chunks(shifted)}
+    # A cut depends on two lines, so all chunks from the third line on are found again.
+    third = len(lines[0]) + len(lines[1]) + 2
+    assert {c[0] for c in line_chunks(text) if c[1] >= third} <= {c[0] for c in line_chunks(shifted)}
     spans = [(start, end) for _, start, end in line_chunks(text)]
     assert all(a < b for a, b in spans) and spans == sorted(spans) and spans[-1][1] <= len(text)

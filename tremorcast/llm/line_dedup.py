@@ -2,9 +2,10 @@
 
 Texts are cut into chunks of lines where a rolling hash of the last line
 hashes hits a fixed pattern. The cuts depend on nearby lines only, so a
-passage is cut alike wherever it stands. Chunks whose hash occurs more than
-once are compared with the hash's first chunk character by character, and
-every equal one but the first is removed.
+passage is cut alike wherever it stands. A passage of few lines may lie
+between two cuts, so several patterns each cut the text in their own way.
+Chunks whose hash occurs more than once are compared with the hash's first
+chunk character by character, and every equal one but the first is removed.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.llm.rows import map_texts
 from tremorcast.sources.storage import shared_root
 
-# A chunk ends after about every third line.
+# A chunk ends after about every third line, and each line ends a chunk in one of as many patterns.
 _CUT_EVERY = 3
 _WINDOW = 2
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,24 +36,39 @@ def line_chunks(text: str) -> list[tuple[int, int, int]]:
     rolling = hashes.copy()
     for back in range(1, _WINDOW):
         rolling[back:] = rolling[back:] * _MULTIPLIER + hashes[:-back]
-    cuts = np.flatnonzero((rolling >> np.uint64(32)) % np.uint64(_CUT_EVERY) == 0) + 1
-    bounds = np.unique(np.concatenate([[0], cuts, [len(lines)]])).tolist()
-    places = np.concatenate([[0], np.cumsum([len(line) + 1 for line in lines])])
+    pattern = (rolling >> np.uint64(32)) % np.uint64(_CUT_EVERY)
+    places = np.cumsum([0, *(len(line) + 1 for line in lines)]).tolist()
     places[-1] -= 1
+    filled = np.cumsum([0, *(bool(line) and not line.isspace() for line in lines)]).tolist()
+    chunks = set()
+    for k in range(_CUT_EVERY):
+        bounds = np.unique([0, *(np.flatnonzero(pattern == k) + 1), len(lines)]).tolist()
+        chunks.update((i, j) for i, j in zip(bounds, bounds[1:], strict=False) if filled[j] - filled[i] > 1)
     out = []
-    for first, last in zip(bounds, bounds[1:], strict=False):
-        if last - first > 1 and sum(1 for line in lines[first:last] if line and not line.isspace()) > 1:
-            # The line break that ends the text isn't there for the last chunk, so it isn't part of its hash.
-            start, end = int(places[first]), int(places[last])
-            out.append((xxhash.xxh64_intdigest(text[start:end].removesuffix("\n")) - (1 << 63), start, end))
+    for first, last in sorted(chunks):
+        # The line break that ends the text isn't there for the last chunk, so it isn't part of its hash.
+        start, end = places[first], places[last]
+        out.append((xxhash.xxh64_intdigest(text[start:end].removesuffix("\n")) - (1 << 63), start, end))
     return out
 
 
+def _united(spans: Column) -> Column:
+    """Sorted spans with those that touch or overlap as one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+        return F.when(last["end"] >= span["start"], joined).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without the multi-line passages that an earlier row has too.
 
-    One row per input row: ``doc_id``, ``text``, ``removed_passages`` and
-    ``removed_chars``. A passage stays where it occurs first, by id and then
+    One row per input row: ``doc_id``, ``text``, ``removed_passages`` (places
+    where something was removed) and ``removed_chars``. A passage stays where it occurs first, by id and then
     by place; rows repeated with their id are treated alike, and null ids
     come last. A null text stays null. An empty table gives an empty result;
     other columns are ignored.
@@ -80,6 +96,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .where(F.col("chunk") == F.col("original"))
         .groupBy("row_key")
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .withColumn("spans", _united(F.col("spans")))
         .checkpoint()
     )
     few = spans.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
