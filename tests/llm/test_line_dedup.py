@@ -45,8 +45,7 @@ def test_most_of_short_passages_is_found_and_no_line_is_lost(spark):
     before = [x for _, text in rows for x in text.split("\n")]
     assert set(left) == set(before)
     repeated = len(before) - len(set(before))
-    # Lines before a passage's first cut and after its last one stay.
-    assert len(before) - len(left) > 0.55 * repeated
+    assert len(before) - len(left) == repeated
 
 
 def test_chunks_lie_in_their_text_and_do_not_depend_on_its_position():
@@ -54,8 +53,20 @@ def test_chunks_lie_in_their_text_and_do_not_depend_on_its_position():
     lines = [f"line {rng.random()}" for _ in range(60)]
     text = "\n".join(lines)
     shifted = "new\nstart\n" + text
-    # A cut depends on two lines, so all chunks from the third line on are found again.
-    third = len(lines[0]) + len(lines[1]) + 2
-    assert {c[0] for c in line_chunks(text) if c[1] >= third} <= {c[0] for c in line_chunks(shifted)}
+    assert {c[0] for c in line_chunks(text)} <= {c[0] for c in line_chunks(shifted)}
     spans = [(start, end) for _, start, end in line_chunks(text)]
     assert all(a < b for a, b in spans) and spans == sorted(spans) and spans[-1][1] <= len(text)
+
+
+def test_short_passages_go_whole_from_otherwise_different_texts(spark):
+    rng = random.Random(5)
+    line = lambda words: " ".join("".join(rng.choices("abcde", k=6)) for _ in range(words))
+    passages = [[line(60)], [line(30), line(30)], [line(9), "", line(70), line(9)]] * 10
+    passages = [[x and f"{i} {x}" for x in p] for i, p in enumerate(passages)]
+    own = {i: ([line(9)], [line(9)]) for i in range(60)}
+    rows = [(i, "\n".join([*own[i][0], *passages[i % 30], *own[i][1]])) for i in range(60)]
+    rows += [(100, "\n".join(["again"] * 6)), (101, passages[0][0])]
+    got = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i]["text"] == rows[i][1] for i in range(30))
+    assert all(got[i]["text"] == "\n".join(own[i][0] + own[i][1]) for i in range(30, 60))
+    assert got[100]["text"].split() == ["again"] * 2 and got[101]["text"] == ""

@@ -1,16 +1,14 @@
-"""Removal of passages of several lines that repeat across a corpus.
+"""Removal of passages of lines that repeat across a corpus.
 
-Texts are cut into chunks of lines where a rolling hash of the last line
-hashes hits a fixed pattern. The cuts depend on nearby lines only, so a
-passage is cut alike wherever it stands. A passage of few lines may lie
-between two cuts, so several patterns each cut the text in their own way.
-Chunks whose hash occurs more than once are compared with the hash's first
-chunk character by character, and every equal one but the first is removed.
+A passage is two or more lines, or one line of many words. Every pair of
+neighbouring lines and every long line is looked up by its hash, so each
+repeated passage is found whole, whatever stands around it. Equal hashes are
+compared with their first place character by character, and all but the
+first are removed.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -19,37 +17,29 @@ from pyspark.sql import functions as F
 from tremorcast.llm.rows import map_texts
 from tremorcast.sources.storage import shared_root
 
-# A chunk ends after about every third line, and each line ends a chunk in one of as many patterns.
-_CUT_EVERY = 3
-_WINDOW = 2
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A line of more words is a passage by itself.
+LINE_WORDS = 50
 # Rows to look up in memory (about 50 MB); beyond that texts are shuffled to them.
 BROADCAST_ROWS = 500_000
 
 
 def line_chunks(text: str) -> list[tuple[int, int, int]]:
-    """Hash, start and end of each chunk with at least two lines that are not blank."""
-    lines = text.split("\n")
-    if len(lines) < 2:
-        return []
-    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], dtype=np.uint64)
-    rolling = hashes.copy()
-    for back in range(1, _WINDOW):
-        rolling[back:] = rolling[back:] * _MULTIPLIER + hashes[:-back]
-    pattern = (rolling >> np.uint64(32)) % np.uint64(_CUT_EVERY)
-    places = np.cumsum([0, *(len(line) + 1 for line in lines)]).tolist()
-    places[-1] -= 1
-    filled = np.cumsum([0, *(bool(line) and not line.isspace() for line in lines)]).tolist()
-    chunks = set()
-    for k in range(_CUT_EVERY):
-        bounds = np.unique([0, *(np.flatnonzero(pattern == k) + 1), len(lines)]).tolist()
-        chunks.update((i, j) for i, j in zip(bounds, bounds[1:], strict=False) if filled[j] - filled[i] > 1)
+    """Hash, start and end of each long line and of each two neighbouring lines, blank ones between them included."""
     out = []
-    for first, last in sorted(chunks):
-        # The line break that ends the text isn't there for the last chunk, so it isn't part of its hash.
-        start, end = places[first], places[last]
-        out.append((xxhash.xxh64_intdigest(text[start:end].removesuffix("\n")) - (1 << 63), start, end))
-    return out
+    place, before, before_long = 0, None, False
+    for line in text.split("\n"):
+        start, place = place, place + len(line) + 1
+        if not line or line.isspace():
+            continue
+        long = len(line) > 2 * LINE_WORDS and len(line.split(None, LINE_WORDS)) > LINE_WORDS
+        # Two long lines in direct succession are found one by one.
+        if before is not None and not (long and before_long and before[1] == start):
+            out.append((before[0], place))
+        if long:
+            out.append((start, place))
+        before, before_long = (start, place), long
+    # The line break that ends the text isn't there for the last chunk, so it isn't part of a hash.
+    return [(xxhash.xxh64_intdigest(text[i : j - 1]) - (1 << 63), i, min(j, len(text))) for i, j in sorted(out)]
 
 
 def _united(spans: Column) -> Column:
@@ -65,33 +55,38 @@ def _united(spans: Column) -> Column:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts without the multi-line passages that an earlier row has too.
+    """Texts without the passages of lines that an earlier row has too.
 
     One row per input row: ``doc_id``, ``text``, ``removed_passages`` (places
-    where something was removed) and ``removed_chars``. A passage stays where it occurs first, by id and then
-    by place; rows repeated with their id are treated alike, and null ids
-    come last. A null text stays null. An empty table gives an empty result;
-    other columns are ignored.
+    where something was removed) and ``removed_chars``. A passage is two or
+    more lines, or one of over ``LINE_WORDS`` words. Each two lines stay where
+    they occur first, by id and then by place, unless one of them belongs to
+    another repeated passage; every line is left somewhere. Rows repeated
+    with their id are treated alike, and null ids come last. A null text
+    stays null. An empty table gives an empty result; other columns are
+    ignored.
     """
     spark = docs.sparkSession
     shared_root(spark)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    several = rows.where(F.col("text").contains("\n"))
     fields = {"hash": pa.int64(), "start": pa.int64(), "end": pa.int64()}
-    places = map_texts(several, fields, lambda: line_chunks)
+    filled = rows.where("text is not null")
+    places = map_texts(filled, fields, lambda: line_chunks)
     with_text = lambda text: [(*c, text[c[1] : c[2]].removesuffix("\n")) for c in line_chunks(text)]
-    texts = map_texts(several, {**fields, "chunk": pa.string()}, lambda: with_text)
+    texts = map_texts(filled, {**fields, "chunk": pa.string()}, lambda: with_text)
 
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start", "row_key")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start", "row_key", "end")
     repeated = places.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = repeated.select("hash", "first").checkpoint()
     few = repeated.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     candidates = texts.join(F.broadcast(repeated) if few else repeated, "hash").checkpoint()
     is_first = place == F.col("first")
+    # Lines that repeat at once overlap their own first place, which stays whole.
+    in_first = (F.col("row_key") == F.col("first.row_key")) & (F.col("start") < F.col("first.end"))
     originals = candidates.where(is_first).groupBy("hash").agg(F.first("chunk").alias("original"))
     spans = (
-        candidates.where(~is_first)
+        candidates.where(~in_first)
         .join(originals, "hash")
         .where(F.col("chunk") == F.col("original"))
         .groupBy("row_key")
