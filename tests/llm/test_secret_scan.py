@@ -54,6 +54,14 @@ def test_nested_encodings_are_unwrapped_and_traced_back():
         assert text[start:end] in hidden and len(text[start:end]) > len(secret) / 2, name
 
 
+def test_escapes_are_decoded_together_with_the_text_around_them():
+    text = r'é {"token": "abCd\u002bEfgh12345678", "n": "50%25"}'
+    start, end = text.index("token"), text.index('", "n"')
+    assert secrets(text) == [(start, "assign", end)]
+    twice = "password = abcd%252Befgh5678 and more"
+    assert secrets(twice) == [(0, "assign", twice.index(" and"))]
+
+
 def test_ordinary_text_has_no_secrets():
     assert secrets("100% of ordinary%20words, C:\\users\\x41 and internationalisation") == []
     assert direct_secrets("the secret: short") == []

@@ -28,7 +28,6 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CHUNK = re.compile(r"\S+")
 _ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
@@ -55,9 +54,9 @@ def direct_secrets(text: str) -> list[tuple[int, str, int]]:
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
-def _unescaped(layer: _Layer, part: re.Match) -> _Layer:
-    """The part with its escapes decoded, character by character traced back."""
-    base, text = part.start(), part[0]
+def _unescaped(layer: _Layer) -> _Layer:
+    """The layer with its escapes decoded, character by character traced back."""
+    text = layer.text
     out, starts, at = [], [], 0
     for m in _ESCAPE.finditer(text):
         out.append(text[at : m.start()])
@@ -77,7 +76,7 @@ def _unescaped(layer: _Layer, part: re.Match) -> _Layer:
     starts += range(at, len(text) + 1)
     if layer.whole:
         return _Layer("".join(out), whole=layer.whole)
-    return _Layer("".join(out), [layer.original(base + s, base + s)[0] for s in starts])
+    return _Layer("".join(out), [layer.starts[s] for s in starts] if layer.starts else starts)
 
 
 def _plain_text(data: bytes) -> str | None:
@@ -96,10 +95,8 @@ def _plain_text(data: bytes) -> str | None:
 
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
     text = layer.text
-    if "%" in text or "\\" in text:
-        for m in _CHUNK.finditer(text):
-            if ("%" in m[0] or "\\" in m[0]) and _ESCAPE.search(m[0]):
-                yield _unescaped(layer, m)
+    if ("%" in text or "\\" in text) and _ESCAPE.search(text):
+        yield _unescaped(layer)
     for m in _BASE64.finditer(text):
         part = m[0].rstrip("=")
         try:
