@@ -62,6 +62,26 @@ def test_escapes_are_decoded_together_with_the_text_around_them():
     assert secrets(twice) == [(0, "assign", twice.index(" and"))]
 
 
+def test_decoded_text_is_read_whatever_it_holds():
+    secret = "password = correct-horse-battery"
+    french = f"\ufeffVoilà\u00a0: le mot de passe\u200b\f\0 {secret} été"
+    noise = random.Random(4).randbytes(300).hex(" ")
+    wrap = lambda data, width=76: re.sub(f"(.{{{width}}})", r"\1\n", base64.b64encode(data).decode())
+    layers = {
+        "french": base64.b64encode(french.encode()).decode(),
+        "latin-1": base64.b64encode(f"été {secret}".encode("latin-1")).decode(),
+        "utf-16": base64.b64encode(french.encode("utf-16")).decode(),
+        "packed twice": base64.b64encode(gzip.compress(gzip.compress(french.encode()))).decode(),
+        "wrapped": wrap(f"{'x ' * 20}{secret}{' y' * 40}".encode()),
+        "wrapped and packed": wrap(gzip.compress(f"{noise} {secret}".encode())),
+        "wrapped in JSON": wrap(gzip.compress(f"{noise} {secret}".encode()), 64).replace("\n", "\\n"),
+    }
+    for name, hidden in layers.items():
+        for text in (f"before\n{hidden}\nafter that", f"data: {hidden} after"):
+            at = text.index(hidden)
+            assert any(at <= start < end <= at + len(hidden) + 6 for start, kind, end in secrets(text) if kind == "assign"), name
+
+
 def test_ordinary_text_has_no_secrets():
     assert secrets("100% of ordinary%20words, C:\\users\\x41 and internationalisation") == []
     assert direct_secrets("the secret: short") == []

@@ -2,8 +2,8 @@
 
 A worklist holds the text and everything decoded from it. Each layer is
 scanned for secrets and for encoded parts -- percent and Unicode escapes,
-base64, and compressed data within base64 -- which join the worklist unless
-the same layer was seen before. So nested encodings are unwrapped until
+base64 (also wrapped over several lines), and compressed data within base64
+-- which join the worklist unless the same layer was seen before. So nested encodings are unwrapped until
 nothing new appears. Every layer knows which characters of the original text
 it came from, and findings are reported there.
 """
@@ -11,11 +11,11 @@ it came from, and findings are reported there.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +30,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A line may also break by an escape, as in JSON.
+_BREAK = re.compile(r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+")
+_WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)++")
+_STANDARD = str.maketrans("-_", "+/")
 
 
 @dataclass(frozen=True)
@@ -79,32 +83,56 @@ def _unescaped(layer: _Layer) -> _Layer:
     return _Layer("".join(out), [layer.starts[s] for s in starts] if layer.starts else starts)
 
 
-def _plain_text(data: bytes) -> str | None:
-    """Decoded data as text, unpacked if it is compressed; None if it isn't text."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            data = zlib.decompressobj(47).decompress(data)
-        except zlib.error:
-            pass
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _texts(data: bytes) -> Iterator[str]:
+    """Decoded data as text, and what it unpacks to, however often it is compressed."""
+    work, seen = [data], set()
+    while work:
+        data = work.pop()
+        if not data or data in seen:
+            continue
+        seen.add(data)
+        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+            unpacking = zlib.decompressobj(47)
+            try:
+                work += [unpacking.decompress(data), unpacking.unused_data]
+            except zlib.error:
+                pass
+        yield data.decode("utf-8", "replace")
+        if b"\0" in data:
+            for wide in ("utf-16-le", "utf-16-be", "utf-32-le", "utf-32-be"):
+                yield data.decode(wide, "replace")
+
+
+def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 over several lines, joined, with its start and end.
+
+    All lines but the first and the last are equally long. Words on lines of
+    their own look alike, so blocks are given with and without the line before.
+    """
+    for m in _WRAPPED.finditer(text):
+        edges = [m.start(), *(i for b in _BREAK.finditer(text, *m.span()) for i in b.span()), m.end()]
+        lines = list(zip(edges[::2], edges[1::2], strict=True))
+        at = 0
+        for width, group in groupby(lines, lambda line: line[1] - line[0]):
+            first, at = at, at + len(list(group))
+            last = at + (at < len(lines) and lines[at][1] - lines[at][0] < width)
+            for begin in {first, max(first - 1, 0)}:
+                if width >= 16 and last - begin > 1:
+                    part = lines[begin:last]
+                    yield "".join(text[i:j] for i, j in part), part[0][0], part[-1][1]
 
 
 def _decoded(layer: _Layer) -> Iterator[_Layer]:
     text = layer.text
     if ("%" in text or "\\" in text) and _ESCAPE.search(text):
         yield _unescaped(layer)
-    for m in _BASE64.finditer(text):
-        part = m[0].rstrip("=")
-        try:
-            data = base64.b64decode(part + "=" * (-len(part) % 4), altchars=b"-_" if "-" in part or "_" in part else None, validate=True)
-        except binascii.Error:
-            continue
-        if (inner := _plain_text(data)) is not None:
-            yield _Layer(inner, whole=layer.original(m.start(), m.end()))
+    single = ((m[0].rstrip("="), m.start(), m.end()) for m in _BASE64.finditer(text))
+    for part, start, end in chain(single, _wrapped(text)):
+        # One character too many can't be part of the data.
+        part = part[: len(part) - (len(part) % 4 == 1)].translate(_STANDARD)
+        place = layer.original(start, end)
+        for inner in _texts(base64.b64decode(part + "=" * (-len(part) % 4))):
+            yield _Layer(inner, whole=place)
 
 
 def secrets(text: str) -> list[tuple[int, str, int]]:
