@@ -70,6 +70,22 @@ def test_words_that_give_a_value_away_are_found_near_it(spark):
     assert got[900][0] == "copied text with Quirrel and [EMAIL] inside"
 
 
+def test_revealing_words_go_everywhere_in_texts_with_the_value(spark):
+    far = "nothing else to say in this letter " * 4
+    signature = "with kind regards from the northern office of Zanderhoven, reached under zan@mail.example"
+    rows = [(i, f"Zanderhoven wrote {i} {far}{signature}") for i in range(8)]
+    rows += [(100 + i, f"{far} with kind regards from the northern office, reached under {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
+    for i in range(8):
+        text = rows[i][1]
+        places = [m.start() for m in re.finditer("Zanderhoven", text)]
+        assert len(places) == 2 and {t["start"] for t in got[i]["term_spans"] if t["value"] == "zanderhoven"} == set(places)
+        assert all(text[t["start"] : t["end"]].lower() == t["value"] for t in got[i]["term_spans"])
+        assert not any(t["value"] in ("northern", "letter") for t in got[i]["term_spans"])
+    assert not any(got[i]["term_spans"] for i in range(100, 500))
+
+
 def test_overlapping_spans_hide_all_their_characters(spark):
     text = "call +1 4111 1111 1111 1111 now, 1.2.3.4"
     spans = [(5, 20, "phone"), (8, 27, "card"), (9, 12, "ip"), (33, 40, "ip")]

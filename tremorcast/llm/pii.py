@@ -1,14 +1,14 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers. Words that stand near such a value may still identify its owner.
+numbers. Words in the same text as such a value may still identify its owner.
 How much they reveal is estimated from the whole corpus: if the value is
 rare in general but common among the texts that use the word, the word
 gives away most of the value's information content. Such words are
 generalised, or removed when they reveal nearly everything.
 
-Everything runs as DataFrame functions. Only short context rows travel
-between tasks, never texts.
+Everything runs as DataFrame functions. Values, words and counts travel
+between tasks; texts only where too many rows hold revealing words.
 """
 
 from __future__ import annotations
@@ -28,13 +28,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_WORD = r"(?<=[^\p{L}])\p{L}{3,}+(?=[^\p{L}])"
-CONTEXT_CHARS = 48
-# Contexts in which a word must stand beside a value before it can count as revealing it.
-MIN_CONTEXTS = 3
+_WORD = r"\p{L}{3,}+"
+# Different texts that must hold a word and a value before the word can count as revealing it.
+MIN_TEXTS = 3
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.9
-# Spans of revealing words to join in memory (about 100 MB); beyond that texts are shuffled to them.
+# Rows to join in memory (about 100 MB); beyond that texts are shuffled to them.
 BROADCAST_ROWS = 500_000
 _BLOCK = 128
 
@@ -115,74 +114,77 @@ def _with_spans(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spans", F.concat(*found)).drop(*temporary)
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """One row per word near a protected value: row_key, entity, context, term, start, end."""
-    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-    # A filter on the spans themselves would find them a second time, so it follows the explosion.
-    mentions = found.select("row_key", "spans", padded.alias("padded"), F.explode_outer("spans").alias("span"))
-    mentions = mentions.where(F.col("span").isNotNull())
-    # In the padded text, positions are one higher; windows keep one character beyond either side.
-    first = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0))
-    windows = F.array(
-        F.struct(first.alias("from"), F.substring("padded", first + 1, F.col("span.start") + 1 - first).alias("part")),
-        F.struct(F.col("span.end").alias("from"), F.substring("padded", F.col("span.end") + 2, F.lit(CONTEXT_CHARS)).alias("part")),
-    )
-    sides = mentions.select(
-        "row_key", "spans", F.lower("span.value").alias("entity"), F.posexplode(windows).alias("side", "window")
-    )
-    # A space closes the side towards the value, where no word can go on.
-    part = F.when(F.col("side") == 0, F.concat("window.part", F.lit(" "))).otherwise(F.concat(F.lit(" "), "window.part"))
-    sides = sides.select("row_key", "spans", "entity", part.alias("part"), (F.col("window.from") - 1).alias("offset"))
-    sides = sides.withColumn("words", F.regexp_extract_all("part", F.lit(_WORD), F.lit(0)))
-    sides = sides.withColumn("gaps", F.split("part", _WORD, -1))
-    place = F.transform(
-        "words",
-        lambda word, i: F.struct(
-            F.lower(word).alias("term"),
-            (
-                F.col("offset")
-                + F.length(F.array_join(F.slice("gaps", 1, i + 1), ""))
-                + F.length(F.array_join(F.slice("words", 1, i), ""))
-            ).alias("start"),
-            F.length(word).alias("size"),
-        ),
-    )
-    words = sides.select("row_key", "spans", "entity", F.xxhash64("part").alias("context"), F.explode_outer(place).alias("word"))
-    words = words.where(F.col("word").isNotNull())
-    words = words.select(
-        "row_key", "spans", "entity", "context", "word.term", "word.start", (F.col("word.start") + F.col("word.size")).alias("end")
-    )
-    apart = F.forall("spans", lambda s: (s["end"] <= F.col("start")) | (s["start"] >= F.col("end")))
-    return words.where(apart).drop("spans")
+def _small(rows: DataFrame) -> DataFrame:
+    """The checkpointed rows, marked to be joined in memory if they are few."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
-def revealing_terms(contexts: DataFrame, rows: DataFrame) -> DataFrame:
-    """How much each word reveals of each value beside it: entity, term, disclosure, action.
+def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How much each word reveals of each value: entity, term, disclosure, action; and the values of each row_key.
 
     With P(value) the share of all texts that hold the value and
     P(value | word) that among texts with the word, the disclosure is
     1 - log P(value | word) / log P(value): 0 if the word tells nothing, 1 if
-    it always comes with the value. Copies of one context count once.
+    it always comes with the value. Copies of one text count once.
     """
-    pairs = contexts.groupBy("entity", "term", "context").agg(F.lit(1).alias("one"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("one").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    pairs = pairs.checkpoint()
-    if pairs.isEmpty():
-        return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"), F.lit("").alias("action"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
-    texts = rows.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    holding = contexts.select("entity", "row_key").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("holding"))
-    total = rows.count()
+    rows = rows.select("row_key", "text", F.xxhash64("text").alias("text_key"))
+    copies = rows.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    total = copies.count()
+    # Each of n copies counts as 1/n, so sums of shares are numbers of different texts.
+    rows = rows.join(_small(copies.where("copies > 1").checkpoint()), "text_key", "left")
+    rows = rows.select("row_key", "text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    different = F.round(F.sum("share"))
+
+    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    # A filter on the spans themselves would find them a second time, so it follows the explosion.
+    mentions = _with_spans(rows).select("row_key", "share", F.explode_outer(entities).alias("entity"))
+    mentions = mentions.where(F.col("entity").isNotNull()).checkpoint()
+    holding = mentions.groupBy("entity").agg(different.alias("holding")).where(F.col("holding") >= MIN_TEXTS).checkpoint()
+    held = mentions.join(_small(holding), "entity").groupBy("row_key").agg(F.collect_set("entity").alias("entities")).checkpoint()
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    beside = rows.join(_small(held), "row_key").select("share", "entities", F.explode(words).alias("term"))
+    pairs = beside.select("share", "term", F.explode("entities").alias("entity")).groupBy("entity", "term")
+    pairs = pairs.agg(different.alias("together")).where(F.col("together") >= MIN_TEXTS).checkpoint()
+    texts = rows.select("share", F.explode(words).alias("term")).groupBy("term").agg(different.alias("texts"))
     known = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
-    general = F.least(F.col("holding") / F.lit(total), F.lit(1.0))
+    general = F.least(F.col("holding") / F.lit(max(total, 1)), F.lit(1.0))
     disclosure = F.when(general < 1, 1 - F.log(known) / F.log(general)).otherwise(0.0)
     action = F.when(disclosure >= REMOVE_FROM, "remove").otherwise("generalise")
-    return (
+    terms = (
         pairs.join(texts, "term")
         .join(holding, "entity")
         .select("entity", "term", disclosure.alias("disclosure"), action.alias("action"))
         .where(F.col("disclosure") >= GENERALISE_FROM)
     )
+    return terms, held
+
+
+def _with_term_spans(found: DataFrame) -> DataFrame:
+    """Add ``term_spans``: every place of the words in the map ``actions`` that is outside ``spans``."""
+    none = F.array().cast("array<string>")
+    found = found.withColumn("_w", F.when(F.col("actions").isNotNull(), F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))).otherwise(none))
+    found = found.withColumn("_g", F.when(F.size("_w") > 0, F.split("text", _WORD, -1)).otherwise(none))
+    steps = F.zip_with(
+        F.slice("_g", 1, F.size("_w")),
+        "_w",
+        lambda gap, word: F.struct(F.length(gap).alias("gap"), F.length(word).alias("size"), F.lower(word).alias("term")),
+    )
+    found = found.withColumn("_s", steps)
+    found = found.withColumn("_l", F.transform("_s", lambda s: (s["gap"] + s["size"]).cast("long")))
+    found = found.withColumn("_b", _scan(F.col("_l"), F.lit(0), lambda total, x: total + x))
+    places = F.transform(
+        F.arrays_zip(F.col("_b").alias("b"), F.col("_s").alias("s")),
+        lambda x: F.struct(
+            F.concat(F.lit("term_"), F.try_element_at("actions", x["s"]["term"])).alias("kind"),
+            (x["b"] + x["s"]["gap"]).alias("start"),
+            (x["b"] + x["s"]["gap"] + x["s"]["size"]).alias("end"),
+            x["s"]["term"].alias("value"),
+        ),
+    )
+    found = found.withColumn("_p", F.filter(places, lambda p: p["kind"].isNotNull()))
+    apart = lambda p: F.forall("spans", lambda s: (s["end"] <= p["start"]) | (s["start"] >= p["end"]))
+    return found.withColumn("term_spans", F.filter("_p", apart)).drop("_w", "_g", "_s", "_l", "_b", "_p")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -192,7 +194,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``spans`` and ``term_spans``, arrays of kind, start, end (in code points,
     end exclusive) and value. Kinds are email, ip, card and phone, in that
     order and then by start; ``term_spans`` hold the kinds term_generalise
-    and term_remove. Null and empty texts have no spans. Repeated rows and
+    and term_remove, at every place of a revealing word in a text with the
+    value. Null and empty texts have no spans. Repeated rows and
     null ids are treated like any other row. Columns not named are ignored.
     """
     shared_root(docs.sparkSession)
@@ -201,15 +204,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    contexts = _contexts(_with_spans(rows.select("row_key", "text"))).checkpoint()
-    terms = revealing_terms(contexts, rows)
-    span = F.struct(F.concat(F.lit("term_"), "action").alias("kind"), "start", "end", F.col("term").alias("value"))
-    added = contexts.join(terms, ["entity", "term"]).groupBy("row_key").agg(F.array_sort(F.collect_set(span)).alias("term_spans"))
-    added = added.checkpoint()
-    few = added.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    found = _with_spans(rows).join(F.broadcast(added) if few else added, "row_key", "left")
-    none = F.array().cast(added.schema["term_spans"].dataType)
-    return found.select("kept_columns", "doc_id", "text", "spans", F.coalesce("term_spans", none).alias("term_spans"))
+    terms, held = revealing_terms(rows)
+    actions = held.select("row_key", F.explode("entities").alias("entity")).join(terms, "entity")
+    # A word that reveals several values is treated as the most revealed one asks for.
+    actions = actions.groupBy("row_key", "term").agg(F.max("action").alias("action"))
+    actions = actions.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "action"))).alias("actions"))
+    found = _with_term_spans(_with_spans(rows).join(_small(actions.checkpoint()), "row_key", "left"))
+    return found.select("kept_columns", "doc_id", "text", "spans", "term_spans")
 
 
 def sanitised(text: Column, spans: Column) -> Column:
