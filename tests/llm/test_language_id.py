@@ -34,3 +34,11 @@ def test_odd_rows(spark):
     assert identify_languages(docs.limit(0), model).count() == 0
     nothing = fit_language_model(docs.limit(0))
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_a_text_copied_often_does_not_hide_its_language(spark):
+    rows = [(f"the quick brown fox and the lazy dog {'again ' * (i % 7)}{i}", "en") for i in range(60)]
+    rows += [(f"der schnelle braune fuchs und der faule hund {'wieder ' * (i % 7)}{i}", "de") for i in range(60)]
+    copied = spark.range(30_000).select(F.lit("ein oft kopierter text").alias("text"), F.lit("de").alias("lang"))
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string").union(copied), sample_texts=20)
+    assert set(model.languages) == {"de", "en"}

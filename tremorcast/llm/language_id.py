@@ -86,7 +86,7 @@ def fit_language_model(
     """Learn the languages of labelled texts.
 
     N-gram document frequencies cover all rows; centroids come from about
-    ``sample_texts`` texts of each language. Rows with a null language or
+    ``sample_texts`` different texts of each language, or all it has. Rows with a null language or
     text, and texts without a letter, teach nothing.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -121,10 +121,11 @@ def fit_language_model(
         floor = float((vectors @ centres.T).max(axis=1).min())
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres.astype(np.float32)), "floor": floor})
 
+    # Equal texts are sampled together, so the share of each language follows from its different texts.
+    different = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
     steps = 1 << 30
-    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, steps * sample_texts // n))])
+    limits = F.create_map(*[F.lit(x) for lang, n in different for x in (lang, max(1, steps * sample_texts // n))])
     sampled = rows.where((F.pmod(F.xxhash64("text"), F.lit(steps)) < limits[F.col("lang")]))
-    # Equal texts are sampled together, so they are reduced to one first.
     sampled = sampled.dropDuplicates(["lang", "text"])
     learned = sampled.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, floor double").collect()
     if not learned:
