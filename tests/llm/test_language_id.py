@@ -42,3 +42,12 @@ def test_a_text_copied_often_does_not_hide_its_language(spark):
     copied = spark.range(30_000).select(F.lit("ein oft kopierter text").alias("text"), F.lit("de").alias("lang"))
     model = fit_language_model(spark.createDataFrame(rows, "text string, lang string").union(copied), sample_texts=20)
     assert set(model.languages) == {"de", "en"}
+
+
+def test_a_language_that_was_not_learned_is_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where(F.length("text") > 300)
+    for foreign in ("de", "en"):
+        model = fit_language_model(docs.where(F.col("lang") != foreign))
+        found = identify_languages(docs.where(F.col("lang") == foreign), model)
+        total, rejected = found.agg(F.count(F.lit(1)), F.sum(F.col("rejected").cast("int"))).first()
+        assert total > 50 and rejected / total > 0.95, foreign

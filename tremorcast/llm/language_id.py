@@ -4,8 +4,9 @@ A text becomes a TF-IDF vector of its letter pairs and triples. Each
 language has several centroids, found by clustering a bounded sample of
 labelled texts, so different kinds of text each have one nearby. The
 prediction is the language of the most similar centroid by cosine. Texts
-that are much farther from it than any sampled text of that language are
-rejected: they are probably in none of the learned languages.
+that are much farther from it than nearly all sampled texts of that language
+and a similar length are rejected: they are probably in none of the learned
+languages.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ WIDTH = 8192
 # About this many labelled texts of each language are clustered.
 SAMPLE_TEXTS = 400
 CENTROIDS = 4
-# A text is rejected below this share of the lowest similarity in its language's sample. Short texts of a
-# few words are far from every centroid, so the share is small.
-REJECT_BELOW = 0.2
+# A text is rejected below this share of the similarity that all but FLOOR_QUANTILE of its language's sampled
+# texts of similar length reach. Sampled texts are a little nearer to the centroids than others.
+REJECT_BELOW = 0.7
+FLOOR_QUANTILE = 0.01
+# Lengths are told apart by powers of two of the number of n-grams.
+_LENGTHS = 20
 _BATCH = 256
 _SPACE = 32
 
@@ -80,6 +84,24 @@ def _cluster(vectors: np.ndarray, centroids: int) -> np.ndarray:
     return centres
 
 
+def _lengths(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int).clip(0, _LENGTHS - 1)
+
+
+def _floors(texts: list[str], idf: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The similarity that nearly all texts of each length reach; beginnings of the texts stand for short ones."""
+    lengths, similar = [], []
+    for size in [None, *(1 << k for k in range(1, 12))]:
+        counts = np.stack([ngram_counts(text[:size]) for text in texts if size is None or len(text) > size] or [np.zeros(WIDTH, np.float32)])
+        counts = counts[counts.any(axis=1)]
+        lengths.append(_lengths(counts))
+        similar.append((_vectors(counts, idf) @ centres.T).max(axis=1))
+    length, similarity = np.concatenate(lengths), np.concatenate(similar)
+    present = np.unique(length)
+    lowest = [np.quantile(similarity[length == k], FLOOR_QUANTILE) for k in present]
+    return np.interp(np.arange(_LENGTHS), present, lowest)
+
+
 def fit_language_model(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS
 ) -> LanguageModel:
@@ -108,7 +130,7 @@ def fit_language_model(
     found = counted.collect()
     sizes = {r["lang"]: r["texts"] for r in found if r["lang"] is not None}
     if not sizes:
-        return LanguageModel(np.zeros(WIDTH, np.float32), [], np.zeros((0, WIDTH), np.float32), np.zeros(0))
+        return LanguageModel(np.zeros(WIDTH, np.float32), [], np.zeros((0, WIDTH), np.float32), np.zeros((0, _LENGTHS)))
     texts = np.zeros(WIDTH)
     for r in found:
         if r["lang"] is None:
@@ -118,8 +140,8 @@ def fit_language_model(
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         vectors = _vectors(np.stack([ngram_counts(text) for text in group["text"]]), idf)
         centres = _cluster(vectors, CENTROIDS)
-        floor = float((vectors @ centres.T).max(axis=1).min())
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres.astype(np.float32)), "floor": floor})
+        floors = _floors(group["text"].tolist(), idf, centres)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres.astype(np.float32)), "floors": [floors] * len(centres)})
 
     # Equal texts are sampled together, so the share of each language follows from its different texts.
     different = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
@@ -127,12 +149,12 @@ def fit_language_model(
     limits = F.create_map(*[F.lit(x) for lang, n in different for x in (lang, max(1, steps * sample_texts // n))])
     sampled = rows.where((F.pmod(F.xxhash64("text"), F.lit(steps)) < limits[F.col("lang")]))
     sampled = sampled.dropDuplicates(["lang", "text"])
-    learned = sampled.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, floor double").collect()
+    learned = sampled.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, floors array<double>").collect()
     if not learned:
         return fit_language_model(labelled, text_col, lang_col, 10 * sample_texts)
     learned.sort(key=lambda r: r["lang"])
     return LanguageModel(
-        idf, [r["lang"] for r in learned], np.array([r["centroid"] for r in learned], np.float32), np.array([r["floor"] for r in learned])
+        idf, [r["lang"] for r in learned], np.array([r["centroid"] for r in learned], np.float32), np.array([r["floors"] for r in learned])
     )
 
 
@@ -161,7 +183,7 @@ def _predict(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({
         "lang": np.where(unknown, UNKNOWN, np.array(model.languages, dtype=object)[best]),
         "score": score,
-        "rejected": unknown | (score < REJECT_BELOW * model.floors[best]),
+        "rejected": unknown | (score < REJECT_BELOW * model.floors[best, _lengths(counts)]),
     })
 
 
