@@ -12,7 +12,7 @@ from tremorcast.llm import bpe, packing
 
 ODD_TEXTS = [
     None, "", "   \n\t", "Hello  World's\n\n123 don't", "Σας ΣΑΣ İstanbul ﬁx é",
-    "<|endoftext|>x <|STARTOFTEXT|> a\x1cb \x00", "日本語のテキスト 🎉🎉", "x" * 5000, "word " * 3000, "Hello  World's\n\n123 don't",
+    "<|endoftext|>x <|STARTOFTEXT|> a\x1cb \x00", "日本語のテキスト 🎉🎉", "\u0130\u0327", "x" * 5000, "word " * 3000, "Hello  World's\n\n123 don't",
 ]
 
 

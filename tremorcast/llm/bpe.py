@@ -41,14 +41,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spare = iter(range(256, 512))
     return [chr(b) if b in own else chr(next(spare)) for b in range(256)]
 
 
-class _Recent(dict):
+class Recent(dict):
     """A bounded mapping that computes missing values and forgets those not asked for lately."""
 
     def __init__(self, compute: Callable[[str], bytes]):
@@ -86,7 +86,7 @@ class BytePairEncoder:
         self.tokens = [""] * size
         for token, number in {**vocabulary, **special}.items():
             self.tokens[number] = token
-        characters = self.byte_characters = _byte_characters()
+        characters = self.byte_characters = byte_characters()
         self._inner = [vocabulary[c] for c in characters]
         self._last = [vocabulary[c + suffix] for c in characters]
         self._merges = {
@@ -96,7 +96,9 @@ class BytePairEncoder:
         self._special = {token: np.uint32(number).tobytes() for token, number in special.items()}
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         self._word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._ids = _Recent(self._encode_chunk)
+        self._ids = Recent(self._encode_chunk)
+        # Words are in their final form; normalising them again could change them.
+        self._words = Recent(self._encode_word)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one normalised word."""
@@ -145,8 +147,11 @@ class BytePairEncoder:
         else:
             words = self._split(chunk)
         if words == [chunk]:
-            return array("I", self.merge(chunk)).tobytes()
-        return b"".join(map(self._ids.__getitem__, words))
+            return self._encode_word(chunk)
+        return b"".join(map(self._words.__getitem__, words))
+
+    def _encode_word(self, word: str) -> bytes:
+        return array("I", self.merge(word)).tobytes()
 
     def _split(self, chunk: str) -> list[str]:
         # Lower case is taken letter by letter, so a final capital sigma has no form of its own.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ from tremorcast.llm import (
     bpe,
     embedding_dedup,
     exact_dedup,
+    filter_audit,
     language_id,
     line_dedup,
     packing,
     pii,
     secret_scan,
     simhash,
+    token_counts,
     warc,
 )
+from tremorcast.sources.storage import job_dir
 from tremorcast.sources.tables import table_path
 
 
@@ -99,3 +104,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups within 4 bits."""
     found = simhash.near_duplicates(_read(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, max_tokens: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's input.
+
+    Counts are kept for the next run over the same folder.
+    """
+    found = token_counts.count_tokens(
+        _read(spark, data_dir, "documents"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+        job_dir(spark, data_dir, "token-counts"),
+    )
+    return found.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every possible order."""
+    failures = filter_audit.filter_failures(_read(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(failures, _read(spark, data_dir, "labels"))

@@ -42,3 +42,21 @@ def map_texts(
             yield pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*kept, *made.names])
 
     return rows.mapInArrow(run, schema)
+
+
+# A key is common if it holds over a thousandth of all rows, so there are fewer than a thousand such keys.
+_COMMON_SHARE = 1000
+
+
+def join_unevenly_used(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` LEFT JOIN ``values`` (one row per key) when a few keys may hold most rows.
+
+    Values of the most common keys are looked up in memory, where their rows
+    are; the others are joined by a shuffle. ``rows`` is read several times,
+    so it should be checkpointed or stored. Its key is never null.
+    """
+    total = rows.count()
+    common = rows.groupBy(key).count().where(F.col("count") * _COMMON_SHARE > total).select(key).checkpoint()
+    looked_up = rows.join(F.broadcast(common.join(values, key, "left")), key)
+    shuffled = rows.join(F.broadcast(common), key, "left_anti").join(values, key, "left")
+    return looked_up.unionByName(shuffled)
