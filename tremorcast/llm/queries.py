@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.llm import (
+    alignment,
     bpe,
     embedding_dedup,
     exact_dedup,
@@ -123,3 +124,10 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each source in every possible order."""
     failures = filter_audit.filter_failures(_read(spark, data_dir, "documents"))
     return filter_audit.audit_filters(failures, _read(spark, data_dir, "labels"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary line up on every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokens(_read(spark, data_dir, "documents"), *paths)
