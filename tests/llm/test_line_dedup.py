@@ -32,25 +32,44 @@ def test_repeated_passages_stay_only_where_they_occur_first(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_most_of_short_passages_is_found_and_no_line_is_lost(spark):
+def _brute_force(texts):
+    """Each text without the lines of runs of over 50 words that stood earlier, line by line."""
+    split = [text.split("\n") for text in texts]
+    size = lambda lines: sum(len(x.split()) for x in lines)
+    runs = [(i, a, b) for i, lines in enumerate(split) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+    runs = [(i, a, b) for i, a, b in runs if split[i][a].strip() and split[i][b - 1].strip() and size(split[i][a:b]) > 50]
+    first, gone = {}, set()
+    for i, a, b in sorted(runs):
+        earlier = first.setdefault("\n".join(split[i][a:b]), (i, a, b))
+        if earlier != (i, a, b) and not (earlier[0] == i and a < earlier[2]):
+            gone.update((i, k) for k in range(a, b))
+    return [[x for k, x in enumerate(lines) if (i, k) not in gone] for i, lines in enumerate(split)]
+
+
+def test_exactly_the_repeated_runs_of_over_50_words_go(spark):
     rng = random.Random(3)
-    line = lambda: " ".join("".join(rng.choices("abcde", k=6)) for _ in range(9))
-    passages = [[line() for _ in range(12)] for _ in range(40)]
-    rows = []
-    for i in range(120):
-        body = [line(), *passages[i % 40], line(), *passages[(i * 7) % 40][2:], line()]
-        rows.append((i, "\n".join(body)))
-    result = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    left = [x for r in result for x in r["text"].split("\n")]
-    before = [x for _, text in rows for x in text.split("\n")]
-    assert set(left) == set(before)
-    repeated = len(before) - len(set(before))
-    assert len(before) - len(left) == repeated
+    line = lambda: " ".join("".join(rng.choices("abcde", k=6)) for _ in range(rng.choice([0, 1, 5, 9, 20, 49, 50, 51, 70])))
+    pool = [[line() for _ in range(rng.randint(1, 9))] for _ in range(25)]
+    texts = ["\n".join(x for _ in range(rng.randint(1, 4)) for x in [*rng.choice(pool), line()]) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    want = _brute_force(texts)
+    assert sum(map(len, want)) < 0.8 * sum(len(t.split("\n")) for t in texts)
+    for i, lines in enumerate(want):
+        assert [x for x in got[i].split("\n") if x.strip()] == [x for x in lines if x.strip()]
+
+
+def test_short_lines_of_code_and_lists_stay(spark):
+    first = "def root(r):\n    if r < 0:\n        return None\n    return r ** 0.5\n"
+    second = "def inverse(r):\n    if r < 0:\n        return None\n    return 1 / (r + 1)\n"
+    rows = [(1, first), (2, second), (3, "- bread\n- milk\n- tea"), (4, "- bread\n- milk\n- tea")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == rows
 
 
 def test_chunks_lie_in_their_text_and_do_not_depend_on_its_position():
     rng = random.Random(1)
-    lines = [f"line {rng.random()}" for _ in range(60)]
+    lines = [f"line {rng.random()} " + "word " * rng.randint(0, 30) for _ in range(60)]
     text = "\n".join(lines)
     shifted = "new\nstart\n" + text
     assert {c[0] for c in line_chunks(text)} <= {c[0] for c in line_chunks(shifted)}
@@ -65,8 +84,8 @@ def test_short_passages_go_whole_from_otherwise_different_texts(spark):
     passages = [[x and f"{i} {x}" for x in p] for i, p in enumerate(passages)]
     own = {i: ([line(9)], [line(9)]) for i in range(60)}
     rows = [(i, "\n".join([*own[i][0], *passages[i % 30], *own[i][1]])) for i in range(60)]
-    rows += [(100, "\n".join(["again"] * 6)), (101, passages[0][0])]
+    rows += [(100, "\n".join(["again"] * 120)), (101, passages[0][0])]
     got = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(got[i]["text"] == rows[i][1] for i in range(30))
     assert all(got[i]["text"] == "\n".join(own[i][0] + own[i][1]) for i in range(30, 60))
-    assert got[100]["text"].split() == ["again"] * 2 and got[101]["text"] == ""
+    assert got[100]["text"].split() == ["again"] * 51 and got[101]["text"] == ""

@@ -3,6 +3,8 @@
 import os
 import random
 
+import pytest
+
 import corpus_pipeline as pipeline
 
 
@@ -39,6 +41,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, scratch_dir):
     assert {r["doc_id"] for r in packed} == set(masked)
 
 
+@pytest.mark.parametrize("in_memory", [True, False])
+@pytest.mark.parametrize("stage", [pipeline.exact_copies, pipeline.near_copies])
+def test_repeated_and_missing_ids_lose_no_text(spark, monkeypatch, stage, in_memory):
+    if not in_memory:
+        monkeypatch.setattr(pipeline, "BROADCAST_IDS", 0)
+    same, unique, other = ("the same text again and again", "a text that stands nowhere else at all", "one more text without an id of its own")
+    rows = [(1, same, "a"), (2, same, "b"), (2, unique, "c"), (None, same, "d"), (None, other, "e"), (3, None, "f"), (4, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["key"] for r in kept.collect()) == ["a", "c", "e", "f"]
+
+
+def test_of_copies_without_an_id_one_stays(spark):
+    docs = spark.createDataFrame([(None, "x y"), (None, "x y"), (None, "x  y"), (None, "z")], "doc_id long, text string")
+    kept = pipeline.exact_copies(spark, docs, "").collect()
+    assert len(kept) == 2 and {r["text"].replace("  ", " ") for r in kept} == {"x y", "z"}
+
+
 def test_stages_accept_an_empty_table(spark):
     docs = _docs(spark).limit(0)
     for _, stage in pipeline.STAGES:

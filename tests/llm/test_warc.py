@@ -34,7 +34,7 @@ def test_every_page_comes_back_once(spark, split_bytes):
         _, url, html = texts[r["page_id"]]
         data = (html or "").encode()
         first = firsts[html or ""]
-        revisit = r["page_id"] is not None and r["page_id"] != first
+        revisit = r["page_id"] != first
         assert (r["record_type"], r["refers_to"]) == (("revisit", first) if revisit else ("response", None))
         assert r["payload_bytes"] == len(data)
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -43,6 +43,19 @@ def test_every_page_comes_back_once(spark, split_bytes):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("in_memory", [True, False])
+def test_a_repeated_id_loses_no_payload(spark, monkeypatch, in_memory):
+    if not in_memory:
+        monkeypatch.setattr(warc, "BROADCAST_ROWS", 0)
+    rows = [(1, "copied"), (7, "copied"), (7, "unique"), (None, "copied"), (None, "own"), (None, "own")]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string")
+    got = warc.archive_round_trip(pages).collect()
+    assert sorted((str(r["page_id"]), r["refers_to"], r["payload"]) for r in got if r["payload"]) == [
+        ("1", None, b"copied"), ("7", None, b"unique"), ("None", None, b"own"), ("None", None, b"own")
+    ]
+    assert sorted((str(r["page_id"]), r["refers_to"]) for r in got if not r["payload"]) == [("7", 1), ("None", 1)]
+
+
 def test_each_file_is_one_plain_gzip_stream_written_once(spark, scratch_dir):
     pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(40)], "page_id long, url string, html string")
     folder = f"file://{scratch_dir}/archives"

@@ -1,14 +1,17 @@
 """Removal of passages of lines that repeat across a corpus.
 
-A passage is two or more lines, or one line of many words. Every pair of
-neighbouring lines and every long line is looked up by its hash, so each
-repeated passage is found whole, whatever stands around it. Equal hashes are
-compared with their first place character by character, and all but the
-first are removed.
+A passage is a run of lines with over ``PASSAGE_WORDS`` words. Texts are cut
+into overlapping chunks whose bounds follow from the lines alone: one chunk
+starts at each line and ends where it has become a passage, and one ends at
+each line. So a repeated passage is cut alike whatever stands around it, and
+its chunks cover it from its first line to its last. A rolling hash over the
+line hashes finds chunks that occur again. Those are compared with their
+first place character by character, and all but the first are removed.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -17,29 +20,39 @@ from pyspark.sql import functions as F
 from tremorcast.llm.rows import map_texts
 from tremorcast.sources.storage import shared_root
 
-# A line of more words is a passage by itself.
-LINE_WORDS = 50
+# Shorter runs of lines stay: lists, code and headings repeat by nature.
+PASSAGE_WORDS = 50
 # Rows to look up in memory (about 50 MB); beyond that texts are shuffled to them.
 BROADCAST_ROWS = 500_000
 
+# The rolling hash weighs each line by a power of an odd number, which has an inverse among 64-bit numbers.
+_WEIGHT = 0x9E3779B97F4A7C15
+_INVERSE = pow(_WEIGHT, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
+
 
 def line_chunks(text: str) -> list[tuple[int, int, int]]:
-    """Hash, start and end of each long line and of each two neighbouring lines, blank ones between them included."""
-    out = []
-    place, before, before_long = 0, None, False
-    for line in text.split("\n"):
-        start, place = place, place + len(line) + 1
-        if not line or line.isspace():
-            continue
-        long = len(line) > 2 * LINE_WORDS and len(line.split(None, LINE_WORDS)) > LINE_WORDS
-        # Two long lines in direct succession are found one by one.
-        if before is not None and not (long and before_long and before[1] == start):
-            out.append((before[0], place))
-        if long:
-            out.append((start, place))
-        before, before_long = (start, place), long
-    # The line break that ends the text isn't there for the last chunk, so it isn't part of a hash.
-    return [(xxhash.xxh64_intdigest(text[i : j - 1]) - (1 << 63), i, min(j, len(text))) for i, j in sorted(out)]
+    """Rolling hash, start and end of every chunk of lines, in order."""
+    lines = text.split("\n")
+    sizes = np.array([len(line.split()) for line in lines])
+    words = np.cumsum([0, *sizes])
+    if words[-1] <= PASSAGE_WORDS:
+        return []
+    filled = np.flatnonzero(sizes)
+    ends = np.searchsorted(words, words[filled] + PASSAGE_WORDS, side="right")
+    starts = np.searchsorted(words, words[filled + 1] - PASSAGE_WORDS, side="left") - 1
+    onward, back = ends <= len(lines), starts >= 0
+    bounds = np.concatenate([np.stack([filled[onward], ends[onward]]), np.stack([starts[back], filled[back] + 1])], axis=1)
+    first, end = np.unique(bounds, axis=1)
+    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * _powers(_WEIGHT, len(lines)))])
+    rolled = (sums[end] - sums[first]) * _powers(_INVERSE, len(lines))[first]
+    places = np.cumsum([0, *(len(line) + 1 for line in lines)])
+    places[-1] -= 1
+    return list(zip(rolled.view(np.int64).tolist(), places[first].tolist(), places[end].tolist(), strict=True))
 
 
 def _united(spans: Column) -> Column:
@@ -58,10 +71,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """Texts without the passages of lines that an earlier row has too.
 
     One row per input row: ``doc_id``, ``text``, ``removed_passages`` (places
-    where something was removed) and ``removed_chars``. A passage is two or
-    more lines, or one of over ``LINE_WORDS`` words. Each two lines stay where
-    they occur first, by id and then by place, unless one of them belongs to
-    another repeated passage; every line is left somewhere. Rows repeated
+    where something was removed) and ``removed_chars``. A passage is a run of
+    lines with over ``PASSAGE_WORDS`` words. It stays where it occurs first,
+    by id and then by place, so every line is left somewhere. Rows repeated
     with their id are treated alike, and null ids come last. A null text
     stays null. An empty table gives an empty result; other columns are
     ignored.
@@ -69,7 +81,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     shared_root(spark)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    # Repeated ids are told apart by their text; 128 bits keep the rows of any corpus apart.
+    identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit("")))
+    rows = rows.withColumn("row_key", F.unhex(F.md5(identity)))
     fields = {"hash": pa.int64(), "start": pa.int64(), "end": pa.int64()}
     filled = rows.where("text is not null")
     places = map_texts(filled, fields, lambda: line_chunks)

@@ -86,24 +86,26 @@ def _parse(data: bytes) -> dict:
 
 
 def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload an earlier id has too.
+    """Pages whose payload a smaller id has too: ``page_id``, ``sha1`` of the payload, and ``refers_to``.
 
     ``pages`` has ``page_id`` and ``html``. Payloads below ``min_bytes``
-    never refer to others.
+    never refer to others. A page without an id refers to the smallest id
+    with its payload, if there is one.
     """
     payload = F.encode("html", "UTF-8")
-    sums = pages.where(F.col("page_id").isNotNull()).select("page_id", F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
+    sums = pages.select("page_id", F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
     sums = sums.where(F.col("size") >= min_bytes)
     firsts = sums.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = sums.join(firsts, "sha1").where(F.col("page_id") != F.col("refers_to"))
-    return again.select("page_id", "refers_to").distinct()
+    again = sums.join(firsts, "sha1").where("refers_to is not null and not page_id <=> refers_to")
+    return again.select("page_id", "sha1", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, html_col: str = "html") -> DataFrame:
     """Write one record per row of ``pages`` below ``folder`` and list the files.
 
     ``pages`` has ``page_id``, ``url`` and the payload; other columns are
-    ignored, and a null payload is empty. ``folder`` is a URI that every
+    ignored, and a null payload is empty. Rows repeated with their id are all
+    written in full or all as revisits. ``folder`` is a URI that every
     executor reaches through pyarrow. Each task writes a file of its own
     name and closes it before listing it, so files of failed attempts are
     never read. Returns ``path``, ``bytes`` and ``records``.
@@ -111,9 +113,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, html_col:
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col(html_col), F.lit("")).alias("html")
     )
-    again = revisits(rows, min_bytes).checkpoint()
+    again = revisits(rows, min_bytes).withColumnsRenamed({"page_id": "again_id", "sha1": "again_sha1"}).checkpoint()
     few = again.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    rows = rows.join(F.broadcast(again) if few else again, "page_id", "left")
+    # An id may be repeated with another payload, which is then a record of its own.
+    same = F.col("page_id").eqNullSafe(F.col("again_id")) & (F.sha1(F.encode("html", "UTF-8")) == F.col("again_sha1"))
+    rows = rows.join(F.broadcast(again) if few else again, same, "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
