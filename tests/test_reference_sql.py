@@ -6,9 +6,9 @@ import os
 import pytest
 
 from tests.reference import duckdb_rows, spark_rows
-from tremorcast.plans import events, history, requests
+from tremorcast.plans import events, history, requests, updates, verification
 from tremorcast.plans import cells as cell_plans
-from tremorcast.streaming import lookup_stream, panel_stream
+from tremorcast.streaming import lookup_stream, panel_stream, store_stream
 
 CASES = {
     "load_history_panel": (history.load_history_panel, history.LOAD_HISTORY_PANEL_SQL),
@@ -39,6 +39,9 @@ CASES = {
     "event_zone_state_mismatch": (events.event_zone_state_mismatch, events.EVENT_ZONE_STATE_MISMATCH_SQL),
     "ingest_quake_events": (events.ingest_quake_events, events.INGEST_QUAKE_EVENTS_SQL),
     "merge_event_batches": (events.merge_event_batches, events.MERGE_EVENT_BATCHES_SQL),
+    "assign_event_zones": (events.assign_event_zones, events.ASSIGN_EVENT_ZONES_SQL),
+    "merge_events_into_history": (updates.merge_events_into_history, updates.MERGE_EVENTS_INTO_HISTORY_SQL),
+    "verify_served_forecasts": (verification.verify_served_forecasts, verification.VERIFY_SERVED_FORECASTS_SQL),
     "pivot_cells": (cell_plans.pivot_cells, cell_plans.PIVOT_CELLS_SQL),
     "serving_keys_malformed": (cell_plans.serving_keys_malformed, cell_plans.SERVING_KEYS_MALFORMED_SQL),
     "decode_cells_fixed": (cell_plans.decode_cells_fixed, cell_plans.DECODE_CELLS_FIXED_SQL),
@@ -63,6 +66,7 @@ CASES = {
     "top_requested_keys": (requests.top_requested_keys, requests.TOP_REQUESTED_KEYS_SQL),
     "stream_monthly_panel": (panel_stream.stream_monthly_panel, panel_stream.STREAM_MONTHLY_PANEL_SQL),
     "request_counts_hourly": (lookup_stream.request_counts_hourly, lookup_stream.REQUEST_COUNTS_HOURLY_SQL),
+    "stream_serving_store": (store_stream.stream_serving_store, store_stream.STREAM_SERVING_STORE_SQL),
     "stream_lookup_reports": (lookup_stream.stream_lookup_reports, lookup_stream.STREAM_LOOKUP_REPORTS_SQL),
 }
 

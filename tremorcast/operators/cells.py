@@ -77,19 +77,20 @@ def fixed_measures() -> dict[str, Column]:
     }
 
 
-def decode_fixed(pivoted: DataFrame) -> DataFrame:
+def decode_fixed(pivoted: DataFrame, *kept: str) -> DataFrame:
     """Type each row with one fixed encoding per measure.
 
     Count: the signed big-endian integer of the first eight bytes (fewer
     bytes give null). Magnitude, label, probability: decimal text (empty
     gives 0; anything else gives null); a label must be a whole number in
     int range. ``decode_error`` flags a null measure. Absent cells are 0.
+    Columns named in ``kept`` follow unchanged.
     """
-    out = pivoted.select("rowkey", *[c.alias(n) for n, c in fixed_measures().items()])
+    out = pivoted.select("rowkey", *[c.alias(n) for n, c in fixed_measures().items()], *kept)
     error = F.lit(False)
     for n in ("quake_count", "max_mag", "label_quake_ge_4", "pred_prob_ge_4"):
         error = error | F.col(n).isNull()
-    return out.withColumn("decode_error", error)
+    return out.select("rowkey", *fixed_measures(), error.alias("decode_error"), *kept)
 
 
 def _java_trim(text: Column) -> Column:

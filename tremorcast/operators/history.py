@@ -44,6 +44,23 @@ def clean_history(panel: DataFrame) -> DataFrame:
     return panel.where(cond)
 
 
+def merge_event_panel(clean: DataFrame, event_panel: DataFrame) -> DataFrame:
+    """Cleaned history brought up to date with a panel built from events.
+
+    One row per (state, year, month) of either side, with ``from_events``.
+    The event panel's measures replace older ones, except where it knows no
+    finite magnitude: the forecast would drop such a row. Where history
+    repeats a key, the row with the greatest count stays, then magnitude,
+    then label. Merging the same events again changes nothing.
+    """
+    finite = F.col("max_mag").isNotNull() & ~F.isnan("max_mag") & (F.abs("max_mag") != float("inf"))
+    old = clean.select(*PANEL_COLUMNS, F.lit(False).alias("from_events"))
+    new = event_panel.where(finite).select(*PANEL_COLUMNS, F.lit(True).alias("from_events"))
+    newest = F.max(F.struct("from_events", "quake_count", "max_mag", "label_quake_ge_4")).alias("row")
+    merged = old.unionByName(new).groupBy("state", "year", "month").agg(newest)
+    return merged.select("state", "year", "month", "row.quake_count", "row.max_mag", "row.label_quake_ge_4", "row.from_events")
+
+
 def history_year_range(raw: DataFrame) -> DataFrame:
     """Smallest and largest non-null year, before cleaning."""
     return raw.agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"))

@@ -25,8 +25,8 @@ STATE_SCHEMA = T.StructType(SCHEMAS["quake_events"].fields + [T.StructField("em"
 
 
 def event_month(c: str = "event_time") -> F.Column:
-    """Partition value of an event: year * 100 + month of ``c``."""
-    return (F.year(c) * 100 + F.month(c)).alias("em")
+    """Partition value of an event: year * 100 + month of ``c``, 0 without a time."""
+    return F.coalesce(F.year(c) * 100 + F.month(c), F.lit(0)).alias("em")
 
 
 def read_state(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -7,11 +7,10 @@ zeros), the month and the year as plain numbers. Month and year enter
 linearly, so forecasts extend one log-odds trend shared by all entities and
 carry no seasonal cycle.
 
-Two splits exist. ``hash_split`` is reproducible and independent of
-partitioning: a row goes to training when the first eight hex digits of
-``md5(seed + '#' + rowkey)`` modulo 100 fall below the training share, so
-rows with equal keys always land together. ``random_split`` is Spark's
-seeded ``randomSplit``, whose result depends on partitioning.
+``hash_split`` is reproducible and independent of partitioning: a row goes
+to training when the first eight hex digits of ``md5(seed + '#' + rowkey)``
+modulo 100 fall below the training share, so rows with equal keys always
+land together.
 """
 
 from __future__ import annotations

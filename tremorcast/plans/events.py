@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorcast.operators import events as ev
+from tremorcast.operators import geo
 from tremorcast.plans import sql
 from tremorcast.operators.keyed_events import merge_rows, read_events
-from tremorcast.sources.storage import job_dir, path_exists
-from tremorcast.sources.tables import SCHEMAS, read_table
+from tremorcast.sources.storage import job_dir, path_exists, resumable_dir
+from tremorcast.sources.tables import SCHEMAS, read_table, table_path
 
 
 def latest_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,28 @@ WHERE e.st IS NULL OR e.st = '' OR e.st <> z.state
 """
 
 
+def assign_event_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone of every live event; events without one get the nearest zone
+    that covers their epicentre."""
+    return geo.assign_zones(read_table(spark, data_dir, "quake_events"), read_table(spark, data_dir, "seismic_zones"))
+
+
+ASSIGN_EVENT_ZONES_SQL = f"""
+WITH e AS ({sql.LIVE_EVENTS}),
+near AS (
+  SELECT event_id, z.zone_id, {sql.distance_km('latitude', 'longitude', 'center_lat', 'center_lon')} AS km
+  FROM e CROSS JOIN seismic_zones z
+  WHERE e.zone_id IS NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    AND {sql.distance_km('latitude', 'longitude', 'center_lat', 'center_lon')} <= radius_km
+),
+best AS (SELECT * FROM near QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY km, zone_id) = 1)
+SELECT e.event_id, coalesce(e.zone_id, best.zone_id) AS zone_id,
+       CASE WHEN e.zone_id IS NOT NULL THEN 'reported' WHEN best.zone_id IS NOT NULL THEN 'located' ELSE 'none' END AS method,
+       best.km AS distance_km
+FROM e LEFT JOIN best ON best.event_id = e.event_id
+"""
+
+
 def approx_magnitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: live events and approximate median and 90th-percentile
     magnitude."""
@@ -174,7 +197,7 @@ def _day_number(d: date) -> int:
 def merge_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed, one ingestion day after another, into an event
     table keyed by event id; returns the final table."""
-    table_dir = job_dir(spark, data_dir, "events", "merged")
+    table_dir = resumable_dir(spark, job_dir(spark, data_dir, "events", "merged"), table_path(data_dir, "quake_events"))
     return merge_daily_batches(read_table(spark, data_dir, "quake_events"), table_dir)
 
 
@@ -188,12 +211,14 @@ def merge_daily_batches(events: DataFrame, table_dir: str, days_per_merge: int |
     taken up again, as rows may have arrived since. Keeping the newest revision is associative, so consecutive days
     can be merged together (``days_per_merge``, default all pending days)
     with the same result as merging them one by one. Each batch is selected
-    with a range filter on ``ingested_at`` that reaches the scan.
+    with a range filter on ``ingested_at`` that reaches the scan. Rows without
+    an arrival time belong to no day and are merged first, in every run.
     """
     spark = events.sparkSession
-    days = [
-        r["d"] for r in events.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
-    ]
+    arrivals = events.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
+    days = [r["d"] for r in arrivals if r["d"] is not None]
+    if len(days) < len(arrivals):
+        merge_rows(events.where(F.col("ingested_at").isNull()), f"{table_dir}/table")
     progress = f"{table_dir}/progress"
     done = (
         spark.read.schema("n int").parquet(progress).agg(F.max("n")).first()[0]

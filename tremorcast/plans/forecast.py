@@ -153,7 +153,8 @@ def forecast_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Steps of the forecast on the reproducible hash split.
 
-def _hash_fit(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+def fit_on_hash_split(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """The state model fitted on the training rows, all cleaned history, and the test rows."""
     clean = cleaned_history(spark, data_dir)
     tagged = model.hash_split(clean, "state")
     train = tagged.where(F.col("split") == "train")
@@ -163,13 +164,13 @@ def _hash_fit(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFr
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the forecast model on the original feature scale."""
-    fitted, _, _ = _hash_fit(spark, data_dir)
+    fitted, _, _ = fit_on_hash_split(spark, data_dir)
     return spark.createDataFrame(model.model_coefficients(fitted), "feature string, coefficient double")
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, probability and class of every history and future row."""
-    fitted, clean, _ = _hash_fit(spark, data_dir)
+    fitted, clean, _ = fit_on_hash_split(spark, data_dir)
     max_year = history.last_history_year(clean)
     extended = future.extend_panel(clean, future.future_grid(clean, max_year, HORIZON_YEAR, "state"))
     scored = model.score(fitted, extended)
@@ -178,14 +179,14 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_test_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact test-split AUC of the fitted model's margin."""
-    fitted, _, test = _hash_fit(spark, data_dir)
+    fitted, _, test = fit_on_hash_split(spark, data_dir)
     return model.exact_auc(model.score(fitted, test), "margin", "label_quake_ge_4")
 
 
 def save_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forecast model, save it over any earlier one, and describe
     the saved model after loading it back."""
-    fitted, _, _ = _hash_fit(spark, data_dir)
+    fitted, _, _ = fit_on_hash_split(spark, data_dir)
     path = job_dir(spark, data_dir, "models", "state_forecast")
     fitted.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
@@ -306,7 +307,7 @@ def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) ->
     """Reliability of the fitted model on held-out rows: test rows grouped
     into equal-width bins of predicted probability, with the mean forecast
     and the observed share of positive months in each bin."""
-    fitted, _, test = _hash_fit(spark, data_dir)
+    fitted, _, test = fit_on_hash_split(spark, data_dir)
     scored = model.score(fitted, test)
     b = F.least(F.floor(F.col("pred_prob_ge_4") * bins), F.lit(bins - 1)).cast("int")
     return scored.groupBy(b.alias("bin")).agg(

@@ -22,6 +22,14 @@ def export_key(state: str, year: str, month: str) -> str:
     return f"({state} || '#' || CAST({year} AS VARCHAR) || '#' || lpad(CAST({month} AS VARCHAR), 2, '0'))"
 
 
+def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """Great-circle distance on a sphere of radius 6371 km."""
+    return (
+        f"2 * 6371 * asin(sqrt(least(1, pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) "
+        f"* cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))))"
+    )
+
+
 LOADED_HISTORY = f"""
 SELECT state, year, month, quake_count,
        CASE WHEN regexp_matches(t, '{DEC}') OR regexp_matches(t, '^[+-]?(nan|inf|infinity)$', 'i')

@@ -13,6 +13,7 @@ with a ``_SUCCESS`` marker is the current one.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _input_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and modification time of every data file at or below ``path``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    found, files = {}, fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString()] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
+def resumable_dir(spark: SparkSession, base: str, *inputs: str) -> str:
+    """The folder below ``base`` where a job that resumes keeps its state.
+
+    It stays the same while the ``inputs`` (files or folders of tables) only
+    gain files. If a file that an earlier run knew is gone or has changed, the
+    table was replaced, and what was derived from it no longer holds: the job
+    starts anew in a fresh folder. Earlier folders are left as they are.
+    """
+    files = {}
+    for path in inputs:
+        files |= _input_files(spark, path)
+    number = 1
+    while path_exists(spark, f"{base}/state-{number + 1}/inputs.json"):
+        number += 1
+    stream_fs, manifest = _fs(spark, f"{base}/state-{number}/inputs.json")
+    if stream_fs.exists(manifest):
+        known = json.loads("\n".join(r["value"] for r in spark.read.text(manifest.toString()).collect()))
+        if any(files.get(name) != facts for name, facts in known.items()):
+            number += 1
+            _, manifest = _fs(spark, f"{base}/state-{number}/inputs.json")
+    out = stream_fs.create(manifest, True)
+    try:
+        out.write(bytearray(json.dumps(files, indent=0).encode("utf-8")))
+    finally:
+        out.close()
+    return f"{base}/state-{number}"
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed version numbers under ``table_dir``, ascending."""
     fs, hpath = _fs(spark, table_dir)

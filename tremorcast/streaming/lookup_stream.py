@@ -5,9 +5,8 @@ tables joined to it (stream-static joins keep no state). Answers go to a
 file sink whose commit log, kept with the checkpoint, makes every request
 row appear exactly once even across restarts.
 
-Hourly counts use a one-hour watermark on ``requested_at``: a window's
-state is dropped once the watermark passes its end, and a row counts only
-when it arrives (``received_at``) before its window's end plus one hour.
+Hourly counts close each window an hour after its end: a row counts only
+when it arrives (``received_at``) before then.
 Updated window counts are merged per micro-batch into a versioned table,
 idempotently per batch id.
 """
@@ -22,8 +21,8 @@ from tremorcast.operators import lookup as L
 from tremorcast.operators import requests as R
 from tremorcast.plans import sql
 from tremorcast.plans.requests import LOOKUP_REPORT_TEXT_SQL
-from tremorcast.sources.storage import job_dir, list_versions, path_exists, write_version
-from tremorcast.sources.tables import read_table
+from tremorcast.sources.storage import job_dir, list_versions, path_exists, resumable_dir, write_version
+from tremorcast.sources.tables import read_table, table_path
 from tremorcast.streaming.sources import table_stream
 
 COUNT_SCHEMA = "window_start timestamp_ntz, status string, requests bigint"
@@ -35,6 +34,12 @@ ANSWER_SCHEMA = (
 )
 
 
+def _state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a stream over the requests keeps its state; new if a table it used was replaced."""
+    tables = [table_path(data_dir, table) for table in ("lookup_requests", "serving_cells", "state_codes")]
+    return resumable_dir(spark, job_dir(spark, data_dir, "streams", name), *tables)
+
+
 def _static(df: DataFrame, streaming: bool) -> DataFrame:
     """The static side of a stream-static join, computed once.
 
@@ -70,7 +75,7 @@ def run_lookup_stream(requests: DataFrame, cells: DataFrame, codes: DataFrame, r
 
 def stream_lookup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every available request as a stream; returns the answers."""
-    root = job_dir(spark, data_dir, "streams", "lookup_reports")
+    root = _state_dir(spark, data_dir, "lookup_reports")
     query = run_lookup_stream(
         table_stream(spark, data_dir, "lookup_requests"),
         read_table(spark, data_dir, "serving_cells"),
@@ -179,7 +184,7 @@ def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all available requests per hour and status as a stream."""
-    root = job_dir(spark, data_dir, "streams", "hourly_counts")
+    root = _state_dir(spark, data_dir, "hourly_counts")
     query = run_hourly_counts(
         table_stream(spark, data_dir, "lookup_requests"),
         read_table(spark, data_dir, "serving_cells"),

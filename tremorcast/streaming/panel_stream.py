@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from tremorcast.operators import events as ev
 from tremorcast.operators.keyed_events import merge_rows
 from tremorcast.plans import sql
-from tremorcast.sources.storage import job_dir, list_versions, write_version
+from tremorcast.sources.storage import job_dir, list_versions, resumable_dir, write_version
+from tremorcast.sources.tables import table_path
 from tremorcast.streaming.sources import table_stream
 
 PANEL_SCHEMA = (
@@ -103,7 +104,7 @@ def late_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process all available feed files as a stream and return the panel."""
-    root = job_dir(spark, data_dir, "streams", "monthly_panel")
+    root = resumable_dir(spark, job_dir(spark, data_dir, "streams", "monthly_panel"), table_path(data_dir, "quake_events"))
     query = run_panel_stream(table_stream(spark, data_dir, "quake_events"), root)
     query.awaitTermination()
     return current_panel(spark, root)
