@@ -86,6 +86,15 @@ def test_revealing_words_go_everywhere_in_texts_with_the_value(spark):
     assert not any(got[i]["term_spans"] for i in range(100, 500))
 
 
+def test_a_name_is_masked_although_every_address_occurs_once(spark):
+    common = ["please", "write", "today", "again", "soon"]
+    rows = [(i, f"{common[i % 5]} ask Zanderhoven {common[i % 4]} under desk{i * 7}@zander.example {i}") for i in range(9)]
+    rows += [(100 + i, f"{common[i % 5]} ask under {common[(i * 3) % 5]} someone{i}@mail{i}.example {i}") for i in range(300)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in found:
+        assert [t["value"] for t in r["term_spans"]] == (["zanderhoven"] if r["doc_id"] < 100 else [])
+
+
 def test_overlapping_spans_hide_all_their_characters(spark):
     text = "call +1 4111 1111 1111 1111 now, 1.2.3.4"
     spans = [(5, 20, "phone"), (8, 27, "card"), (9, 12, "ip"), (33, 40, "ip")]

@@ -5,7 +5,9 @@ numbers. Words in the same text as such a value may still identify its owner.
 How much they reveal is estimated from the whole corpus: if the value is
 rare in general but common among the texts that use the word, the word
 gives away most of the value's information content. Such words are
-generalised, or removed when they reveal nearly everything.
+generalised, or removed when they reveal nearly everything. The same is asked
+of the parts that values share, such as the domain of an address, so a word
+that gives away whose address it is goes even if each address occurs once.
 
 Everything runs as DataFrame functions. Values, words and counts travel
 between tasks; texts only where too many rows hold revealing words.
@@ -31,6 +33,8 @@ PATTERNS = {
 _WORD = r"\p{L}{3,}+"
 # Different texts that must hold a word and a value before the word can count as revealing it.
 MIN_TEXTS = 3
+# How many times likelier a word must make a value; what most texts hold identifies nobody.
+MIN_GAIN = 10
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.9
 # Rows to join in memory (about 100 MB); beyond that texts are shuffled to them.
@@ -114,13 +118,29 @@ def _with_spans(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spans", F.concat(*found)).drop(*temporary)
 
 
+def _entities(span: Column) -> Column:
+    """What a span could give away: its value, and the part of it that other values of the owner share."""
+    value = F.lower(span["value"])
+    shared = {
+        "email": F.array(F.regexp_extract(value, "^[a-z]{3,}", 0), F.regexp_extract(value, "@.*", 0)),
+        "ip": F.array(F.regexp_extract(value, r"^(?:[0-9]+\.){3}", 0)),
+        "phone": F.array(F.regexp_extract(F.regexp_replace(value, "[^+0-9]", ""), "^(.*)....$", 1)),
+    }
+    parts = F.array().cast("array<string>")
+    for kind, found in shared.items():
+        parts = F.when(span["kind"] == kind, found).otherwise(parts)
+    named = F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.concat(span["kind"], F.lit(" "), part))
+    return F.concat(F.array(value), named)
+
+
 def _small(rows: DataFrame) -> DataFrame:
     """The checkpointed rows, marked to be joined in memory if they are few."""
     return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
 def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """How much each word reveals of each value: entity, term, disclosure, action; and the values of each row_key.
+    """How much each word reveals of each entity (a value or a part that values share): entity, term,
+    disclosure, action; and the entities of each row_key.
 
     With P(value) the share of all texts that hold the value and
     P(value | word) that among texts with the word, the disclosure is
@@ -135,7 +155,7 @@ def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = rows.select("row_key", "text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     different = F.round(F.sum("share"))
 
-    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    entities = F.array_distinct(F.flatten(F.transform("spans", _entities)))
     # A filter on the spans themselves would find them a second time, so it follows the explosion.
     mentions = _with_spans(rows).select("row_key", "share", F.explode_outer(entities).alias("entity"))
     mentions = mentions.where(F.col("entity").isNotNull()).checkpoint()
@@ -149,7 +169,7 @@ def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = rows.select("share", F.explode(words).alias("term")).groupBy("term").agg(different.alias("texts"))
     known = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
     general = F.least(F.col("holding") / F.lit(max(total, 1)), F.lit(1.0))
-    disclosure = F.when(general < 1, 1 - F.log(known) / F.log(general)).otherwise(0.0)
+    disclosure = F.when(known >= MIN_GAIN * general, 1 - F.log(known) / F.log(general)).otherwise(0.0)
     action = F.when(disclosure >= REMOVE_FROM, "remove").otherwise("generalise")
     terms = (
         pairs.join(texts, "term")
