@@ -40,6 +40,7 @@ CASES = {
     "ingest_quake_events": (events.ingest_quake_events, events.INGEST_QUAKE_EVENTS_SQL),
     "merge_event_batches": (events.merge_event_batches, events.MERGE_EVENT_BATCHES_SQL),
     "assign_event_zones": (events.assign_event_zones, events.ASSIGN_EVENT_ZONES_SQL),
+    "mark_aftershocks": (events.mark_aftershocks, events.MARK_AFTERSHOCKS_SQL),
     "merge_events_into_history": (updates.merge_events_into_history, updates.MERGE_EVENTS_INTO_HISTORY_SQL),
     "verify_served_forecasts": (verification.verify_served_forecasts, verification.VERIFY_SERVED_FORECASTS_SQL),
     "pivot_cells": (cell_plans.pivot_cells, cell_plans.PIVOT_CELLS_SQL),

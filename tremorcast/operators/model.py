@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,15 +92,23 @@ def binary_label(c: Column) -> Column:
     return F.when(c == 1, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def forecast_pipeline(entity: str = "state", settings: ModelSettings = ModelSettings()) -> Pipeline:
+def forecast_pipeline(
+    entity: str = "state", settings: ModelSettings = ModelSettings(), months: list[int] | None = None
+) -> Pipeline:
     """Index and one-hot encode the entity, assemble [entity, month, year],
-    and fit a binary L2 logistic regression with every setting explicit."""
+    and fit a binary L2 logistic regression with every setting explicit.
+
+    With ``months``, each of these has a 0/1 slot of its own in place of the
+    month's number; a month that isn't listed has all slots 0."""
     indexer = StringIndexer(
         inputCol=entity, outputCol="entity_index", handleInvalid="skip",
         stringOrderType="frequencyDesc",
     )
     encoder = OneHotEncoder(inputCols=["entity_index"], outputCols=["entity_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["entity_vec", "month", "year"], outputCol="features")
+    slots = [] if months is None else [f"is_month_{m}" for m in months]
+    columns = ["month"] if months is None else slots
+    flags = "".join(f", CAST(month = {m} AS DOUBLE) AS {slot}" for m, slot in zip(months or [], slots, strict=True))
+    assembler = VectorAssembler(inputCols=["entity_vec", *columns, "year"], outputCol="features")
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", family="binomial",
         maxIter=settings.max_iter, regParam=settings.reg_param,
@@ -108,7 +116,8 @@ def forecast_pipeline(entity: str = "state", settings: ModelSettings = ModelSett
         fitIntercept=settings.fit_intercept, standardization=settings.standardization,
         threshold=settings.threshold,
     )
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
+    flagging = [SQLTransformer(statement=f"SELECT *{flags} FROM __THIS__")] if slots else []
+    return Pipeline(stages=[indexer, encoder, *flagging, assembler, lr])
 
 
 def check_trainable(train: DataFrame, entity: str = "state") -> None:
@@ -123,14 +132,18 @@ def check_trainable(train: DataFrame, entity: str = "state") -> None:
 
 
 def fit_forecast_model(
-    train: DataFrame, entity: str = "state", settings: ModelSettings = ModelSettings(), check: bool = True
+    train: DataFrame,
+    entity: str = "state",
+    settings: ModelSettings = ModelSettings(),
+    check: bool = True,
+    months: list[int] | None = None,
 ) -> PipelineModel:
     """Fit the forecast pipeline on training rows of cleaned history
     (``check=False`` when the caller has already counted its entities)."""
     if check:
         check_trainable(train, entity)
     data = train.withColumn("label", binary_label(F.col("label_quake_ge_4")))
-    return forecast_pipeline(entity, settings).fit(data)
+    return forecast_pipeline(entity, settings, months).fit(data)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

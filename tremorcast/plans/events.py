@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from tremorcast.operators import events as ev
 from tremorcast.operators import geo
+from tremorcast.operators.aftershocks import mark_aftershocks as marked_aftershocks
 from tremorcast.plans import sql
 from tremorcast.operators.keyed_events import merge_rows, read_events
+from tremorcast.operators.revisions import panel_revisions
 from tremorcast.sources.storage import job_dir, path_exists, resumable_dir
 from tremorcast.sources.tables import SCHEMAS, read_table, table_path
 
@@ -131,6 +133,39 @@ FROM e LEFT JOIN best ON best.event_id = e.event_id
 """
 
 
+def mark_aftershocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which live events follow a stronger quake nearby, and which quake that is."""
+    return marked_aftershocks(read_table(spark, data_dir, "quake_events"))
+
+
+MARK_AFTERSHOCKS_SQL = f"""
+WITH e AS (
+  SELECT event_id, mag, event_time, latitude, longitude,
+         coalesce(isfinite(mag) AND abs(latitude) <= 90 AND abs(longitude) <= 180, false) AS usable
+  FROM ({sql.LIVE_EVENTS})
+),
+b AS (
+  SELECT event_id, mag, event_time, latitude, longitude, pow(10, 0.1238 * mag + 0.983) AS km,
+         pow(10, CASE WHEN mag < 6.5 THEN 0.5409 * mag - 0.547 ELSE 0.032 * mag + 2.7389 END) * 86400000000 AS us
+  FROM e WHERE usable
+),
+m AS (
+  SELECT a.event_id, arg_min(b.event_id, (-b.mag, b.event_time, b.event_id)) AS mainshock_id
+  FROM e a JOIN b ON b.mag > a.mag AND b.event_time < a.event_time
+  WHERE a.usable AND epoch_us(a.event_time) - epoch_us(b.event_time) <= b.us
+    AND {sql.distance_km('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= b.km
+  GROUP BY a.event_id
+)
+SELECT e.event_id, CASE WHEN e.usable THEN m.event_id IS NOT NULL END AS is_aftershock, m.mainshock_id
+FROM e LEFT JOIN m ON m.event_id = e.event_id
+"""
+
+
+def panel_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month of the state panel looked day by day."""
+    return panel_revisions(read_table(spark, data_dir, "quake_events"))
+
+
 def approx_magnitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: live events and approximate median and 90th-percentile
     magnitude."""
