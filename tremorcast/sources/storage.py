@@ -136,8 +136,8 @@ def write_new_version(df: DataFrame, table_dir: str, sort_cols: tuple[str, ...]
     return path
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> str:
+def write_version(df: DataFrame, table_dir: str, version: int, **options: str) -> str:
     """Write ``df`` as version ``version``; rewriting the same version is idempotent."""
     path = f"{table_dir}/v={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return path

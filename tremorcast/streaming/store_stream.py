@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tremorcast.operators import cells as C
 from tremorcast.operators import lookup as L
 from tremorcast.operators import requests as R
+from tremorcast.operators.keyed_store import rows_of_keys, sorted_by_key, write_options
 from tremorcast.plans import sql
 from tremorcast.sources.storage import job_dir, list_versions, resumable_dir, write_version
 from tremorcast.sources.tables import table_path
@@ -37,20 +38,24 @@ def newest_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy("rowkey").agg(*newest, F.max("seq").alias("last_seq"))
 
 
-def _merged(spark: SparkSession, root: str) -> DataFrame:
-    """The newest cells over all complete sets of changes."""
+def _merged(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """The newest cells over all complete sets of changes, of all keys or of those in ``keys``."""
     merged = list_versions(spark, f"{root}/merged")
     paths = [f"{root}/merged/v={merged[-1]}"] if merged else []
     paths += [f"{root}/changes/v={v}" for v in list_versions(spark, f"{root}/changes") if not merged or v > merged[-1]]
     if not paths:
         return spark.createDataFrame([], STORE_SCHEMA)
     rows = spark.read.schema(STORE_SCHEMA).parquet(*paths)
+    if keys is not None:
+        rows = rows_of_keys(rows, keys)
     return rows.groupBy("rowkey").agg(*(F.max(c).alias(c) for c in rows.columns[1:]))
 
 
-def current_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store as it stands: decoded measures per row key, and ``last_seq``."""
-    cells = _merged(spark, root)
+def current_store(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """The store as it stands: decoded measures per row key, and ``last_seq``.
+
+    With ``keys``, only the rows of these keys, without reading the rest."""
+    cells = _merged(spark, root, keys)
     raw = cells.select("rowkey", *(F.col(c)["value"].alias(c) for c in C.RAW_COLUMNS), "last_seq")
     return C.decode_fixed(raw, "last_seq")
 
@@ -67,7 +72,7 @@ class StoreWriter:
         if version not in list_versions(spark, f"{self.root}/changes"):
             write_version(changed, f"{self.root}/changes", version)
         if version % CHANGES_PER_MERGE == 0 and version not in list_versions(spark, f"{self.root}/merged"):
-            write_version(_merged(spark, self.root).sortWithinPartitions("rowkey"), f"{self.root}/merged", version)
+            write_version(sorted_by_key(_merged(spark, self.root)), f"{self.root}/merged", version, **write_options())
 
 
 def run_store_stream(cells: DataFrame, root: str, available_now: bool = True):
@@ -86,8 +91,9 @@ class LiveAnswers:
         self.store_root, self.codes, self.answers_dir = store_root, codes, answers_dir
 
     def __call__(self, requests: DataFrame, batch_id: int) -> None:
-        store = current_store(requests.sparkSession, self.store_root)
-        answers = L.report_text(R.with_request_fields(requests, self.codes), store)
+        fields = R.with_request_fields(requests, self.codes)
+        store = current_store(requests.sparkSession, self.store_root, fields.select("key_text"))
+        answers = L.report_text(fields, store)
         write_version(answers, self.answers_dir, batch_id + 1)
 
 
