@@ -68,6 +68,11 @@ class Recent(dict):
         return value
 
 
+def _normalised(text: str) -> str:
+    # Lower case is taken letter by letter, so a final capital sigma has no form of its own.
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 class BytePairEncoder:
     """Encodes and decodes as the ``tokenizers`` library does with the same file.
 
@@ -97,8 +102,6 @@ class BytePairEncoder:
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         self._word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._ids = Recent(self._encode_chunk)
-        # Words are in their final form; normalising them again could change them.
-        self._words = Recent(self._encode_word)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one normalised word."""
@@ -145,17 +148,19 @@ class BytePairEncoder:
             parts = self._special_pattern.split(chunk)
             return b"".join(self._special.get(part) or self._encode_chunk(part) for part in parts if part)
         else:
-            words = self._split(chunk)
+            text = _normalised(chunk)
+            words = self._split(text)
+            if _normalised(text) != text:
+                # Lower case has left marks that would combine anew if the store took these words for raw text.
+                return b"".join(map(self._encode_word, words))
         if words == [chunk]:
             return self._encode_word(chunk)
-        return b"".join(map(self._words.__getitem__, words))
+        return b"".join(map(self._ids.__getitem__, words))
 
     def _encode_word(self, word: str) -> bytes:
         return array("I", self.merge(word)).tobytes()
 
-    def _split(self, chunk: str) -> list[str]:
-        # Lower case is taken letter by letter, so a final capital sigma has no form of its own.
-        text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+    def _split(self, text: str) -> list[str]:
         if text.isprintable():
             return self._word_pattern.findall(text)
         # Letters that newer Unicode versions add count as symbols, like private characters.

@@ -40,6 +40,8 @@ def map_texts(
             arrays = [pa.array(column, field.type) for column, field in zip(columns, made, strict=True)]
             own = batch.select(kept).take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*kept, *made.names])
+        # The process stays for later tasks, which may need the memory for something else.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
