@@ -11,6 +11,7 @@ stores are emptied when full, which bounds their memory on any corpus.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import heapq
 import json
@@ -103,6 +104,12 @@ class BytePairEncoder:
         self._word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._ids = Recent(self._encode_chunk)
 
+    def with_empty_store(self) -> BytePairEncoder:
+        """An encoder that shares everything but the store."""
+        fresh = copy.copy(self)
+        fresh._ids = Recent(fresh._encode_chunk)
+        return fresh
+
     def merge(self, word: str) -> list[int]:
         """Ids of one normalised word."""
         data = word.encode("utf-8")
@@ -177,10 +184,15 @@ class BytePairEncoder:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=2)
+_loaded = lru_cache(maxsize=2)(BytePairEncoder)
+
+
 def encoder(path: str) -> BytePairEncoder:
-    """The encoder of a vocabulary file, loaded once per process."""
-    return BytePairEncoder(path)
+    """The encoder of a vocabulary file, which is loaded once per process, with a store of its own.
+
+    So the store goes with the task that filled it, not with the process.
+    """
+    return _loaded(path).with_empty_store()
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

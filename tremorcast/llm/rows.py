@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -41,6 +42,8 @@ def map_texts(
             own = batch.select(kept).take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*kept, *made.names])
         # The process stays for later tasks, which may need the memory for something else.
+        del function
+        gc.collect()
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
