@@ -68,7 +68,7 @@ def tokenised_pieces(
     """
 
     def start() -> Callable[[str], Iterator[tuple]]:
-        bpe = _encoder(tokenizer)
+        bpe = _encoder(tokenizer).with_empty_store()
 
         def run(text: str) -> Iterator[tuple]:
             ids = np.append(bpe.encode(text), np.uint32(end_id)).astype("<u4")
