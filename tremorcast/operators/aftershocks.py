@@ -44,7 +44,8 @@ def _strongest_before(waiting: DataFrame, group: DataFrame) -> DataFrame:
         *(F.col(c).alias(f"main_{c}") for c in group.columns),
         F.explode(F.sequence(F.floor(F.col("time") / period), last)).alias("period"),
         cells_within(F.col("latitude"), F.col("longitude"), reach_km(mag), degrees).alias("cells"),
-    ).withColumn("cell", F.explode("cells")).drop("cells")
+    # Every quake has cells; a plain explode would list them a second time to see whether there are any.
+    ).withColumn("cell", F.explode_outer("cells")).drop("cells")
     events = waiting.withColumns({
         "period": F.floor(F.col("time") / period), "cell": cell_of(F.col("latitude"), F.col("longitude"), degrees)
     })
@@ -72,7 +73,8 @@ def mark_aftershocks(events: DataFrame) -> DataFrame:
         "event_id", "mag", "latitude", "longitude", time.alias("time"),
         (finite & is_position(F.col("latitude"), F.col("longitude"))).alias("usable"),
     ).checkpoint()
-    quakes = live.where("usable and time is not null").drop("usable")
+    # Stored, as Spark may otherwise list the cells of unusable events too: the whole globe for a magnitude that is no number.
+    quakes = live.where("usable and time is not null").drop("usable").checkpoint()
     count, bounds = quakes.count(), []
     while _FIRST_GROUP * _GROUP_GROWTH ** len(bounds) < count:
         bounds.append(1 - _FIRST_GROUP * _GROUP_GROWTH ** len(bounds) / count)
@@ -80,7 +82,7 @@ def mark_aftershocks(events: DataFrame) -> DataFrame:
     waiting, found, above = quakes, live.select("event_id", F.lit(None).cast("long").alias("mainshock_id")).limit(0), None
     for bound in [*dict.fromkeys(lowest), None]:
         group = quakes if bound is None else quakes.where(F.col("mag") >= bound)
-        group = group if above is None else group.where(F.col("mag") < above)
+        group = (group if above is None else group.where(F.col("mag") < above)).checkpoint()
         above = bound
         if group.isEmpty():
             continue
