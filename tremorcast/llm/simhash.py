@@ -28,8 +28,8 @@ from tremorcast.sources.storage import shared_root
 
 _BITS = 64
 _SEED = 42
-# A cell whose fingerprints would build more variants than this is split by further bits.
-MAX_CELL_VARIANTS = 8_000_000
+# A cell whose fingerprints would build more variants than this (about 90 MB while they are sorted) is split by further bits.
+MAX_CELL_VARIANTS = 2_000_000
 _SPLIT_BITS = 8
 
 
