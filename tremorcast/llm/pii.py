@@ -37,8 +37,10 @@ MIN_TEXTS = 3
 MIN_GAIN = 10
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.9
-# Rows to join in memory (about 100 MB); beyond that texts are shuffled to them.
+# Rows of numbers to join in memory (about 50 MB); beyond that all texts are shuffled to them.
 BROADCAST_ROWS = 500_000
+# The same for values, which are longer.
+BROADCAST_VALUES = 100_000
 _BLOCK = 128
 
 
@@ -133,14 +135,24 @@ def _entities(span: Column) -> Column:
     return F.concat(F.array(value), named)
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """The checkpointed rows, marked to be joined in memory if they are few."""
-    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+def _small(rows: DataFrame, most: int) -> DataFrame:
+    """The checkpointed rows, marked to be joined in memory if they are at most ``most``."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+
+
+def _split(rows: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` JOIN ``values`` (checkpointed, one row per row_key), and the rows without a value.
+
+    Only keys are looked up in memory, however long the values are, and only
+    texts with a value travel to it.
+    """
+    keys = _small(values.select("row_key"), BROADCAST_ROWS)
+    return rows.join(keys, "row_key", "left_semi").join(values, "row_key"), rows.join(keys, "row_key", "left_anti")
 
 
 def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """How much each word reveals of each entity (a value or a part that values share): entity, term,
-    disclosure, action; and the entities of each row_key.
+    disclosure, action; and the entities and words of each row_key that has any entity.
 
     With P(value) the share of all texts that hold the value and
     P(value | word) that among texts with the word, the disclosure is
@@ -151,7 +163,7 @@ def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = rows.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     total = copies.count()
     # Each of n copies counts as 1/n, so sums of shares are numbers of different texts.
-    rows = rows.join(_small(copies.where("copies > 1").checkpoint()), "text_key", "left")
+    rows = rows.join(_small(copies.where("copies > 1").checkpoint(), BROADCAST_ROWS), "text_key", "left")
     rows = rows.select("row_key", "text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     different = F.round(F.sum("share"))
 
@@ -160,11 +172,11 @@ def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     mentions = _with_spans(rows).select("row_key", "share", F.explode_outer(entities).alias("entity"))
     mentions = mentions.where(F.col("entity").isNotNull()).checkpoint()
     holding = mentions.groupBy("entity").agg(different.alias("holding")).where(F.col("holding") >= MIN_TEXTS).checkpoint()
-    held = mentions.join(_small(holding), "entity").groupBy("row_key").agg(F.collect_set("entity").alias("entities")).checkpoint()
+    held = mentions.join(_small(holding, BROADCAST_VALUES), "entity").groupBy("row_key").agg(F.collect_set("entity").alias("entities")).checkpoint()
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    beside = rows.join(_small(held), "row_key").select("share", "entities", F.explode(words).alias("term"))
-    pairs = beside.select("share", "term", F.explode("entities").alias("entity")).groupBy("entity", "term")
+    beside = _split(rows, held)[0].select("row_key", "share", "entities", words.alias("words")).checkpoint()
+    pairs = _word_pairs(beside).groupBy("entity", "term")
     pairs = pairs.agg(different.alias("together")).where(F.col("together") >= MIN_TEXTS).checkpoint()
     texts = rows.select("share", F.explode(words).alias("term")).groupBy("term").agg(different.alias("texts"))
     known = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
@@ -177,7 +189,13 @@ def revealing_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("entity", "term", disclosure.alias("disclosure"), action.alias("action"))
         .where(F.col("disclosure") >= GENERALISE_FROM)
     )
-    return terms, held
+    return terms, beside
+
+
+def _word_pairs(beside: DataFrame) -> DataFrame:
+    """Every word of a text with every entity in it."""
+    words = beside.select("row_key", "share", "entities", F.explode("words").alias("term"))
+    return words.select("row_key", "share", "term", F.explode("entities").alias("entity"))
 
 
 def _with_term_spans(found: DataFrame) -> DataFrame:
@@ -224,12 +242,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    terms, held = revealing_terms(rows)
-    actions = held.select("row_key", F.explode("entities").alias("entity")).join(terms, "entity")
+    terms, beside = revealing_terms(rows)
+    # Only the words that a text has, as a common value may be revealed by very many others.
+    actions = _word_pairs(beside).join(terms, ["entity", "term"])
     # A word that reveals several values is treated as the most revealed one asks for.
     actions = actions.groupBy("row_key", "term").agg(F.max("action").alias("action"))
     actions = actions.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "action"))).alias("actions"))
-    found = _with_term_spans(_with_spans(rows).join(_small(actions.checkpoint()), "row_key", "left"))
+    revealed, others = _split(rows, actions.checkpoint())
+    found = _with_term_spans(_with_spans(revealed.unionByName(others, allowMissingColumns=True)))
     return found.select("kept_columns", "doc_id", "text", "spans", "term_spans")
 
 
