@@ -1,7 +1,10 @@
 """SimHash groups against all pairs compared one by one."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -82,3 +85,16 @@ def test_crowded_cells_lose_no_link(spark, limit):
     near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4]
     want = _union(signed, near)
     assert {p: got.get(p, p) for p in signed} == want
+
+
+def test_the_largest_cell_needs_little_memory():
+    depth, half = 8, 2
+    n = simhash.MAX_CELL_VARIANTS // len(simhash._flips(depth, 64, half))
+    prints = np.random.default_rng(3).integers(0, 1 << 56, n)
+    cell = pd.DataFrame({"fingerprint": prints, "flipped": np.zeros(n, dtype=np.int64)})
+    tracemalloc.start()
+    try:
+        simhash._cell_links(depth, half)(cell)
+        assert tracemalloc.get_traced_memory()[1] < 150_000_000
+    finally:
+        tracemalloc.stop()
