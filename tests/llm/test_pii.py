@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tremorcast.llm import pii
 from tremorcast.llm.pii import find_personal_data, sanitised
 
 PLAIN = {
@@ -100,3 +101,21 @@ def test_overlapping_spans_hide_all_their_characters(spark):
     spans = [(5, 20, "phone"), (8, 27, "card"), (9, 12, "ip"), (33, 40, "ip")]
     frame = spark.createDataFrame([(text, spans), (text, [])], "text string, spans array<struct<start:long,end:long,kind:string>>")
     assert [r[0] for r in frame.select(sanitised(F.col("text"), F.col("spans"))).collect()] == ["call [PHONE][CARD] now, [IP]", text]
+
+
+def test_only_keys_and_single_values_are_looked_up_in_memory(spark, monkeypatch):
+    looked_up, small = [], pii._small
+    monkeypatch.setattr(pii, "_small", lambda rows, *most: looked_up.append(rows.dtypes) or small(rows, *most))
+    rows = [(i, f"ask Zanderhoven under zan@mail.example {i}") for i in range(5)] + [(10 + i, f"ask {i}") for i in range(100)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(len(r["term_spans"]) for r in found) >= 5
+    assert {kind for columns in looked_up for _, kind in columns} <= {"bigint", "double", "string"}
+
+
+def test_results_are_the_same_when_nothing_fits_in_memory(spark, monkeypatch):
+    rows = [(i, f"ask Zanderhoven under zan@mail.example {i % 6}") for i in range(9)] + [(10 + i, f"ask {i}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(find_personal_data(docs).collect(), key=lambda r: r["doc_id"])
+    monkeypatch.setattr(pii, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(pii, "BROADCAST_VALUES", 0)
+    assert sorted(find_personal_data(docs).collect(), key=lambda r: r["doc_id"]) == expected
