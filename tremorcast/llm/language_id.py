@@ -11,15 +11,19 @@ languages.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorcast.llm.rows import few_at_once, release_memory
+
 UNKNOWN = "und"
 # N-grams share this many counters.
 WIDTH = 8192
@@ -32,8 +36,8 @@ REJECT_BELOW = 0.7
 FLOOR_QUANTILE = 0.01
 # Lengths are told apart by powers of two of the number of n-grams.
 _LENGTHS = 20
-_BATCH = 256
 _SPACE = 32
+_FOUND = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
 @dataclass(frozen=True)
@@ -113,20 +117,23 @@ def fit_language_model(
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = pa.schema([("lang", pa.string()), ("gram", pa.int32()), ("texts", pa.int64())])
 
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, int] = {}
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
         texts = np.zeros(WIDTH, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
+        for batch in few_at_once(batches):
+            for text in batch.column("text").to_pylist():
                 texts += ngram_counts(text) > 0
-            for lang, n in batch["lang"].value_counts().items():
-                seen[lang] = seen.get(lang, 0) + n
-        yield pd.DataFrame({"lang": None, "gram": np.flatnonzero(texts), "texts": texts[texts > 0]})
-        yield pd.DataFrame({"lang": list(seen), "gram": -1, "texts": list(seen.values())})
+            seen.update(batch.column("lang").to_pylist())
+        batch = None
+        release_memory()
+        grams = np.flatnonzero(texts)
+        columns = [[None] * len(grams) + list(seen), [*grams, *[-1] * len(seen)], [*texts[grams], *seen.values()]]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, counts.types)), schema=counts)
 
     # At most one row per counter and per language.
-    counted = rows.mapInPandas(frequencies, "lang string, gram int, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
+    counted = rows.mapInArrow(frequencies, "lang string, gram int, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
     found = counted.collect()
     sizes = {r["lang"]: r["texts"] for r in found if r["lang"] is not None}
     if not sizes:
@@ -162,29 +169,30 @@ def language_column(model: LanguageModel, docs: DataFrame, text_col: str = "text
     """A struct of ``lang``, ``score`` and ``rejected`` for each text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for texts in batches:
-            parts = [_predict(known, texts.iloc[at : at + _BATCH]) for at in range(0, len(texts), _BATCH)]
-            yield pd.concat(parts) if parts else pd.DataFrame({"lang": [], "score": [], "rejected": []})
+            parts = [_predict(known, part.column("text").to_pylist()) for part in few_at_once([pa.record_batch([texts], ["text"])])]
+            yield pa.concat_arrays(parts) if parts else pa.array([], _FOUND)
+        texts = None
+        release_memory()
 
     kind = "lang string, score double, rejected boolean"
-    return F.pandas_udf(predict, kind, F.PandasUDFType.SCALAR_ITER)(F.col(text_col))
+    return F.arrow_udf(predict, kind)(F.col(text_col))
 
 
-def _predict(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
+def _predict(model: LanguageModel, texts: list[str | None]) -> pa.Array:
     counts = np.stack([ngram_counts(text) for text in texts])
     unknown = ~counts.any(axis=1) | (not model.languages)
     if not model.languages:
-        return pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": unknown})
-    similar = _vectors(counts, model.idf) @ model.centroids.T
-    best = similar.argmax(axis=1)
-    score = np.where(unknown, 0, np.clip(similar.max(axis=1), 0, 1)).astype(float)
-    return pd.DataFrame({
-        "lang": np.where(unknown, UNKNOWN, np.array(model.languages, dtype=object)[best]),
-        "score": score,
-        "rejected": unknown | (score < REJECT_BELOW * model.floors[best, _lengths(counts)]),
-    })
+        lang, score, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), unknown
+    else:
+        similar = _vectors(counts, model.idf) @ model.centroids.T
+        best = similar.argmax(axis=1)
+        score = np.where(unknown, 0, np.clip(similar.max(axis=1), 0, 1)).astype(float)
+        lang = np.where(unknown, UNKNOWN, np.array(model.languages, dtype=object)[best])
+        rejected = unknown | (score < REJECT_BELOW * model.floors[best, _lengths(counts)])
+    return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)], fields=list(_FOUND))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

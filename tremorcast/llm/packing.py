@@ -30,7 +30,7 @@ from tremorcast.sources.storage import shared_root
 # no task has to order all pieces of a common length.
 RANK_BUCKETS = 1024
 
-_SLOTS = "length long, first_rank long, last_rank long, repeats long, sequence_base long, offset_base long"
+_SLOTS = pa.schema([(name, pa.int64()) for name in ("_length", "first_rank", "last_rank", "repeats", "sequence_base", "offset_base")])
 
 
 class _LibraryEncoder(BytePairEncoder):
@@ -153,7 +153,9 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, key_cols: tuple[str, ...] =
         .withColumn("_rank", F.col("_before") + F.col("_place") - 1)
     )
     # A pattern's lengths add up to max_tokens at most, which bounds this table whatever the input.
-    placed = F.broadcast(spark.createDataFrame(slots, _SLOTS).withColumnRenamed("length", "_length"))
+    # From a list of rows Spark would start further Python workers, which stay.
+    columns = zip(*slots, strict=True) if slots else [()] * len(_SLOTS)
+    placed = F.broadcast(spark.createDataFrame(pa.table(list(map(pa.array, columns, _SLOTS.types)), schema=_SLOTS)))
     fits = (F.col("length") == F.col("_length")) & F.col("_rank").between(F.col("first_rank"), F.col("last_rank") - 1)
     nth = F.col("_rank") - F.col("first_rank")
     return ranked.join(placed, fits).select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -11,6 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+# So many texts of a batch are Python objects at once.
+_TEXTS_AT_ONCE = 256
+
+
+def few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which share the memory of the large ones."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(at, _TEXTS_AT_ONCE)
+
+
+def release_memory() -> None:
+    """Give the system back what this process has freed.
+
+    Python workers stay for later tasks. What each keeps for itself is missing
+    in the executor's other worker and in Spark.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only some C libraries keep freed memory until asked.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
 
 def texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, with null texts as empty ones."""
@@ -29,22 +55,23 @@ def map_texts(
     kept = [name for name in rows.columns if name != "text"]
     schema = StructType([*(rows.schema[name] for name in kept), *from_arrow_schema(made).fields])
 
+    def made_of(batch: pa.RecordBatch, function: Callable[[str], Iterable[tuple]]) -> pa.RecordBatch:
+        owners, out = [], []
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            for row in function(text):
+                owners.append(i)
+                out.append(row)
+        columns = zip(*out, strict=True) if out else [()] * len(made)
+        arrays = [pa.array(column, field.type) for column, field in zip(columns, made, strict=True)]
+        own = batch.select(kept).take(pa.array(owners, pa.int64()))
+        return pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*kept, *made.names])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in batches:
-            owners, out = [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                for row in function(text):
-                    owners.append(i)
-                    out.append(row)
-            columns = zip(*out, strict=True) if out else [()] * len(made)
-            arrays = [pa.array(column, field.type) for column, field in zip(columns, made, strict=True)]
-            own = batch.select(kept).take(pa.array(owners, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, *arrays], names=[*kept, *made.names])
-        # The process stays for later tasks, which may need the memory for something else.
-        del function
-        gc.collect()
-        pa.default_memory_pool().release_unused()
+        for batch in few_at_once(batches):
+            yield made_of(batch, function)
+        function = batch = None
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
